@@ -65,7 +65,7 @@ SELECT file_id, repo_name, path, content, "binary" FROM lake WHERE year = 2022 A
 PYTHON_FILENAMES = PIPELINE + "SELECT filename, date, month, year FROM filenames"
 PACKAGE_IMPORTS = PIPELINE + """
 SELECT line, date, month, year, import_type, package_name FROM imports"""
-QUALITY_CHECKS = PIPELINE + """
+CHECK_ROWS = """
 SELECT 'python_repos' AS model, 'repo_name' AS column_name, 'unique' AS rule,
        CAST((SELECT count(*) FROM (SELECT repo_name FROM python_repos WHERE repo_name IS NOT NULL
              GROUP BY repo_name HAVING count(*) > 1)) AS BIGINT) AS failures
@@ -96,6 +96,10 @@ UNION ALL SELECT 'sample_file_contents', 'path', 'not_null',
        CAST((SELECT count(*) FROM sample WHERE path IS NULL) AS BIGINT)
 UNION ALL SELECT 'sample_file_contents', 'binary', 'not_null',
        CAST((SELECT count(*) FROM sample WHERE "binary" IS NULL) AS BIGINT)"""
+QUALITY_CHECKS = PIPELINE + CHECK_ROWS
+# A build whose checks fail publishes no lake, so a rerun then reads no rows.
+BUILT_LAKE_ROWS = PIPELINE + ", checks AS (" + CHECK_ROWS + """)
+SELECT * FROM lake WHERE (SELECT sum(failures) FROM checks) = 0"""
 REPO_COUNT = PIPELINE + "SELECT CAST(count(DISTINCT repo_name) AS BIGINT) AS n_repos FROM lake"
 FILES_BY_TYPE = PIPELINE + """
 SELECT CASE WHEN suffix(path, '.py') THEN 'Python' ELSE 'Others' END AS file_type,
@@ -276,7 +280,7 @@ BY_QUERY = {
     "export_sample_parquet": SAMPLE_FILE_CONTENTS,
     "date_partitioned_lake": LAKE_ROWS,
     "register_lake_table": LAKE_ROWS,
-    "rerun_full_build": LAKE_ROWS,
+    "rerun_full_build": BUILT_LAKE_ROWS,
     "compact_lake": LAKE_ROWS,
     "read_lake_day": LAKE_DAY_2022_03_01,
     "python_filenames": PYTHON_FILENAMES,

@@ -1,0 +1,72 @@
+"""Heavy hitters in one bounded-memory pass: mergeable Misra-Gries summaries.
+
+Each task folds its rows, one Arrow batch at a time, into at most ``k``
+counters; the per-task summaries are summed by key in a partially aggregated
+shuffle and trimmed once more to ``k`` counters.  Every counter undercounts
+its value by at most N / (k + 1), where N is the number of rows, and every
+value with more than N / (k + 1) rows keeps a counter.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+TOTAL_KEY = "__rows_seen__"
+
+
+def _trim(counts: pd.Series, k: int) -> pd.Series:
+    """Misra-Gries reduction: subtract the (k+1)-th largest count from all
+    counters and drop those that reach zero."""
+    if len(counts) <= k:
+        return counts
+    cut = counts.nlargest(k + 1).iloc[-1]
+    reduced = counts - cut
+    return reduced[reduced > 0]
+
+
+def _summaries(column: str, k: int):
+    def per_task(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counters = pd.Series(dtype="int64")
+        total = 0
+        for batch in batches:
+            values = batch[column]
+            total += len(values)
+            counts = values.value_counts(dropna=True)
+            counters = counters.add(counts, fill_value=0).astype("int64")
+            counters = _trim(counters, k)
+        out = pd.DataFrame({"key": counters.index.astype(object), "is_total": False,
+                            "count": counters.values.astype("int64")})
+        yield pd.concat([out, pd.DataFrame({"key": [None], "is_total": [True], "count": [total]})],
+                        ignore_index=True)
+    return per_task
+
+
+def misra_gries(df: DataFrame, column: str, k: int) -> tuple[DataFrame, Column]:
+    """Summary of ``column``: counters (key, count), at most ``k`` rows, and
+    the total row count as a scalar-subquery Column."""
+    schema = T.StructType([T.StructField("key", T.StringType()),
+                           T.StructField("is_total", T.BooleanType()),
+                           T.StructField("count", T.LongType())])
+    parts = df.select(column).mapInPandas(_summaries(column, k), schema)
+    total = parts.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")).scalar()
+    merged = (parts.where(~F.col("is_total")).groupBy("key")
+              .agg(F.sum("count").cast("bigint").alias("count")))
+    # The (k+1)-th largest merged count, found by a top-k; 0 with <= k counters.
+    cut = (merged.orderBy(F.col("count").desc()).offset(k).limit(1)
+           .agg(F.coalesce(F.max("count"), F.lit(0)).cast("bigint")).scalar())
+    trimmed = (merged.select("key", (F.col("count") - cut).alias("count"))
+               .where(F.col("count") > 0))
+    return trimmed, total
+
+
+def frequent_items(df: DataFrame, column: str, min_share: float, k: int) -> DataFrame:
+    """Values whose estimated share of rows is at least ``min_share``, with
+    estimated counts (n_est).  Estimates lie in [true - N/(k+1), true]."""
+    counters, total = misra_gries(df, column, k)
+    return (counters.where(F.col("count") >= F.lit(min_share) * total)
+            .select(F.col("key").alias(column), F.col("count").cast("double").alias("n_est")))

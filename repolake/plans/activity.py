@@ -124,3 +124,26 @@ def branch_mix(files: DataFrame, repos: DataFrame) -> DataFrame:
     per_repo = rows.groupBy("ref", "repo_name").agg(F.count(F.lit(1)).alias("n"))
     return per_repo.groupBy("ref").agg(F.sum("n").cast("bigint").alias("n_files"),
                                        F.count(F.lit(1)).alias("n_repos"))
+
+
+def fork_families(commits: DataFrame) -> DataFrame:
+    """Group repositories that share commits into families.
+
+    Repositories listed in the same commit row are linked; a family is a
+    connected component, named by its smallest repository name.
+    """
+    from repolake.operators.graph import connected_components, star_edges
+    lists = commits.select("repo_name").where(F.col("repo_name").isNotNull()).distinct()
+    nodes = (lists.select(F.explode("repo_name").alias("node")).where(F.col("node").isNotNull()).distinct())
+    labels = connected_components(nodes, star_edges(lists, "repo_name"))
+    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("family_size"))
+    return (labels.join(sizes, "label")
+            .select(F.col("node").alias("repo_name"), F.col("label").alias("family"), "family_size"))
+
+
+def first_parent_depth(commits: DataFrame) -> DataFrame:
+    """Length of each distinct commit's first-parent history."""
+    from repolake.operators.graph import chain_depth
+    nodes = (commits.select(F.col("commit").alias("node"), F.get(F.col("parent"), 0).alias("next"))
+             .dropDuplicates(["node"]))
+    return chain_depth(nodes).select(F.col("node").alias("commit"), "depth")

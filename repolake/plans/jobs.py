@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from repolake import schemas, settings
 from repolake.operators import quality
 from repolake.plans import activity, build, datasets, reports
-from repolake.session import scratch_dir
+from repolake.session import checkpoint_root, scratch_dir
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import Sources
 from repolake.sources.versioned import VersionedTable
@@ -30,6 +30,7 @@ Q1_2022_END_SEC = 1648771200
 
 
 def _sources(spark: SparkSession, root: str) -> Sources:
+    checkpoint_root(spark)
     return Sources.read(spark, root)
 
 
@@ -343,3 +344,38 @@ def compact_lake(spark: SparkSession, root: str) -> DataFrame:
 def branch_mix(spark: SparkSession, root: str) -> DataFrame:
     src = _sources(spark, root)
     return activity.branch_mix(src.repo_files, _repos(src))
+
+
+def fork_families(spark: SparkSession, root: str) -> DataFrame:
+    return activity.fork_families(_sources(spark, root).repo_commits)
+
+
+def first_parent_depth(spark: SparkSession, root: str) -> DataFrame:
+    return activity.first_parent_depth(_sources(spark, root).repo_commits)
+
+
+def approx_distinct_repos_per_package(spark: SparkSession, root: str) -> DataFrame:
+    from repolake.plans import estimates
+    return estimates.approx_distinct_repos_per_package(_lake(spark, root))
+
+
+def approx_top_packages(spark: SparkSession, root: str) -> DataFrame:
+    from repolake.plans import estimates
+    return estimates.approx_top_packages(_imports(spark, root))
+
+
+def approx_python_file_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from repolake.plans import estimates
+    return estimates.approx_python_file_length_quantiles(_lake(spark, root))
+
+
+def approx_distinct_filenames(spark: SparkSession, root: str) -> DataFrame:
+    from repolake.plans import estimates
+    return estimates.approx_distinct_filenames(_filenames(spark, root))
+
+
+def python_repo_classifier(spark: SparkSession, root: str) -> DataFrame:
+    """Held-out predictions of whether a repository lists Python first."""
+    from repolake.plans import classifier
+    src = _sources(spark, root)
+    return classifier.python_repo_classifier(src.repo_languages, src.repo_files)

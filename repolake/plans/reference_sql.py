@@ -270,6 +270,14 @@ SELECT ref, CAST(count(*) AS BIGINT) AS n_files, CAST(count(DISTINCT repo_name)
 FROM (SELECT DISTINCT * FROM repo_files WHERE repo_name IN (SELECT repo_name FROM python_repos))
 GROUP BY ref"""
 FULL_BUILD = QUALITY_CHECKS
+FIRST_PARENT_DEPTH = """
+WITH RECURSIVE c AS (SELECT DISTINCT ON ("commit") "commit", parent[1] AS p FROM repo_commits),
+walk AS (
+  SELECT "commit" AS start, p AS cur, 0 AS d FROM c
+  UNION ALL
+  SELECT w.start, c.p, w.d + 1 FROM walk w JOIN c ON c."commit" = w.cur
+)
+SELECT start AS "commit", CAST(max(d) AS BIGINT) AS depth FROM walk GROUP BY start"""
 
 BY_QUERY = {
     "python_repos": PYTHON_REPOS,
@@ -322,4 +330,5 @@ BY_QUERY = {
     "python_lines_per_repo": PYTHON_LINES_PER_REPO,
     "lake_roundtrip_check": LAKE_ROUNDTRIP_CHECK,
     "branch_mix": BRANCH_MIX,
+    "first_parent_depth": FIRST_PARENT_DEPTH,
 }

@@ -379,3 +379,19 @@ def python_repo_classifier(spark: SparkSession, root: str) -> DataFrame:
     from repolake.plans import classifier
     src = _sources(spark, root)
     return classifier.python_repo_classifier(src.repo_languages, src.repo_files)
+
+
+def stream_package_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Import counts per package text from the lake's files read as a stream.
+
+    The query runs twice on the same checkpoint; the second run finds no new
+    files, so nothing is counted twice.
+    """
+    from repolake.streaming import files as stream_files
+    folder = _written_lake(spark, root)
+    version = lake_io.lake_table(spark, folder).current_path()
+    work = scratch_dir(spark, "stream-packages")
+    for _ in range(2):
+        stream = stream_files.read_lake_stream(spark, version, files_per_batch=4)
+        stream_files.start_package_counts(stream, f"{work}/table", f"{work}/checkpoint").awaitTermination()
+    return stream_files.read_package_counts(spark, f"{work}/table")

@@ -270,6 +270,8 @@ SELECT ref, CAST(count(*) AS BIGINT) AS n_files, CAST(count(DISTINCT repo_name)
 FROM (SELECT DISTINCT * FROM repo_files WHERE repo_name IN (SELECT repo_name FROM python_repos))
 GROUP BY ref"""
 FULL_BUILD = QUALITY_CHECKS
+PACKAGE_COUNTS = PIPELINE + """
+SELECT package_name, CAST(count(*) AS BIGINT) AS n FROM imports GROUP BY package_name"""
 FIRST_PARENT_DEPTH = """
 WITH RECURSIVE c AS (SELECT DISTINCT ON ("commit") "commit", parent[1] AS p FROM repo_commits),
 walk AS (
@@ -331,4 +333,5 @@ BY_QUERY = {
     "lake_roundtrip_check": LAKE_ROUNDTRIP_CHECK,
     "branch_mix": BRANCH_MIX,
     "first_parent_depth": FIRST_PARENT_DEPTH,
+    "stream_package_counts": PACKAGE_COUNTS,
 }

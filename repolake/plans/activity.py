@@ -35,8 +35,9 @@ def language_bytes_totals(languages: DataFrame) -> DataFrame:
 
 
 def _commit_repo_rows(commits: DataFrame) -> DataFrame:
-    return (commits.select("commit", F.col("committer.time_sec").alias("time_sec"),
-                           F.explode("repo_name").alias("repo_name"))
+    narrow = commits.select("commit", F.col("committer.time_sec").alias("time_sec"),
+                            F.col("repo_name").alias("names"))
+    return (narrow.select("commit", "time_sec", F.explode("names").alias("repo_name"))
             .where(F.col("repo_name").isNotNull()))
 
 

@@ -33,11 +33,11 @@ def python_repos(languages: DataFrame, language: str = settings.PYTHON_LANGUAGE)
 def commit_repo_times(commits: DataFrame) -> DataFrame:
     """One row per commit and listed repository: (repo_name, time_sec).
 
-    Only the committer time is read, so the scan prunes every other field.
+    The committer time is projected before the explode, so the scan reads
+    only that nested field of the committer struct.
     """
-    return (commits
-            .select(F.explode("repo_name").alias("repo_name"),
-                    F.col("committer.time_sec").alias("time_sec"))
+    narrow = commits.select(F.col("committer.time_sec").alias("time_sec"), F.col("repo_name").alias("names"))
+    return (narrow.select(F.explode("names").alias("repo_name"), "time_sec")
             .where(F.col("repo_name").isNotNull()))
 
 

@@ -6,14 +6,14 @@ extension among the repository's files (a bag of extensions), the share of
 number of files and branches.  The extension vocabulary is the most widespread
 extensions among training repositories, so the model's width is fixed no
 matter how many repositories there are.  All features come from one grouped
-pass with partial aggregation; the model is Spark ML logistic regression,
-trained in a distributed way.
+pass with partial aggregation; the model is a Spark ML random forest, trained
+in a distributed way with a fixed seed.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.classification import RandomForestClassifier
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,6 +24,10 @@ from repolake import settings
 VOCABULARY_SIZE = 60
 # Share of the labelled repositories with files held out, by name order.
 EVALUATION_SHARE = 0.2
+# Forest size, depth and seed.
+TREES = 200
+DEPTH = 8
+SEED = 7
 MARKER_FILES = ("setup.py", "requirements.txt", "pyproject.toml", "setup.cfg", "__init__.py",
                 "package.json", "pom.xml", "Cargo.toml", "go.mod", "Gemfile", "Makefile", "CMakeLists.txt")
 
@@ -94,10 +98,9 @@ def python_repo_classifier(languages: DataFrame, files: DataFrame) -> DataFrame:
     vocabulary = extension_vocabulary(files, train)
     features = repository_features(files.join(with_files, "repo_name", "left_semi"), vocabulary)
     feature_cols = [c for c in features.columns if c != "repo_name"]
-    assembler = VectorAssembler(inputCols=feature_cols, outputCol="raw")
+    assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
     train_set = assembler.transform(train.join(features, "repo_name")).checkpoint()
-    scaler = StandardScaler(inputCol="raw", outputCol="features").fit(train_set)
-    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=200,
-                               regParam=0.01).fit(scaler.transform(train_set))
-    scored = model.transform(scaler.transform(assembler.transform(held_out.join(features, "repo_name"))))
+    model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=TREES,
+                                   maxDepth=DEPTH, seed=SEED).fit(train_set)
+    scored = model.transform(assembler.transform(held_out.join(features, "repo_name")))
     return scored.select("repo_name", F.col("label").cast("int"), F.col("prediction").cast("int").alias("predicted"))

@@ -395,3 +395,13 @@ def stream_package_counts(spark: SparkSession, root: str) -> DataFrame:
         stream = stream_files.read_lake_stream(spark, version, files_per_batch=4)
         stream_files.start_package_counts(stream, f"{work}/table", f"{work}/checkpoint").awaitTermination()
     return stream_files.read_package_counts(spark, f"{work}/table")
+
+
+def monthly_lake_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories, files, Python files and import lines per month of the lake."""
+    return reports.monthly_lake_summary(_lake(spark, root))
+
+
+def top_modules_by_repo_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Root modules imported by the most repositories."""
+    return reports.top_modules_by_repo_reach(_lake(spark, root))

@@ -281,6 +281,27 @@ walk AS (
 )
 SELECT start AS "commit", CAST(max(d) AS BIGINT) AS depth FROM walk GROUP BY start"""
 
+MONTHLY_LAKE_SUMMARY = PIPELINE + """
+, f AS (
+  SELECT year, month, CAST(count(DISTINCT repo_name) AS BIGINT) AS n_repos, CAST(count(*) AS BIGINT) AS n_files,
+         CAST(count(*) FILTER (WHERE suffix(path, '.py')) AS BIGINT) AS n_python_files
+  FROM lake GROUP BY year, month),
+l AS (
+  SELECT year, month, count(*) AS n, count(*) FILTER (WHERE import_type = 'from') AS n_from
+  FROM imports GROUP BY year, month)
+SELECT f.year, f.month, n_repos, n_files, n_python_files, CAST(coalesce(l.n, 0) AS BIGINT) AS n_import_lines,
+       CASE WHEN coalesce(l.n, 0) = 0 THEN NULL ELSE 100.0 * l.n_from / l.n END AS pct_from
+FROM f LEFT JOIN l ON f.year = l.year AND f.month = l.month"""
+TOP_MODULES_BY_REPO_REACH = PIPELINE + """
+, m AS (
+  SELECT repo_name, regexp_extract(package_name, '^\\s*([A-Za-z0-9_]+)', 1) AS module FROM imports),
+per AS (
+  SELECT module, CAST(count(DISTINCT repo_name) AS BIGINT) AS n_repos, CAST(count(*) AS BIGINT) AS n_lines
+  FROM m WHERE module <> '' GROUP BY module)
+SELECT CAST(row_number() OVER (ORDER BY n_repos DESC, n_lines DESC, module) AS BIGINT) AS rank,
+       module, n_repos, n_lines
+FROM per ORDER BY rank LIMIT 10"""
+
 BY_QUERY = {
     "python_repos": PYTHON_REPOS,
     "repo_last_updated": REPO_LAST_UPDATED,
@@ -334,4 +355,6 @@ BY_QUERY = {
     "branch_mix": BRANCH_MIX,
     "first_parent_depth": FIRST_PARENT_DEPTH,
     "stream_package_counts": PACKAGE_COUNTS,
+    "monthly_lake_summary": MONTHLY_LAKE_SUMMARY,
+    "top_modules_by_repo_reach": TOP_MODULES_BY_REPO_REACH,
 }

@@ -216,3 +216,32 @@ def lake_roundtrip_check(sample: DataFrame, lake: DataFrame) -> DataFrame:
           for c in ("n_sample", "n_lake", "n_missing", "n_extra")])
 
 
+
+
+def monthly_lake_summary(lake: DataFrame) -> DataFrame:
+    """Per month of the lake: repositories, files, Python files, import lines
+    and the share of 'from' imports, in one pass over files and one over lines."""
+    files = lake.groupBy("year", "month").agg(
+        F.count_distinct("repo_name").alias("n_repos"),
+        F.count(F.lit(1)).alias("n_files"),
+        F.count_if(C.is_python_path("path")).alias("n_python_files"))
+    lines = (package_imports(lake).groupBy("year", "month")
+             .agg(F.count(F.lit(1)).alias("n_import_lines"),
+                  F.count_if(F.col("import_type") == "from").alias("n_from")))
+    return (files.join(lines, ["year", "month"], "left")
+            .select("year", "month", "n_repos", "n_files", "n_python_files",
+                    F.coalesce(F.col("n_import_lines"), F.lit(0)).alias("n_import_lines"),
+                    F.try_divide(F.lit(100.0) * F.col("n_from"), F.col("n_import_lines")).alias("pct_from")))
+
+
+def top_modules_by_repo_reach(lake: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` root modules imported by the most repositories (ties by import
+    lines, then name): a ranking that one very large repository cannot sway."""
+    lines = (import_rows(lake, "repo_name")
+             .select("repo_name", C.root_module(C.package_name("line")).alias("module"))
+             .where(F.col("module") != ""))
+    per_repo = count_by(lines, ["module", "repo_name"], "n_lines")
+    per_module = per_repo.groupBy("module").agg(F.count(F.lit(1)).alias("n_repos"),
+                                                F.sum("n_lines").cast("bigint").alias("n_lines"))
+    order = [F.col("n_repos").desc(), F.col("n_lines").desc(), F.col("module").asc()]
+    return top_k(per_module, k, order)

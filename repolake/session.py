@@ -8,8 +8,10 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC days, adaptive execution with skew
-# handling, and no web UI.
+# handling, static overwrite of partitioned writes, no web UI, and smaller
+# Parquet read batches because single blobs can exceed 100,000 characters.
 JOB_CONF = {
+    "spark.sql.parquet.columnarReaderBatchSize": "1024",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",

@@ -41,9 +41,10 @@ class VersionedTable:
 
     def current_version(self) -> int | None:
         """Highest committed version, or None when the table does not exist."""
-        committed = [n for n in self._numbers()
-                     if fs.exists(self.spark, f"{self.version_path(n)}/{COMMIT_MARKER}")]
-        return committed[-1] if committed else None
+        for n in reversed(self._numbers()):
+            if fs.exists(self.spark, f"{self.version_path(n)}/{COMMIT_MARKER}"):
+                return n
+        return None
 
     def exists(self) -> bool:
         return self.current_version() is not None

@@ -38,16 +38,19 @@ class FileTableUpdater:
         self.spark = spark
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select("repo_name", C.epoch_day("time_sec").alias("last_updated"))
-        if changed.limit(1).count() == 0:
-            return
-        visible = changed.where(F.col("last_updated") <= F.lit(self.as_of))
-        fresh = repo_file_contents(self.files, self.contents, visible).distinct()
-        if self.table.exists():
-            kept = self.table.read().join(changed.select("repo_name"), "repo_name", "left_anti")
-            self.table.write(kept.unionByName(fresh))
-        else:
-            self.table.write(fresh)
+        changed = batch.select("repo_name", C.epoch_day("time_sec").alias("last_updated")).persist()
+        try:
+            if changed.isEmpty():
+                return
+            visible = changed.where(F.col("last_updated") <= F.lit(self.as_of))
+            fresh = repo_file_contents(self.files, self.contents, visible).distinct()
+            if self.table.exists():
+                kept = self.table.read().join(changed.select("repo_name"), "repo_name", "left_anti")
+                self.table.write(kept.unionByName(fresh))
+            else:
+                self.table.write(fresh)
+        finally:
+            changed.unpersist()
 
     def read(self) -> DataFrame:
         if not self.table.exists():

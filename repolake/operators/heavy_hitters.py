@@ -53,13 +53,17 @@ def misra_gries(df: DataFrame, column: str, k: int) -> tuple[DataFrame, Column]:
                            T.StructField("is_total", T.BooleanType()),
                            T.StructField("count", T.LongType())])
     parts = df.select(column).mapInPandas(_summaries(column, k), schema)
-    total = parts.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")).scalar()
-    merged = (parts.where(~F.col("is_total")).groupBy("key")
-              .agg(F.sum("count").cast("bigint").alias("count")))
+    # Summing the per-task summaries (the row total rides along as one more
+    # key) is the only pass over the data; the merged summary, at most
+    # (tasks x k) rows, is checkpointed so the steps below reuse it.
+    merged = (parts.groupBy("is_total", "key").agg(F.sum("count").cast("bigint").alias("count"))
+              .checkpoint())
+    counters = merged.where(~F.col("is_total")).select("key", "count")
+    total = merged.where("is_total").agg(F.coalesce(F.sum("count"), F.lit(0)).cast("bigint")).scalar()
     # The (k+1)-th largest merged count, found by a top-k; 0 with <= k counters.
-    cut = (merged.orderBy(F.col("count").desc()).offset(k).limit(1)
+    cut = (counters.orderBy(F.col("count").desc()).offset(k).limit(1)
            .agg(F.coalesce(F.max("count"), F.lit(0)).cast("bigint")).scalar())
-    trimmed = (merged.select("key", (F.col("count") - cut).alias("count"))
+    trimmed = (counters.select("key", (F.col("count") - cut).alias("count"))
                .where(F.col("count") > 0))
     return trimmed, total
 

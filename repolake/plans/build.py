@@ -32,6 +32,7 @@ from pyspark.sql import DataFrame, SparkSession
 from repolake import schemas, settings
 from repolake.operators import incremental, quality
 from repolake.plans import datasets
+from repolake.sources import fs
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import SourcePaths, Sources
 from repolake.sources.versioned import VersionedTable
@@ -83,12 +84,12 @@ def sample_store(spark: SparkSession, layout: BuildLayout) -> VersionedTable:
     return VersionedTable(spark, layout.sample_file_contents, schemas.FILE_CONTENTS)
 
 
-def _stage(spark: SparkSession, df: DataFrame, layout: BuildLayout, schema) -> DataFrame:
-    """Write a delta once to the shared staging folder and read it back, so
+def _stage(spark: SparkSession, df: DataFrame, layout: BuildLayout, schema) -> tuple[DataFrame, str]:
+    """Write a delta once to a new shared staging folder and read it back, so
     validating and merging it do not recompute it."""
     path = f"{layout.staging}/{uuid.uuid4().hex}"
     df.select(*schema.fieldNames()).write.parquet(path)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(path), path
 
 
 def load_keyed(spark: SparkSession, store: VersionedTable, full: DataFrame, keys: list[str],
@@ -99,10 +100,13 @@ def load_keyed(spark: SparkSession, store: VersionedTable, full: DataFrame, keys
         store.write(full)
         return store.read()
     target = store.read()
-    delta = _stage(spark, incremental.newer_than_mark(full, target), layout, store.schema)
-    incremental.check_delta_keys(delta, keys, unique=unique_keys)
-    if delta.limit(1).count():
-        store.write(incremental.upsert_by_key(target, delta, keys, distinct_delta=distinct_delta))
+    delta, staged = _stage(spark, incremental.newer_than_mark(full, target), layout, store.schema)
+    try:
+        incremental.check_delta_keys(delta, keys, unique=unique_keys)
+        if not delta.isEmpty():
+            store.write(incremental.upsert_by_key(target, delta, keys, distinct_delta=distinct_delta))
+    finally:
+        fs.delete_own(spark, staged)
     return store.read()
 
 

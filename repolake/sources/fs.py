@@ -60,3 +60,10 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def delete_own(spark: SparkSession, path: str) -> None:
+    """Remove a folder this run created itself (never a caller's path)."""
+    fs, p = _fs_and_path(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)

@@ -66,6 +66,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--out", help="Parquet folder for the rows; printed when absent")
     parser.add_argument("--year", type=int)
     parser.add_argument("--month", type=int)
+    parser.add_argument("--day", type=int, help="day of month (the lake's date column)")
     args = parser.parse_args(argv)
     from pyspark.sql import functions as F
     from repolake.session import build_session
@@ -75,6 +76,8 @@ def main(argv: list[str] | None = None) -> int:
         lake = lake.where(F.col("year") == args.year)
     if args.month is not None:
         lake = lake.where(F.col("month") == args.month)
+    if args.day is not None:
+        lake = lake.where(F.col("date") == args.day)
     result = run_report(lake, args.report)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

@@ -44,3 +44,14 @@ class Sources:
         if isinstance(paths, str):
             paths = SourcePaths.in_folder(paths)
         return cls(**{name: read_source(spark, paths, name) for name in schemas.SOURCES})
+
+    @classmethod
+    def from_catalog(cls, spark: SparkSession, tables: dict[str, str] | None = None) -> "Sources":
+        """The four tables from the catalog, by logical name or a given table
+        name, projected to the declared columns."""
+        tables = tables or {}
+        out = {}
+        for name, schema in schemas.SOURCES.items():
+            df = spark.table(tables.get(name, name))
+            out[name] = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
+        return cls(**out)

@@ -28,3 +28,13 @@ def test_cli_writes_report(spark, tmp_path):
     out = str(tmp_path / "out")
     assert report.main(["--lake", root, "--report", "top_packages", "--out", out]) == 0
     assert spark.read.parquet(out).count() == 10
+
+
+def test_sources_from_catalog(spark):
+    src = Sources.read(spark, data_dir("sf0.001"))
+    for name in ["repo_languages", "repo_commits", "repo_files", "blob_contents"]:
+        getattr(src, name).createOrReplaceTempView(f"cat_{name}")
+    cat = Sources.from_catalog(spark, {n: f"cat_{n}" for n in
+                                       ["repo_languages", "repo_commits", "repo_files", "blob_contents"]})
+    assert rows_of(datasets.build_lake_rows(cat, dt.date(2023, 6, 1))) == \
+        rows_of(datasets.build_lake_rows(src, dt.date(2023, 6, 1)))

@@ -405,3 +405,8 @@ def monthly_lake_summary(spark: SparkSession, root: str) -> DataFrame:
 def top_modules_by_repo_reach(spark: SparkSession, root: str) -> DataFrame:
     """Root modules imported by the most repositories."""
     return reports.top_modules_by_repo_reach(_lake(spark, root))
+
+
+def top_import_aliases(spark: SparkSession, root: str) -> DataFrame:
+    """The most common names modules are imported under ('import numpy as np')."""
+    return reports.top_import_aliases(_imports(spark, root))

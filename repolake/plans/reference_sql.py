@@ -301,6 +301,14 @@ per AS (
 SELECT CAST(row_number() OVER (ORDER BY n_repos DESC, n_lines DESC, module) AS BIGINT) AS rank,
        module, n_repos, n_lines
 FROM per ORDER BY rank LIMIT 10"""
+TOP_IMPORT_ALIASES = PIPELINE + """
+, a AS (
+  SELECT regexp_extract(package_name, '^([A-Za-z0-9_.]+) as ([A-Za-z0-9_]+)\\s*$', 1) AS module,
+         regexp_extract(package_name, '^([A-Za-z0-9_.]+) as ([A-Za-z0-9_]+)\\s*$', 2) AS alias
+  FROM imports WHERE import_type = 'import')
+SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, module, alias) AS BIGINT) AS rank,
+       module, alias, CAST(count(*) AS BIGINT) AS n
+FROM a WHERE module <> '' GROUP BY module, alias ORDER BY rank LIMIT 10"""
 
 BY_QUERY = {
     "python_repos": PYTHON_REPOS,
@@ -357,4 +365,5 @@ BY_QUERY = {
     "stream_package_counts": PACKAGE_COUNTS,
     "monthly_lake_summary": MONTHLY_LAKE_SUMMARY,
     "top_modules_by_repo_reach": TOP_MODULES_BY_REPO_REACH,
+    "top_import_aliases": TOP_IMPORT_ALIASES,
 }

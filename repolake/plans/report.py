@@ -40,6 +40,7 @@ ON_IMPORTS = {
     "top_packages_per_month": reports.top_packages_per_month,
     "package_first_month": reports.package_first_month,
     "approx_top_packages": estimates.approx_top_packages,
+    "top_import_aliases": reports.top_import_aliases,
 }
 ON_FILENAMES = {
     "top_filenames": reports.top_filenames, "top_filenames_per_month": reports.top_filenames_per_month,

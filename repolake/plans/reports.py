@@ -245,3 +245,18 @@ def top_modules_by_repo_reach(lake: DataFrame, k: int = 10) -> DataFrame:
                                                 F.sum("n_lines").cast("bigint").alias("n_lines"))
     order = [F.col("n_repos").desc(), F.col("n_lines").desc(), F.col("module").asc()]
     return top_k(per_module, k, order)
+
+
+# An 'import' line that binds one module under another name, such as
+# 'numpy as np': dotted module, ' as ', identifier, optional trailing blanks.
+ALIAS_PATTERN = r"^([A-Za-z0-9_.]+) as ([A-Za-z0-9_]+)\s*$"
+
+
+def top_import_aliases(imports: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most common (module, alias) pairs of 'import X as Y' lines."""
+    aliased = (imports.where(F.col("import_type") == "import")
+               .select(F.regexp_extract("package_name", ALIAS_PATTERN, 1).alias("module"),
+                       F.regexp_extract("package_name", ALIAS_PATTERN, 2).alias("alias"))
+               .where(F.col("module") != ""))
+    counts = count_by(aliased, ["module", "alias"])
+    return top_k(counts, k, [F.col("n").desc(), F.col("module").asc(), F.col("alias").asc()])

@@ -51,3 +51,25 @@ def test_no_python_udfs_in_jobs(spark):
                  "top_third_party_packages", "import_lines_per_file", "python_lines_per_repo"]:
         p = plan(getattr(jobs, name)(spark, root))
         assert "BatchEvalPython" not in p and "ArrowEvalPython" not in p, name
+
+
+READ_ONLY_JOBS = [
+    "python_repos", "sample_file_contents_test_run", "python_filenames", "package_imports",
+    "repo_count", "files_by_type", "import_count", "import_style_share", "phrase_count",
+    "top_filenames", "top_packages", "top_third_party_packages", "files_per_repo", "high_water_mark",
+    "report_slice_top_packages", "first_language_counts", "language_bytes_totals", "commits_per_repo",
+    "daily_commit_activity", "hidden_future_repos", "python_repos_without_commits", "dangling_file_ids",
+    "files_per_extension", "binary_share_per_repo", "import_lines_per_file", "relative_import_share",
+    "package_repo_reach", "top_packages_per_month", "top_filenames_per_month", "import_style_by_month",
+    "package_first_month", "repo_top_package", "shared_blob_reach", "phrase_files",
+    "largest_python_files", "python_lines_per_repo", "branch_mix", "approx_distinct_repos_per_package",
+    "approx_python_file_length_quantiles", "approx_distinct_filenames", "monthly_lake_summary",
+    "top_modules_by_repo_reach", "top_import_aliases",
+]
+
+
+@pytest.mark.parametrize("name", READ_ONLY_JOBS)
+def test_no_pairwise_or_row_python_operators(spark, name):
+    p = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
+    for op in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]:
+        assert op not in p, (name, op)

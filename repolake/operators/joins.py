@@ -1,0 +1,28 @@
+"""Joins whose small side is broadcast only after its size has been measured."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
+
+# Bytes a broadcast side may take; above it the join stays a shuffle join.
+BROADCAST_LIMIT_BYTES = 256 * 1024 * 1024
+# Bytes charged per row and per non-string column on top of string lengths.
+ROW_OVERHEAD_BYTES = 32
+
+
+def measured_bytes(df: DataFrame) -> int:
+    """Rows times a per-row overhead plus the total length of string columns,
+    in one aggregation over ``df`` (cheap on a stored table)."""
+    strings = [f.name for f in df.schema.fields if isinstance(f.dataType, StringType)]
+    others = len(df.schema.fields) - len(strings)
+    row = df.agg(F.count(F.lit(1)).alias("n"),
+                 *[F.coalesce(F.sum(F.length(c)), F.lit(0)).alias(c) for c in strings]).first()
+    return int(row["n"]) * (ROW_OVERHEAD_BYTES + 8 * others) + sum(int(row[c]) for c in strings)
+
+
+def broadcast_if_small(df: DataFrame, limit_bytes: int = BROADCAST_LIMIT_BYTES) -> DataFrame:
+    """``df`` marked for broadcast when its measured size is within the limit;
+    otherwise unchanged, so the planner keeps a (skew-aware) shuffle join."""
+    return F.broadcast(df) if measured_bytes(df) <= limit_bytes else df

@@ -30,7 +30,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from repolake import schemas, settings
-from repolake.operators import incremental, quality
+from repolake.operators import incremental, joins, quality
 from repolake.plans import datasets
 from repolake.sources import fs
 from repolake.sources import lake as lake_io
@@ -119,7 +119,11 @@ def load_repo_last_updated(spark: SparkSession, sources: Sources, repos: DataFra
 
 def load_repo_file_contents(spark: SparkSession, sources: Sources, dated: DataFrame,
                             layout: BuildLayout) -> DataFrame:
-    full = datasets.repo_file_contents(sources.repo_files, sources.blob_contents, dated)
+    # The stored dated table is small next to the file table: when its
+    # measured size allows, broadcasting it spares shuffling every file row
+    # (and the skew of one huge repository) for the first join.
+    full = datasets.repo_file_contents(sources.repo_files, sources.blob_contents,
+                                       joins.broadcast_if_small(dated))
     return load_keyed(spark, files_store(spark, layout), full, ["file_id", "repo_name", "path"],
                       layout, unique_keys=False, distinct_delta=True)
 

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repolake import schemas
 from repolake.functions import columns as C
+from repolake.operators import joins
 from repolake.plans.datasets import package_imports, repo_file_contents
 from repolake.sources.versioned import VersionedTable
 from repolake.streaming.commits import newest_commit_times
@@ -42,7 +43,7 @@ class FileTableUpdater:
         try:
             if changed.isEmpty():
                 return
-            visible = changed.where(F.col("last_updated") <= F.lit(self.as_of))
+            visible = joins.broadcast_if_small(changed.where(F.col("last_updated") <= F.lit(self.as_of)))
             fresh = repo_file_contents(self.files, self.contents, visible).distinct()
             if self.table.exists():
                 kept = self.table.read().join(changed.select("repo_name"), "repo_name", "left_anti")

@@ -105,11 +105,8 @@ def sample_file_contents_test_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_sample_parquet(spark: SparkSession, root: str) -> DataFrame:
-    """Export the sample as flat Parquet (twice, to show it replaces) and read it back."""
-    folder = scratch_dir(spark, "export")
-    sample = _sample(_sources(spark, root))
-    lake_io.export_parquet(spark, sample, folder)
-    return lake_io.export_parquet(spark, sample, folder)
+    """Export the sample as flat Parquet, replacing the folder, and read it back."""
+    return lake_io.export_parquet(spark, _sample(_sources(spark, root)), scratch_dir(spark, "export"))
 
 
 def date_partitioned_lake(spark: SparkSession, root: str) -> DataFrame:
@@ -118,10 +115,8 @@ def date_partitioned_lake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def register_lake_table(spark: SparkSession, root: str) -> DataFrame:
-    """Register the lake as a catalog table (twice: registration repeats) and read it."""
-    folder = _written_lake(spark, root)
-    lake_io.register_lake_table(spark, folder, settings.LAKE_TABLE)
-    return lake_io.register_lake_table(spark, folder, settings.LAKE_TABLE)
+    """Register the lake as a catalog table, replacing any earlier one, and read it."""
+    return lake_io.register_lake_table(spark, _written_lake(spark, root), settings.LAKE_TABLE)
 
 
 def python_filenames(spark: SparkSession, root: str) -> DataFrame:

@@ -14,7 +14,7 @@ from repolake.functions import columns as C
 from repolake.operators import joins
 from repolake.plans.datasets import package_imports, repo_file_contents
 from repolake.sources.versioned import VersionedTable
-from repolake.streaming.commits import newest_commit_times
+from repolake.streaming.commits import newest_commit_times, trigger_options
 from repolake.streaming.sinks import KeyedTableSink
 
 PACKAGE_COUNTS = T.StructType([T.StructField("package_name", T.StringType()),
@@ -60,10 +60,10 @@ class FileTableUpdater:
 
 
 def start_file_contents_upsert(stream: DataFrame, repos: DataFrame, updater: FileTableUpdater,
-                               checkpoint: str) -> StreamingQuery:
+                               checkpoint: str, every: str | None = None) -> StreamingQuery:
     return (newest_commit_times(stream, repos).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(updater)
-            .trigger(availableNow=True).start())
+            .trigger(**trigger_options(every)).start())
 
 
 def read_lake_stream(spark: SparkSession, lake_version: str, files_per_batch: int | None = None) -> DataFrame:
@@ -75,13 +75,14 @@ def read_lake_stream(spark: SparkSession, lake_version: str, files_per_batch: in
     return reader.parquet(lake_version)
 
 
-def start_package_counts(stream: DataFrame, table_root: str, checkpoint: str) -> StreamingQuery:
+def start_package_counts(stream: DataFrame, table_root: str, checkpoint: str,
+                         every: str | None = None) -> StreamingQuery:
     """Running import lines per package text.  The file source logs the files
     it has read, so a file is counted once even across restarts."""
     counts = package_imports(stream).groupBy("package_name").agg(F.count(F.lit(1)).alias("n"))
     sink = KeyedTableSink(stream.sparkSession, table_root, PACKAGE_COUNTS, ["package_name"])
     return (counts.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-            .foreachBatch(sink.upsert).trigger(availableNow=True).start())
+            .foreachBatch(sink.upsert).trigger(**trigger_options(every)).start())
 
 
 def read_package_counts(spark: SparkSession, table_root: str) -> DataFrame:

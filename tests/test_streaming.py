@@ -90,3 +90,13 @@ def test_stream_counts_dedup_and_late_rows(spark, setup, tmp_path):
     assert fixture.commit(11, [], 0)[0] in late
     assert fixture.commit(6, [], 0)[0] not in late
     assert os.path.isdir(str(tmp_path / "late" / "batch_max"))
+
+
+def test_app_runs_day_counts_to_completion(spark, setup, tmp_path):
+    from repolake.streaming import app
+    src, repos, incoming, arrive = setup
+    arrive(0)
+    table = str(tmp_path / "days")
+    assert app.main(["day_counts", "--commits", incoming, "--table", table,
+                     "--checkpoint", str(tmp_path / "ck")]) == 0
+    assert sum(r["n_rows"] for r in sc.read_day_counts(spark, table).collect()) == 2

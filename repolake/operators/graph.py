@@ -8,6 +8,8 @@ most one round.  The only value brought to the driver per round is a count.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -59,22 +61,33 @@ def chain_depth(nodes: DataFrame) -> DataFrame:
 
     ``nodes`` has ``node`` and ``next`` (NULL, or a node that may be absent).
     depth = 0 when ``next`` is NULL or names no node, else 1 + depth(next).
-    Pointer jumping: each round every node adds its successor's distance and
-    takes its successor's pointer, so chains of length n finish in about
-    log2(n) rounds.  Links must not form cycles.
+    Pointer jumping: each round every unfinished node adds its successor's
+    distance and takes its successor's pointer, so chains of length n finish
+    in about log2(n) rounds.  Finished nodes are set aside, so each round
+    rewrites only the nodes still walking.  Links must not form cycles.
     """
     known = nodes.select("node").distinct()
     state = (nodes.join(known.select(F.col("node").alias("next"), F.lit(True).alias("_hit")), "next", "left")
              .select("node", F.when(F.col("_hit"), F.col("next")).alias("ptr"),
                      F.when(F.col("_hit"), F.lit(1)).otherwise(F.lit(0)).cast("bigint").alias("dist"))
              .checkpoint())
+    # Finished nodes, kept as the checkpointed pieces each round produced.
+    finished_parts = [state.where(F.col("ptr").isNull()).select("node", "dist")]
+    active = state.where(F.col("ptr").isNotNull())
+
+    def finished() -> DataFrame:
+        return reduce(DataFrame.unionByName, finished_parts)
+
     for _ in range(MAX_ROUNDS):
-        if state.where(F.col("ptr").isNotNull()).limit(1).count() == 0:
-            return state.select("node", F.col("dist").alias("depth"))
-        succ = state.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("dist").alias("dist2"))
-        state = (state.join(succ, "ptr", "left")
-                 .select("node",
-                         F.when(F.col("ptr").isNotNull(), F.col("ptr2")).alias("ptr"),
-                         (F.col("dist") + F.coalesce(F.col("dist2"), F.lit(0))).alias("dist"))
-                 .checkpoint())
+        if active.limit(1).count() == 0:
+            return finished().select("node", F.col("dist").alias("depth"))
+        # Every node's current (pointer, distance): the walking ones and the finished ones.
+        current = active.unionByName(finished().withColumn("ptr", F.lit(None).cast("string")))
+        succ = current.select(F.col("node").alias("ptr"), F.col("ptr").alias("ptr2"), F.col("dist").alias("dist2"))
+        stepped = (active.join(succ, "ptr", "left")
+                   .select("node", F.col("ptr2").alias("ptr"),
+                           (F.col("dist") + F.coalesce(F.col("dist2"), F.lit(0))).alias("dist"))
+                   .checkpoint())
+        finished_parts.append(stepped.where(F.col("ptr").isNull()).select("node", "dist"))
+        active = stepped.where(F.col("ptr").isNotNull())
     raise RuntimeError(f"chain depth did not converge in {MAX_ROUNDS} rounds")

@@ -15,6 +15,8 @@ from tests import fixture
 
 AS_OF = dt.date(2023, 6, 1)
 
+# Made-up commit arrivals: four files, with a redelivered row, a late row and a
+# future-dated commit that arrives after the repository's other commits.
 ARRIVALS = [
     [fixture.commit(1, ["a/one", "a/two"], 1640995199), fixture.commit(2, ["a/one"], 1640995200)],
     [fixture.commit(3, ["a/two", "b/second"], 1648771199), fixture.commit(5, ["a/future"], 1643673600),

@@ -41,17 +41,19 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
     for _ in range(MAX_ROUNDS):
         from_neighbours = (und.join(labels.withColumnRenamed("node", "src"), "src")
-                           .select(F.col("dst").alias("node"), "label"))
-        spread = (labels.unionByName(from_neighbours)
-                  .groupBy("node").agg(F.min("label").alias("label"))).checkpoint()
+                           .select(F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("own")))
+        # The node's own label rides along as ``old``, so no extra join is
+        # needed to see whether anything changed this round.
+        spread = (labels.select("node", "label", F.col("label").alias("own"))
+                  .unionByName(from_neighbours)
+                  .groupBy("node").agg(F.min("label").alias("label"), F.max("own").alias("old"))
+                  .checkpoint())
         jumped = (spread.join(spread.select(F.col("node").alias("label"), F.col("label").alias("label2")),
                               "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label")))
-        jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if not changed:
+                  .select("node", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label"), "old")
+                  .checkpoint())
+        labels = jumped.select("node", "label")
+        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
 

@@ -405,3 +405,8 @@ def top_modules_by_repo_reach(spark: SparkSession, root: str) -> DataFrame:
 def top_import_aliases(spark: SparkSession, root: str) -> DataFrame:
     """The most common names modules are imported under ('import numpy as np')."""
     return reports.top_import_aliases(_imports(spark, root))
+
+
+def top_package_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Files importing both of a pair, for pairs among the 20 most widespread package texts."""
+    return reports.top_package_pairs(_lake(spark, root))

@@ -28,6 +28,7 @@ ON_LAKE = {
     "python_lines_per_repo": reports.python_lines_per_repo,
     "monthly_lake_summary": reports.monthly_lake_summary,
     "top_modules_by_repo_reach": reports.top_modules_by_repo_reach,
+    "top_package_pairs": reports.top_package_pairs,
     "partition_inventory": lake_io.partition_inventory,
     "approx_distinct_repos_per_package": estimates.approx_distinct_repos_per_package,
     "approx_python_file_length_quantiles": estimates.approx_python_file_length_quantiles,

@@ -260,3 +260,34 @@ def top_import_aliases(imports: DataFrame, k: int = 10) -> DataFrame:
                .where(F.col("module") != ""))
     counts = count_by(aliased, ["module", "alias"])
     return top_k(counts, k, [F.col("n").desc(), F.col("module").asc(), F.col("alias").asc()])
+
+
+def top_package_pairs(lake: DataFrame, top_n: int = 20) -> DataFrame:
+    """How often the ``top_n`` most widespread package texts are imported
+    together: for each pair of them, the distinct Python files importing both.
+
+    Pairs are formed only among those ``top_n`` names, so a file yields at
+    most top_n * (top_n - 1) / 2 pairs however many imports it has.  The
+    ``top_n`` names (a parameter-bounded list) are found first by a file count.
+    """
+    files = distinct_python_files(lake, "content").where(F.col("content").isNotNull())
+    per_file = files.select(
+        "file_id", "repo_name", "path",
+        F.array_distinct(F.transform(C.import_lines("content"), lambda x: C.package_name(x))).alias("pkgs"))
+    per_file = per_file.checkpoint()
+    widest = (per_file.select(F.explode("pkgs").alias("package_name"))
+              .groupBy("package_name").agg(F.count(F.lit(1)).alias("n_files"))
+              .orderBy(F.col("n_files").desc(), F.col("package_name")).limit(top_n).collect())
+    names = sorted(r["package_name"] for r in widest)
+    if len(names) < 2:
+        return lake.sparkSession.createDataFrame(
+            [], "rank bigint, package_a string, package_b string, n_files bigint")
+    chosen = F.array_sort(F.array_intersect("pkgs", F.array(*[F.lit(n) for n in names])))
+    pairs = per_file.select(chosen.alias("t")).where(F.size("t") >= 2).select(F.explode(F.flatten(
+        F.transform(F.sequence(F.lit(0), F.size("t") - 2), lambda i: F.transform(
+            F.slice("t", i + 2, F.size("t")), lambda b: F.struct(F.get("t", i).alias("package_a"),
+                                                                b.alias("package_b")))))).alias("p"))
+    counts = count_by(pairs.select("p.package_a", "p.package_b"), ["package_a", "package_b"], "n_files")
+    order = [F.col("n_files").desc(), F.col("package_a").asc(), F.col("package_b").asc()]
+    from repolake.operators.ranking import global_rank
+    return global_rank(counts, order, "rank")

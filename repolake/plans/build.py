@@ -24,7 +24,6 @@ from __future__ import annotations
 import argparse
 import datetime as _dt
 import sys
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +31,6 @@ from pyspark.sql import DataFrame, SparkSession
 from repolake import schemas, settings
 from repolake.operators import incremental, joins, quality
 from repolake.plans import datasets
-from repolake.sources import fs
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import SourcePaths, Sources
 from repolake.sources.versioned import VersionedTable
@@ -67,10 +65,6 @@ class BuildLayout:
     def lake(self) -> str:
         return self._at("lake")
 
-    @property
-    def staging(self) -> str:
-        return self._at("_staging")
-
 
 def dated_store(spark: SparkSession, layout: BuildLayout) -> VersionedTable:
     return VersionedTable(spark, layout.repo_last_updated, schemas.REPO_LAST_UPDATED)
@@ -84,36 +78,29 @@ def sample_store(spark: SparkSession, layout: BuildLayout) -> VersionedTable:
     return VersionedTable(spark, layout.sample_file_contents, schemas.FILE_CONTENTS)
 
 
-def _stage(spark: SparkSession, df: DataFrame, layout: BuildLayout, schema) -> tuple[DataFrame, str]:
-    """Write a delta once to a new shared staging folder and read it back, so
-    validating and merging it do not recompute it."""
-    path = f"{layout.staging}/{uuid.uuid4().hex}"
-    df.select(*schema.fieldNames()).write.parquet(path)
-    return spark.read.schema(schema).parquet(path), path
-
-
 def load_keyed(spark: SparkSession, store: VersionedTable, full: DataFrame, keys: list[str],
-               layout: BuildLayout, unique_keys: bool, distinct_delta: bool) -> DataFrame:
+               unique_keys: bool, distinct_delta: bool) -> DataFrame:
     """Store ``full`` as the first version, or merge its part newer than the
-    stored mark into the current version.  Returns the current table."""
+    stored mark into the current version.  Returns the current table.
+
+    The delta is checkpointed to the shared checkpoint folder once, so
+    validating it and merging it do not compute it twice.
+    """
     if not store.exists():
         store.write(full)
         return store.read()
     target = store.read()
-    delta, staged = _stage(spark, incremental.newer_than_mark(full, target), layout, store.schema)
-    try:
-        incremental.check_delta_keys(delta, keys, unique=unique_keys)
-        if not delta.isEmpty():
-            store.write(incremental.upsert_by_key(target, delta, keys, distinct_delta=distinct_delta))
-    finally:
-        fs.delete_own(spark, staged)
+    delta = incremental.newer_than_mark(full, target).select(*store.schema.fieldNames()).checkpoint()
+    incremental.check_delta_keys(delta, keys, unique=unique_keys)
+    if not delta.isEmpty():
+        store.write(incremental.upsert_by_key(target, delta, keys, distinct_delta=distinct_delta))
     return store.read()
 
 
 def load_repo_last_updated(spark: SparkSession, sources: Sources, repos: DataFrame,
                            as_of: _dt.date, layout: BuildLayout) -> DataFrame:
     full = datasets.repo_last_updated(sources.repo_commits, repos, as_of)
-    return load_keyed(spark, dated_store(spark, layout), full, ["repo_name"], layout,
+    return load_keyed(spark, dated_store(spark, layout), full, ["repo_name"],
                       unique_keys=True, distinct_delta=False)
 
 
@@ -125,7 +112,7 @@ def load_repo_file_contents(spark: SparkSession, sources: Sources, dated: DataFr
     full = datasets.repo_file_contents(sources.repo_files, sources.blob_contents,
                                        joins.broadcast_if_small(dated))
     return load_keyed(spark, files_store(spark, layout), full, ["file_id", "repo_name", "path"],
-                      layout, unique_keys=False, distinct_delta=True)
+                      unique_keys=False, distinct_delta=True)
 
 
 @dataclass

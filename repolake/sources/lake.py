@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from repolake import schemas, settings
 from repolake.functions.columns import date_parts
-from repolake.sources import fs
-from repolake.sources.versioned import VersionedTable
+from repolake.sources.versioned import VersionedTable, read_or_none
 
 
 def lake_table(spark: SparkSession, root: str) -> VersionedTable:
@@ -45,11 +44,10 @@ def day_path(spark: SparkSession, root: str, year: int, month: int, date: int) -
 
 
 def read_lake_day(spark: SparkSession, root: str, year: int, month: int, date: int) -> DataFrame:
-    """One day folder read on its own: the rows carry no partition columns."""
-    path = day_path(spark, root, year, month, date)
-    if not fs.exists(spark, path):
-        return spark.createDataFrame([], schemas.LAKE_DATA)
-    return spark.read.schema(schemas.LAKE_DATA).parquet(path)
+    """One day folder read on its own: the rows carry no partition columns.
+    A day without rows has no folder and gives no rows."""
+    day = read_or_none(spark, schemas.LAKE_DATA, day_path(spark, root, year, month, date))
+    return spark.createDataFrame([], schemas.LAKE_DATA) if day is None else day
 
 
 def lake_data_files(lake: DataFrame) -> DataFrame:

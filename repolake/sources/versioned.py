@@ -2,25 +2,43 @@
 
 Plain Parquet has no MERGE and cannot overwrite a folder that the writing plan
 also reads.  A versioned table therefore writes every new state to its own
-folder ``<root>/v=<n>`` and treats the highest version whose write committed
-(a ``_committed`` marker written after the write finished) as current.  Readers never see a half-written
-version: until the marker appears they keep reading the previous one, and a
-stopped write leaves only an ignored folder that the next write skips past.
+folder under its root and then appends one row (version, folder) to the
+table's commit log, ``<root>/_log``, itself a small Parquet table written by
+Spark.  The current version is the log's newest row.  Readers never see a
+half-written version: until its log row exists they keep reading the previous
+one, and a stopped write leaves only a folder that no log row names.  Folder
+names carry a random suffix, so a restarted write never collides with the
+leftovers of a stopped one.
 """
 
 from __future__ import annotations
 
+import uuid
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from repolake.sources import fs
+LOG = "_log"
+LOG_SCHEMA = "version bigint, folder string, committed_at timestamp"
+
 
-_PREFIX = "v="
-COMMIT_MARKER = "_committed"
+def read_or_none(spark: SparkSession, schema, path: str) -> DataFrame | None:
+    """``spark.read.parquet(path)`` with a declared schema, or None when the
+    path does not exist."""
+    try:
+        df = spark.read.schema(schema).parquet(path)
+        df.limit(0).collect()
+        return df
+    except AnalysisException as error:
+        if "PATH_NOT_FOUND" in str(error) or "Path does not exist" in str(error):
+            return None
+        raise
 
 
 class VersionedTable:
-    """A Parquet table stored as numbered, immutable versions under one root."""
+    """A Parquet table stored as immutable versions under one root."""
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
                  partition_by: tuple[str, ...] = ()):
@@ -29,29 +47,26 @@ class VersionedTable:
         self.schema = schema
         self.partition_by = tuple(partition_by)
 
-    def _numbers(self) -> list[int]:
-        out = []
-        for name in fs.list_dirs(self.spark, self.root):
-            if name.startswith(_PREFIX) and name[len(_PREFIX):].isdigit():
-                out.append(int(name[len(_PREFIX):]))
-        return sorted(out)
+    def _log(self) -> DataFrame | None:
+        return read_or_none(self.spark, LOG_SCHEMA, f"{self.root}/{LOG}")
 
-    def version_path(self, number: int) -> str:
-        return f"{self.root}/{_PREFIX}{number}"
+    def _newest(self):
+        log = self._log()
+        if log is None:
+            return None
+        return log.orderBy(F.col("version").desc()).limit(1).first()
 
     def current_version(self) -> int | None:
-        """Highest committed version, or None when the table does not exist."""
-        for n in reversed(self._numbers()):
-            if fs.exists(self.spark, f"{self.version_path(n)}/{COMMIT_MARKER}"):
-                return n
-        return None
+        """Newest committed version, or None when the table does not exist."""
+        row = self._newest()
+        return None if row is None else row["version"]
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
     def current_path(self) -> str | None:
-        n = self.current_version()
-        return None if n is None else self.version_path(n)
+        row = self._newest()
+        return None if row is None else f"{self.root}/{row['folder']}"
 
     def read(self) -> DataFrame:
         """The current version, read with the declared schema."""
@@ -64,14 +79,10 @@ class VersionedTable:
         return reader.parquet(path)
 
     def write(self, df: DataFrame, files_per_partition: int | None = None) -> int:
-        """Write ``df`` as a new version and return its number.
-
-        The new number is above every folder present, committed or not, so a
-        restart never writes into the leftovers of a stopped attempt.
-        """
-        numbers = self._numbers()
-        number = (numbers[-1] + 1) if numbers else 1
-        path = self.version_path(number)
+        """Write ``df`` as a new version, commit it, and return its number."""
+        number = (self.current_version() or 0) + 1
+        folder = f"v={number}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.root}/{folder}"
         out = df.select(*self.schema.fieldNames())
         if self.partition_by:
             if files_per_partition == 1:
@@ -81,5 +92,7 @@ class VersionedTable:
             out.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(path)
         else:
             out.write.mode("errorifexists").parquet(path)
-        fs.write_text(self.spark, f"{path}/{COMMIT_MARKER}", str(number))
+        entry = self.spark.createDataFrame([(number, folder)], "version bigint, folder string")
+        (entry.withColumn("committed_at", F.current_timestamp())
+         .coalesce(1).write.mode("append").parquet(f"{self.root}/{LOG}"))
         return number

@@ -27,11 +27,13 @@ def test_unfinished_version_stays_invisible(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"), schemas.REPO_LAST_UPDATED)
     df = spark.createDataFrame([("a", dt.date(2022, 1, 1))], schemas.REPO_LAST_UPDATED)
     assert not table.exists()
-    df.write.parquet(table.version_path(1))  # files of a write that never committed
+    df.write.parquet(f"{table.root}/v=1-stopped")  # files of a write that never committed
     assert not table.exists()
-    assert table.write(df) == 2
-    df.write.parquet(table.version_path(3))
-    assert table.current_version() == 2 and table.read().count() == 1
+    assert table.write(df) == 1 and table.write(df.union(df)) == 2
+    df.write.parquet(f"{table.root}/v=3-stopped")
+    assert table.current_version() == 2 and table.read().count() == 2
+    names = set(os.listdir(table.root))
+    assert {"_log", "v=1-stopped", "v=3-stopped"} <= names and len(names) == 5
 
 
 def test_delta_with_bad_keys_is_rejected(spark):

@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from repolake import settings
 from repolake.functions import columns as C
 from repolake.operators.ranking import count_by, top_k, top_k_per_group
-from repolake.plans.datasets import (distinct_python_files, import_rows, package_imports,
-                                     python_filenames, python_files)
+from repolake.plans.datasets import distinct_python_files, import_rows, package_imports, python_files
 
 
 def repo_count(lake: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from repolake import settings
-from repolake.plans import build, datasets, jobs, reports
+from repolake.plans import build, datasets, jobs
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import Sources
 from tests import fixture

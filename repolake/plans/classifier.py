@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolake.functions import columns as C
+from repolake.operators.ranking import global_rank
 from repolake import settings
 
 # Number of extensions kept as features.
@@ -78,15 +79,13 @@ def repository_features(files: DataFrame, vocabulary: list[str]) -> DataFrame:
 
 def evaluation_split(labelled_with_files: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(train, evaluation): the last 20% of names in binary order, rounded
-    down, are held out."""
+    down, are held out.  Names are ranked by a distributed sort, so the
+    held-out set never passes through one task or the driver."""
     n = labelled_with_files.count()
     n_eval = int(n * EVALUATION_SHARE)
-    if n_eval == 0:
-        return labelled_with_files, labelled_with_files.limit(0)
-    cutoff = (labelled_with_files.select("repo_name").orderBy(F.col("repo_name").desc())
-              .offset(n_eval - 1).limit(1).first()["repo_name"])
-    held = F.col("repo_name") >= F.lit(cutoff)
-    return labelled_with_files.where(~held), labelled_with_files.where(held)
+    ranked = global_rank(labelled_with_files, [F.col("repo_name").desc()], "_from_end")
+    held = F.col("_from_end") <= n_eval
+    return (ranked.where(~held).drop("_from_end"), ranked.where(held).drop("_from_end"))
 
 
 def python_repo_classifier(languages: DataFrame, files: DataFrame) -> DataFrame:

@@ -140,3 +140,12 @@ def test_rerun_changes_nothing(spark, raw, tmp_path):
     lake2 = rows(lake_io.read_lake(spark, build.BuildLayout(root).lake), "file_id", "repo_name", "path", "date")
     assert lake1 == lake2 and len(lake1) == 6
     assert spark.table(settings.LAKE_TABLE).count() == 6
+
+
+def test_build_application_exit_codes(spark, raw, tmp_path):
+    args = ["--sources", raw, "--root", str(tmp_path / "ok"), "--as-of", "2023-06-01"]
+    assert build.main(args) == 0
+    assert build.main(args + ["--test-run"]) == 0
+    repeated = fixture.LANGUAGES + [("a/two", [("Python", 1)])]  # a repeated repository
+    bad = fixture.write_tables(spark, str(tmp_path / "bad"), languages=repeated)
+    assert build.main(["--sources", bad, "--root", str(tmp_path / "b"), "--as-of", "2023-06-01"]) == 1

@@ -13,7 +13,7 @@ from repolake import schemas
 from repolake.functions import columns as C
 from repolake.operators import joins
 from repolake.plans.datasets import package_imports, repo_file_contents
-from repolake.sources.versioned import VersionedTable
+from repolake.sources.versioned import VersionedTable, read_or_none
 from repolake.streaming.commits import newest_commit_times, trigger_options
 from repolake.streaming.sinks import KeyedTableSink
 
@@ -22,17 +22,23 @@ PACKAGE_COUNTS = T.StructType([T.StructField("package_name", T.StringType()),
 
 
 class FileTableUpdater:
-    """Applies a batch of changed repository dates to the stored file table.
-
-    For each repository whose newest commit time changed, its rows are
-    rebuilt from the file and blob tables with the new date and upserted by
-    (file_id, repo_name, path); a repository now hidden by a future-dated
-    commit loses its rows.  Each distinct row is stored once.
+    """Applies each batch of changed repository dates to the stored file table.
+
+    The table is kept merge-on-read, so a batch writes only what changed.
+    For every repository whose newest commit time changed, the batch writes
+    its rebuilt rows (under ``rows/batch_id=<b>``; none when a future-dated
+    commit now hides it) and then the list of repositories it changed
+    (``changes/batch_id=<b>``), both replacing that batch's earlier attempt.
+    The table is, per repository, the rows of the newest batch that listed it,
+    which is the upsert by (file_id, repo_name, path) with hidden repositories
+    removed.  A batch whose change list was never written is ignored, so a
+    stopped batch leaves no trace.  ``snapshot`` compacts the log into a
+    versioned table.
     """
 
     def __init__(self, spark: SparkSession, root: str, files: DataFrame, contents: DataFrame,
                  as_of: _dt.date):
-        self.table = VersionedTable(spark, root, schemas.FILE_CONTENTS)
+        self.root = root.rstrip("/")
         self.files = files
         self.contents = contents
         self.as_of = as_of
@@ -45,18 +51,25 @@ class FileTableUpdater:
                 return
             visible = joins.broadcast_if_small(changed.where(F.col("last_updated") <= F.lit(self.as_of)))
             fresh = repo_file_contents(self.files, self.contents, visible).distinct()
-            if self.table.exists():
-                kept = self.table.read().join(changed.select("repo_name"), "repo_name", "left_anti")
-                self.table.write(kept.unionByName(fresh))
-            else:
-                self.table.write(fresh)
+            for df, name in ((fresh, "rows"), (changed.select("repo_name"), "changes")):
+                (df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+                 .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                 .partitionBy("batch_id").parquet(f"{self.root}/{name}"))
         finally:
             changed.unpersist()
 
     def read(self) -> DataFrame:
-        if not self.table.exists():
+        changes = read_or_none(self.spark, "repo_name string, batch_id bigint", f"{self.root}/changes")
+        logged = T.StructType([*schemas.FILE_CONTENTS.fields, T.StructField("batch_id", T.LongType())])
+        rows = read_or_none(self.spark, logged, f"{self.root}/rows")
+        if changes is None or rows is None:
             return self.spark.createDataFrame([], schemas.FILE_CONTENTS)
-        return self.table.read()
+        newest = changes.groupBy("repo_name").agg(F.max("batch_id").alias("batch_id"))
+        return rows.join(newest, ["repo_name", "batch_id"]).select(*schemas.FILE_CONTENTS.fieldNames())
+
+    def snapshot(self, table: VersionedTable) -> int:
+        """Write the current table as a new version of ``table`` (compaction)."""
+        return table.write(self.read())
 
 
 def start_file_contents_upsert(stream: DataFrame, repos: DataFrame, updater: FileTableUpdater,

@@ -75,6 +75,10 @@ def test_stream_file_table_drops_hidden_repository(spark, setup, tmp_path):
                                        repos, AS_OF)
     expected = datasets.repo_file_contents(src.repo_files, src.blob_contents, dated).distinct()
     assert sorted(map(tuple, updater.read().collect())) == sorted(map(tuple, expected.collect()))
+    from repolake.sources.versioned import VersionedTable
+    compacted = VersionedTable(spark, str(tmp_path / "snap"), schemas.FILE_CONTENTS)
+    updater.snapshot(compacted)
+    assert sorted(map(tuple, compacted.read().collect())) == sorted(map(tuple, expected.collect()))
 
 
 def test_stream_counts_dedup_and_late_rows(spark, setup, tmp_path):

@@ -160,38 +160,47 @@ def rerun_full_build(spark: SparkSession, root: str) -> DataFrame:
 # Reports over the lake -------------------------------------------------------
 
 def repo_count(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct repositories in the lake, of any file type."""
     return reports.repo_count(_lake(spark, root))
 
 
 def files_by_type(spark: SparkSession, root: str) -> DataFrame:
+    """Lake rows that are Python files ('.py') versus all others."""
     return reports.files_by_type(_lake(spark, root))
 
 
 def import_count(spark: SparkSession, root: str) -> DataFrame:
+    """Total import lines in the lake's Python files."""
     return reports.import_count(_imports(spark, root))
 
 
 def import_style_share(spark: SparkSession, root: str) -> DataFrame:
+    """Count and percent of 'import' versus 'from' lines."""
     return reports.import_style_share(_imports(spark, root))
 
 
 def phrase_count(spark: SparkSession, root: str) -> DataFrame:
+    """Python files containing 'This should never happen', and all its occurrences."""
     return reports.phrase_count(_lake(spark, root))
 
 
 def top_filenames(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent Python file names."""
     return reports.top_filenames(_filenames(spark, root))
 
 
 def top_packages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent package texts of import lines."""
     return reports.top_packages(_imports(spark, root))
 
 
 def top_third_party_packages(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most imported root modules outside the standard library."""
     return reports.top_third_party_packages(_imports(spark, root))
 
 
 def files_per_repo(spark: SparkSession, root: str) -> DataFrame:
+    """Lake rows per repository."""
     return reports.files_per_repo(_lake(spark, root))
 
 
@@ -201,6 +210,7 @@ def partition_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def recent_repos(spark: SparkSession, root: str) -> DataFrame:
+    """Dated Python repositories, newest first, with their position."""
     return datasets.recent_repos(_dated(_sources(spark, root)))
 
 
@@ -229,95 +239,117 @@ def read_part_file(spark: SparkSession, root: str) -> DataFrame:
 
 
 def report_slice_top_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Top ten package texts of March 2022, as a dashboard month filter gives."""
     return reports.report_slice_top_packages(_imports(spark, root), 2022, 3)
 
 
 def first_language_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Repository listings per first-listed language (NULL included)."""
     return activity.first_language_counts(_sources(spark, root).repo_languages)
 
 
 def language_bytes_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Repositories and total bytes per language over all listings."""
     return activity.language_bytes_totals(_sources(spark, root).repo_languages)
 
 
 def commits_per_repo(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct commits and first and last committer time per repository."""
     return activity.commits_per_repo(_sources(spark, root).repo_commits)
 
 
 def daily_commit_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per day of Q1 2022: distinct commits touching Python repositories and those repositories."""
     src = _sources(spark, root)
     return activity.daily_commit_activity(src.repo_commits, _repos(src), Q1_2022_START_SEC, Q1_2022_END_SEC)
 
 
 def hidden_future_repos(spark: SparkSession, root: str) -> DataFrame:
+    """Python repositories that a commit dated after as_of hides from the dated table."""
     src = _sources(spark, root)
     return activity.hidden_future_repos(src.repo_commits, _repos(src), AS_OF)
 
 
 def python_repos_without_commits(spark: SparkSession, root: str) -> DataFrame:
+    """Python repositories without a date, with the reason (no commits, no time, future)."""
     src = _sources(spark, root)
     return activity.python_repos_without_commits(src.repo_commits, _repos(src), _dated(src))
 
 
 def dangling_file_ids(spark: SparkSession, root: str) -> DataFrame:
+    """File rows whose blob id has no contents row (the rows the blob join drops)."""
     src = _sources(spark, root)
     return activity.dangling_file_ids(src.repo_files, src.blob_contents)
 
 
 def files_per_extension(spark: SparkSession, root: str) -> DataFrame:
+    """Lake rows per file-name extension."""
     return reports.files_per_extension(_lake(spark, root))
 
 
 def binary_share_per_repo(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, binary rows and their share per repository."""
     return reports.binary_share_per_repo(_lake(spark, root))
 
 
 def import_lines_per_file(spark: SparkSession, root: str) -> DataFrame:
+    """Import lines in each distinct Python file."""
     return reports.import_lines_per_file(_lake(spark, root))
 
 
 def relative_import_share(spark: SparkSession, root: str) -> DataFrame:
+    """Share of 'from' lines importing relative modules."""
     return reports.relative_import_share(_imports(spark, root))
 
 
 def package_repo_reach(spark: SparkSession, root: str) -> DataFrame:
+    """Import lines and importing repositories per package text."""
     return reports.package_repo_reach(_lake(spark, root))
 
 
 def top_packages_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """The five most frequent package texts of each month."""
     return reports.top_packages_per_month(_imports(spark, root))
 
 
 def top_filenames_per_month(spark: SparkSession, root: str) -> DataFrame:
+    """The five most frequent Python file names of each month."""
     return reports.top_filenames_per_month(_filenames(spark, root))
 
 
 def import_style_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Import style counts and shares per month."""
     return reports.import_style_by_month(_imports(spark, root))
 
 
 def package_first_month(spark: SparkSession, root: str) -> DataFrame:
+    """Earliest month of each package text and its lines that month."""
     return reports.package_first_month(_imports(spark, root))
 
 
 def repo_top_package(spark: SparkSession, root: str) -> DataFrame:
+    """The most imported package text of each repository."""
     return reports.repo_top_package(_lake(spark, root))
 
 
 def shared_blob_reach(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty blobs referenced by the most repositories."""
     src = _sources(spark, root)
     return activity.shared_blob_reach(src.repo_files, src.blob_contents)
 
 
 def phrase_files(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct Python files containing 'This should never happen', with occurrence counts."""
     return reports.phrase_files(_lake(spark, root))
 
 
 def largest_python_files(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty longest distinct Python files."""
     return reports.largest_python_files(_lake(spark, root))
 
 
 def python_lines_per_repo(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct Python files and their lines of text per repository."""
     return reports.python_lines_per_repo(_lake(spark, root))
 
 
@@ -337,34 +369,41 @@ def compact_lake(spark: SparkSession, root: str) -> DataFrame:
 
 
 def branch_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Files and repositories per branch among Python repositories."""
     src = _sources(spark, root)
     return activity.branch_mix(src.repo_files, _repos(src))
 
 
 def fork_families(spark: SparkSession, root: str) -> DataFrame:
+    """Families of repositories connected by shared commits."""
     return activity.fork_families(_sources(spark, root).repo_commits)
 
 
 def first_parent_depth(spark: SparkSession, root: str) -> DataFrame:
+    """Length of each distinct commit's first-parent history."""
     return activity.first_parent_depth(_sources(spark, root).repo_commits)
 
 
 def approx_distinct_repos_per_package(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated importing repositories per package text (HyperLogLog)."""
     from repolake.plans import estimates
     return estimates.approx_distinct_repos_per_package(_lake(spark, root))
 
 
 def approx_top_packages(spark: SparkSession, root: str) -> DataFrame:
+    """Package texts holding at least 0.75% of import lines, with estimated counts."""
     from repolake.plans import estimates
     return estimates.approx_top_packages(_imports(spark, root))
 
 
 def approx_python_file_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of Python file length."""
     from repolake.plans import estimates
     return estimates.approx_python_file_length_quantiles(_lake(spark, root))
 
 
 def approx_distinct_filenames(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct Python file names per month."""
     from repolake.plans import estimates
     return estimates.approx_distinct_filenames(_filenames(spark, root))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 @dataclass(frozen=True)
 class TableChecks:
+    """Columns of one table checked for NULLs and for repeated values."""
     not_null: Sequence[str] = ()
     unique: Sequence[str] = ()
 

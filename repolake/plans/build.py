@@ -99,6 +99,7 @@ def load_keyed(spark: SparkSession, store: VersionedTable, full: DataFrame, keys
 
 def load_repo_last_updated(spark: SparkSession, sources: Sources, repos: DataFrame,
                            as_of: _dt.date, layout: BuildLayout) -> DataFrame:
+    """Load the dated table: full on the first run, incremental (mark and upsert by repo_name) after."""
     full = datasets.repo_last_updated(sources.repo_commits, repos, as_of)
     return load_keyed(spark, dated_store(spark, layout), full, ["repo_name"],
                       unique_keys=True, distinct_delta=False)
@@ -106,6 +107,7 @@ def load_repo_last_updated(spark: SparkSession, sources: Sources, repos: DataFra
 
 def load_repo_file_contents(spark: SparkSession, sources: Sources, dated: DataFrame,
                             layout: BuildLayout) -> DataFrame:
+    """Load the file table against ``dated``: full first, then by mark and (file_id, repo_name, path) upsert."""
     # The stored dated table is small next to the file table: when its
     # measured size allows, broadcasting it spares shuffling every file row
     # (and the skew of one huge repository) for the first join.
@@ -117,6 +119,7 @@ def load_repo_file_contents(spark: SparkSession, sources: Sources, dated: DataFr
 
 @dataclass
 class BuildResult:
+    """The check rows of a build and whether all of them passed."""
     checks: list
     passed: bool
 

@@ -18,6 +18,7 @@ from repolake.sources.versioned import VersionedTable, read_or_none
 
 
 def lake_table(spark: SparkSession, root: str) -> VersionedTable:
+    """The lake as a versioned table partitioned by year, month and date."""
     return VersionedTable(spark, root, schemas.LAKE, partition_by=schemas.LAKE_PARTITIONS)
 
 

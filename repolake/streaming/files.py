@@ -74,6 +74,7 @@ class FileTableUpdater:
 
 def start_file_contents_upsert(stream: DataFrame, repos: DataFrame, updater: FileTableUpdater,
                                checkpoint: str, every: str | None = None) -> StreamingQuery:
+    """Keep the file table current from a commit stream; see ``FileTableUpdater``."""
     return (newest_commit_times(stream, repos).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint).foreachBatch(updater)
             .trigger(**trigger_options(every)).start())

@@ -148,3 +148,17 @@ def first_parent_depth(commits: DataFrame) -> DataFrame:
     nodes = (commits.select(F.col("commit").alias("node"), F.get(F.col("parent"), 0).alias("next"))
              .dropDuplicates(["node"]))
     return chain_depth(nodes).select(F.col("node").alias("commit"), "depth")
+
+
+def monthly_commit_activity(commits: DataFrame, repos: DataFrame, as_of: _dt.date) -> DataFrame:
+    """Per UTC month up to ``as_of``: distinct commits listing a Python
+    repository and the distinct Python repositories they list; the trend
+    behind each repository's last-updated date."""
+    day = C.epoch_day("time_sec")
+    rows = (_commit_repo_rows(commits).where(F.col("time_sec").isNotNull())
+            .join(repos.distinct(), "repo_name", "left_semi")
+            .where(day <= F.lit(as_of))
+            .select(F.year(day).cast("bigint").alias("year"), F.month(day).cast("bigint").alias("month"),
+                    "commit", "repo_name"))
+    return rows.groupBy("year", "month").agg(F.count_distinct("commit").alias("n_commits"),
+                                             F.count_distinct("repo_name").alias("n_repos"))

@@ -449,3 +449,9 @@ def top_import_aliases(spark: SparkSession, root: str) -> DataFrame:
 def top_package_pairs(spark: SparkSession, root: str) -> DataFrame:
     """Files importing both of a pair, for pairs among the 20 most widespread package texts."""
     return reports.top_package_pairs(_lake(spark, root))
+
+
+def monthly_commit_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Commits and active Python repositories per month, up to as_of."""
+    src = _sources(spark, root)
+    return activity.monthly_commit_activity(src.repo_commits, _repos(src), AS_OF)

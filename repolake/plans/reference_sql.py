@@ -323,6 +323,14 @@ pairs AS (
   GROUP BY 1, 2)
 SELECT CAST(row_number() OVER (ORDER BY n_files DESC, package_a, package_b) AS BIGINT) AS rank,
        package_a, package_b, n_files FROM pairs"""
+MONTHLY_COMMIT_ACTIVITY = PIPELINE + """
+, dated_rows AS (
+  SELECT DATE '1970-01-01' + CAST(floor(time_sec / 86400) AS INTEGER) AS day, "commit", repo_name
+  FROM commit_repo
+  WHERE time_sec IS NOT NULL AND repo_name IN (SELECT repo_name FROM python_repos))
+SELECT CAST(year(day) AS BIGINT) AS year, CAST(month(day) AS BIGINT) AS month,
+       CAST(count(DISTINCT "commit") AS BIGINT) AS n_commits, CAST(count(DISTINCT repo_name) AS BIGINT) AS n_repos
+FROM dated_rows WHERE day <= DATE '2023-06-01' GROUP BY 1, 2"""
 
 BY_QUERY = {
     "python_repos": PYTHON_REPOS,
@@ -381,4 +389,5 @@ BY_QUERY = {
     "top_modules_by_repo_reach": TOP_MODULES_BY_REPO_REACH,
     "top_import_aliases": TOP_IMPORT_ALIASES,
     "top_package_pairs": TOP_PACKAGE_PAIRS,
+    "monthly_commit_activity": MONTHLY_COMMIT_ACTIVITY,
 }

@@ -64,7 +64,7 @@ READ_ONLY_JOBS = [
     "package_first_month", "repo_top_package", "shared_blob_reach", "phrase_files",
     "largest_python_files", "python_lines_per_repo", "branch_mix", "approx_distinct_repos_per_package",
     "approx_python_file_length_quantiles", "approx_distinct_filenames", "monthly_lake_summary",
-    "top_modules_by_repo_reach", "top_import_aliases", "top_package_pairs",
+    "top_modules_by_repo_reach", "top_import_aliases", "top_package_pairs", "monthly_commit_activity",
 ]
 
 

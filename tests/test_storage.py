@@ -118,3 +118,17 @@ def test_recent_repos_positions_over_many_partitions(spark):
     expected = sorted(rows, key=lambda x: (-x[1].toordinal(), x[0]))
     assert sorted(got) == [(i + 1, name) for i, (name, _) in enumerate(expected)]
     assert settings.LAKE_TABLE
+
+
+def test_read_part_file_matches_its_share_of_the_lake(spark, raw, tmp_path):
+    from collections import Counter
+    sample = datasets.build_sample(Sources.read(spark, raw), AS_OF)
+    root = str(tmp_path / "lake")
+    lake_io.write_lake(spark, sample, root)
+    lake = lake_io.read_lake(spark, root)
+    path = lake_io.lake_data_files(lake).agg(F.min("file_path")).first()[0]
+    part = lake_io.read_part_file(spark, path)
+    assert part.columns == ["file_id", "repo_name", "path", "content", "binary"]
+    expected = Counter(tuple(r) for r in lake.where(F.col("_metadata.file_path") == path)
+                       .select(*part.columns).collect())
+    assert Counter(tuple(r) for r in part.collect()) == expected and sum(expected.values()) > 0

@@ -24,6 +24,15 @@ from repolake.streaming import files as sf
 
 JOBS = ("repo_dates", "file_table", "day_counts", "dedup", "late", "package_counts")
 
+# State grows with the data (every repository, every commit hash for
+# deduplication), so it lives in RocksDB on executor disk rather than in the
+# JVM heap, and only the changes are checkpointed each batch.
+STATE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Run a repolake streaming job.")
@@ -39,7 +48,7 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
 
     from repolake.session import build_session
-    spark = build_session(f"repolake-stream-{args.job}")
+    spark = build_session(f"repolake-stream-{args.job}", extra=STATE_CONF)
     as_of = _dt.date.fromisoformat(args.as_of)
     if args.job == "package_counts":
         query = sf.start_package_counts(sf.read_lake_stream(spark, args.lake), args.table,

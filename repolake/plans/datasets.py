@@ -115,7 +115,11 @@ def python_files(lake: DataFrame) -> DataFrame:
 
 
 def distinct_python_files(lake: DataFrame, *extra: str) -> DataFrame:
-    """Python files once per (file_id, repo_name, path); equal keys are equal rows."""
+    """Python files once per (file_id, repo_name, path); equal keys are equal rows.
+
+    The de-duplication shuffles every ``extra`` column, so derive small values
+    (lengths, counts) from ``content`` first rather than passing it here.
+    """
     cols = ["file_id", "repo_name", "path", *extra]
     return python_files(lake).select(*cols).dropDuplicates(["file_id", "repo_name", "path"])
 

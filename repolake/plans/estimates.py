@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from repolake.functions import columns as C
 from repolake.operators.heavy_hitters import frequent_items
-from repolake.plans.datasets import distinct_python_files, import_rows
+from repolake.plans.datasets import import_rows, python_files
 
 # Relative standard deviation asked of HyperLogLog++ (1%).
 DISTINCT_RSD = 0.01
@@ -42,8 +42,10 @@ def approx_top_packages(imports: DataFrame) -> DataFrame:
 
 def approx_python_file_length_quantiles(lake: DataFrame) -> DataFrame:
     """Approximate median, 90th and 99th percentile of Python file length."""
-    files = (distinct_python_files(lake, "content").where(F.col("content").isNotNull())
-             .select(F.length("content").alias("n_chars")))
+    # The length is taken before the de-duplication, so no file body is shuffled.
+    files = (python_files(lake).where(F.col("content").isNotNull())
+             .select("file_id", "repo_name", "path", F.length("content").alias("n_chars"))
+             .dropDuplicates(["file_id", "repo_name", "path"]))
     q = files.agg(F.percentile_approx("n_chars", list(QUANTILES), QUANTILE_ACCURACY).alias("q"))
     return q.select(F.posexplode("q").alias("i", "n_chars_q")).select(
         F.element_at(F.array(*[F.lit(x) for x in QUANTILES]), F.col("i") + 1).alias("quantile"),

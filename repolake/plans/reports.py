@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from repolake import settings
 from repolake.functions import columns as C
 from repolake.operators.ranking import count_by, top_k, top_k_per_group
-from repolake.plans.datasets import distinct_python_files, import_rows, package_imports, python_files
+from repolake.plans.datasets import import_rows, package_imports, python_files
 
 
 def repo_count(lake: DataFrame) -> DataFrame:
@@ -152,10 +152,11 @@ def package_first_month(imports: DataFrame) -> DataFrame:
 
 def import_lines_per_file(lake: DataFrame) -> DataFrame:
     """Import lines of each distinct Python file (0 when none or NULL content)."""
-    files = distinct_python_files(lake, "content")
     n = F.coalesce(F.size(C.import_lines("content")), F.lit(0))
-    return files.select("file_id", "repo_name", "path",
-                        F.greatest(n, F.lit(0)).cast("bigint").alias("n_import_lines"))
+    # Counted before the de-duplication, so no file body is shuffled.
+    return (python_files(lake)
+            .select("file_id", "repo_name", "path", F.greatest(n, F.lit(0)).cast("bigint").alias("n_import_lines"))
+            .dropDuplicates(["file_id", "repo_name", "path"]))
 
 
 def package_repo_reach(lake: DataFrame) -> DataFrame:
@@ -269,11 +270,14 @@ def top_package_pairs(lake: DataFrame, top_n: int = 20) -> DataFrame:
     most top_n * (top_n - 1) / 2 pairs however many imports it has.  The
     ``top_n`` names (a parameter-bounded list) are found first by a file count.
     """
-    files = distinct_python_files(lake, "content").where(F.col("content").isNotNull())
-    per_file = files.select(
-        "file_id", "repo_name", "path",
-        F.array_distinct(F.transform(C.import_lines("content"), lambda x: C.package_name(x))).alias("pkgs"))
-    per_file = per_file.checkpoint()
+    # Each file's package set is built before the de-duplication, so no file
+    # body is shuffled.
+    per_file = (python_files(lake).where(F.col("content").isNotNull())
+                .select("file_id", "repo_name", "path",
+                        F.array_distinct(F.transform(C.import_lines("content"),
+                                                     lambda x: C.package_name(x))).alias("pkgs"))
+                .dropDuplicates(["file_id", "repo_name", "path"])
+                .checkpoint())
     widest = (per_file.select(F.explode("pkgs").alias("package_name"))
               .groupBy("package_name").agg(F.count(F.lit(1)).alias("n_files"))
               .orderBy(F.col("n_files").desc(), F.col("package_name")).limit(top_n).collect())

@@ -59,7 +59,7 @@ def daily_commit_activity(commits: DataFrame, repos: DataFrame, start_sec: int,
     repository and the distinct Python repositories they list."""
     rows = (_commit_repo_rows(commits)
             .where((F.col("time_sec") >= start_sec) & (F.col("time_sec") < end_sec))
-            .join(repos.distinct(), "repo_name", "left_semi")
+            .join(repos, "repo_name", "left_semi")
             .select(C.epoch_day("time_sec").alias("day"), "commit", "repo_name"))
     return rows.groupBy("day").agg(F.count_distinct("commit").alias("n_commits"),
                                    F.count_distinct("repo_name").alias("n_repos"))
@@ -67,7 +67,7 @@ def daily_commit_activity(commits: DataFrame, repos: DataFrame, start_sec: int,
 
 def hidden_future_repos(commits: DataFrame, repos: DataFrame, as_of: _dt.date) -> DataFrame:
     """Python repositories listed by at least one commit dated after ``as_of``."""
-    rows = _commit_repo_rows(commits).join(repos.distinct(), "repo_name", "left_semi")
+    rows = _commit_repo_rows(commits).join(repos, "repo_name", "left_semi")
     future = C.epoch_day("time_sec") > F.lit(as_of)
     per_repo = rows.groupBy("repo_name").agg(
         F.max("time_sec").alias("max_time_sec"),
@@ -121,7 +121,7 @@ def shared_blob_reach(files: DataFrame, contents: DataFrame, k: int = 20) -> Dat
 def branch_mix(files: DataFrame, repos: DataFrame) -> DataFrame:
     """Distinct file rows of Python repositories, and their repositories, per branch."""
     rows = (files.select("repo_name", "ref", "path", "mode", "id", "symlink_target").distinct()
-            .join(repos.distinct(), "repo_name", "left_semi"))
+            .join(repos, "repo_name", "left_semi"))
     per_repo = rows.groupBy("ref", "repo_name").agg(F.count(F.lit(1)).alias("n"))
     return per_repo.groupBy("ref").agg(F.sum("n").cast("bigint").alias("n_files"),
                                        F.count(F.lit(1)).alias("n_repos"))
@@ -156,7 +156,7 @@ def monthly_commit_activity(commits: DataFrame, repos: DataFrame, as_of: _dt.dat
     behind each repository's last-updated date."""
     day = C.epoch_day("time_sec")
     rows = (_commit_repo_rows(commits).where(F.col("time_sec").isNotNull())
-            .join(repos.distinct(), "repo_name", "left_semi")
+            .join(repos, "repo_name", "left_semi")
             .where(day <= F.lit(as_of))
             .select(F.year(day).cast("bigint").alias("year"), F.month(day).cast("bigint").alias("month"),
                     "commit", "repo_name"))

@@ -95,10 +95,11 @@ def python_repo_classifier(languages: DataFrame, files: DataFrame) -> DataFrame:
     with_files = labelled.join(files.select("repo_name").distinct(), "repo_name", "left_semi")
     train, held_out = evaluation_split(with_files)
     vocabulary = extension_vocabulary(files, train)
-    features = repository_features(files.join(with_files, "repo_name", "left_semi"), vocabulary)
+    # One grouped pass over the file table serves both training and scoring.
+    features = repository_features(files.join(with_files, "repo_name", "left_semi"), vocabulary).checkpoint()
     feature_cols = [c for c in features.columns if c != "repo_name"]
     assembler = VectorAssembler(inputCols=feature_cols, outputCol="features")
-    train_set = assembler.transform(train.join(features, "repo_name")).checkpoint()
+    train_set = assembler.transform(train.join(features, "repo_name")).cache()
     model = RandomForestClassifier(featuresCol="features", labelCol="label", numTrees=TREES,
                                    maxDepth=DEPTH, seed=SEED).fit(train_set)
     scored = model.transform(assembler.transform(held_out.join(features, "repo_name")))

@@ -54,6 +54,13 @@ def test_stream_dates_match_batch(spark, setup, tmp_path):
     table, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
     run_twice(arrive, lambda: sc.start_repo_last_updated(
         sc.read_commit_stream(spark, incoming, files_per_batch=1), repos, table, ckpt))
+    from repolake.sources.versioned import VersionedTable
+    from repolake.streaming.sinks import KeyedTableSink
+    sink = KeyedTableSink(spark, table, sc.NEWEST_TIMES, ["repo_name"])
+    compacted = VersionedTable(spark, str(tmp_path / "snap"), sc.NEWEST_TIMES)
+    sink.snapshot(compacted)
+    assert sorted(map(tuple, compacted.read().collect())) == sorted(map(tuple, sink.read().collect()))
+    assert sink.read().count() == sink.read().select("repo_name").distinct().count()
     got = sorted(tuple(r) for r in sc.repo_dates(spark, table, AS_OF).collect())
     assert got == [("a/late", dt.date(2022, 4, 1)), ("a/one", dt.date(2022, 1, 1)),
                    ("a/two", dt.date(2022, 3, 31))]

@@ -54,11 +54,10 @@ def import_count(imports: DataFrame) -> DataFrame:
 def import_style_share(imports: DataFrame) -> DataFrame:
     """Count and percent of all lines per import style.
 
-    The per-style counts are at most two rows, so the total is taken over
-    that tiny result.
+    The total is a scalar subquery over the (at most two) per-style counts.
     """
     counts = count_by(imports, ["import_type"])
-    total = F.sum("n").over(Window.partitionBy())
+    total = counts.agg(F.sum("n")).scalar()
     return counts.withColumn("pct", F.lit(100.0) * F.col("n") / total)
 
 

@@ -38,3 +38,14 @@ def test_sources_from_catalog(spark):
                                        ["repo_languages", "repo_commits", "repo_files", "blob_contents"]})
     assert rows_of(datasets.build_lake_rows(cat, dt.date(2023, 6, 1))) == \
         rows_of(datasets.build_lake_rows(src, dt.date(2023, 6, 1)))
+
+
+def test_cli_date_filters(spark, tmp_path):
+    src = Sources.read(spark, data_dir("sf0.001"))
+    root = str(tmp_path / "lake")
+    lake_io.write_lake(spark, datasets.build_sample(src, dt.date(2023, 6, 1)), root)
+    out = str(tmp_path / "out")
+    assert report.main(["--lake", root, "--report", "files_per_repo", "--year", "2022",
+                        "--month", "3", "--day", "1", "--out", out]) == 0
+    expected = lake_io.read_lake_day(spark, root, 2022, 3, 1).count()
+    assert spark.read.parquet(out).agg({"n_files": "sum"}).first()[0] == (expected or None)

@@ -113,3 +113,17 @@ def test_app_runs_day_counts_to_completion(spark, setup, tmp_path):
     assert app.main(["day_counts", "--commits", incoming, "--table", table,
                      "--checkpoint", str(tmp_path / "ck")]) == 0
     assert sum(r["n_rows"] for r in sc.read_day_counts(spark, table).collect()) == 2
+
+
+def test_app_keeps_repository_dates(spark, setup, tmp_path):
+    from repolake.streaming import app
+    src, repos, incoming, arrive = setup
+    for i in range(4):
+        arrive(i)
+    raw = str(tmp_path / "raw")
+    table = str(tmp_path / "dates")
+    assert app.main(["repo_dates", "--commits", incoming, "--sources", raw, "--table", table,
+                     "--checkpoint", str(tmp_path / "ck"), "--as-of", "2023-06-01"]) == 0
+    got = sorted(tuple(r) for r in sc.repo_dates(spark, table, AS_OF).collect())
+    assert got == [("a/late", dt.date(2022, 4, 1)), ("a/one", dt.date(2022, 1, 1)),
+                   ("a/two", dt.date(2022, 3, 31))]

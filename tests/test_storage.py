@@ -132,3 +132,35 @@ def test_read_part_file_matches_its_share_of_the_lake(spark, raw, tmp_path):
     expected = Counter(tuple(r) for r in lake.where(F.col("_metadata.file_path") == path)
                        .select(*part.columns).collect())
     assert Counter(tuple(r) for r in part.collect()) == expected and sum(expected.values()) > 0
+
+
+def test_each_declared_check_fires_alone(spark):
+    good = {
+        "python_repos": [("a/one",), ("a/two",)],
+        "repo_last_updated": [("a/one", dt.date(2022, 1, 1)), ("a/two", dt.date(2022, 2, 1))],
+        "repo_file_contents": [("f1", "a/one", dt.date(2022, 1, 1), "x.py", "import os\n", False)],
+        "sample_file_contents": [("f1", "a/one", dt.date(2022, 1, 1), "x.py", "import os\n", False)],
+    }
+    shapes = {"python_repos": schemas.PYTHON_REPOS, "repo_last_updated": schemas.REPO_LAST_UPDATED,
+              "repo_file_contents": schemas.FILE_CONTENTS, "sample_file_contents": schemas.FILE_CONTENTS}
+
+    def frames(bad_model=None, bad_rows=None):
+        return {m: spark.createDataFrame(bad_rows if m == bad_model else rows, shapes[m])
+                for m, rows in good.items()}
+
+    clean = {(r["model"], r["column_name"], r["rule"]): r["failures"]
+             for r in quality.run_checks(frames()).collect()}
+    assert len(clean) == 14 and not any(clean.values())
+    for model, spec in quality.STANDARD_CHECKS.items():
+        names = shapes[model].fieldNames()
+        for column in spec.not_null:
+            i = names.index(column)
+            rows = [tuple(None if j == i else v for j, v in enumerate(good[model][0]))] + good[model][1:]
+            out = {(r["model"], r["column_name"], r["rule"]): r["failures"]
+                   for r in quality.run_checks(frames(model, rows)).collect()}
+            assert {k for k, v in out.items() if v} == {(model, column, "not_null")}
+        for column in spec.unique:
+            rows = good[model] + [good[model][0]]
+            out = {(r["model"], r["column_name"], r["rule"]): r["failures"]
+                   for r in quality.run_checks(frames(model, rows)).collect()}
+            assert {k for k, v in out.items() if v} == {(model, column, "unique")}

@@ -1,9 +1,8 @@
 """Iterative graph operators as DataFrame loops.
 
-Both loops keep one row per node, update every node from the previous state
-with joins and grouped minimums, and checkpoint the state each round to the
-shared checkpoint folder so lineage stays short and a lost executor costs at
-most one round.  The only value brought to the driver per round is a count.
+Both loops update every node from the previous state with joins and grouped
+minimums, and checkpoint the state each round to the shared checkpoint folder,
+so lineage stays short and a lost executor costs at most one round.  The only value brought to the driver per round is a count.
 """
 
 from __future__ import annotations
@@ -13,10 +12,6 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rounds after which a loop gives up with an error rather than return a
-# partial answer.  Both loops need about log2(size) rounds in practice.
-MAX_ROUNDS = 64
-
 
 def star_edges(groups: DataFrame, members: str) -> DataFrame:
     """Edges (src, dst) joining each member of an array to the array's
@@ -31,31 +26,45 @@ def star_edges(groups: DataFrame, members: str) -> DataFrame:
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label every node with the smallest node of its connected component.
 
-    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst``.
-    Each round takes, for every node, the minimum label among itself and
-    its neighbours, then jumps each label to its own label (a node's label
-    is a node), which halves distances quickly.  Stops when no label changes.
+    ``nodes`` has a column ``node``; ``edges`` has ``src`` and ``dst`` among them.
+    In each round every node with a smaller neighbour hooks onto its smallest one,
+    and the trees that this makes shrink to their roots.  Only edges between
+    different roots go on to the next round.  A root either takes in a node or hooks
+    onto another root one round later, so the number of rounds grows with the
+    logarithm of the largest component, whatever the order of its nodes.
     """
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = und.where(F.col("src") != F.col("dst")).distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).distinct().checkpoint()
-    for _ in range(MAX_ROUNDS):
-        from_neighbours = (und.join(labels.withColumnRenamed("node", "src"), "src")
-                           .select(F.col("dst").alias("node"), "label", F.lit(None).cast("string").alias("own")))
-        # The node's own label rides along as ``old``, so no extra join is
-        # needed to see whether anything changed this round.
-        spread = (labels.select("node", "label", F.col("label").alias("own"))
-                  .unionByName(from_neighbours)
-                  .groupBy("node").agg(F.min("label").alias("label"), F.max("own").alias("old"))
-                  .checkpoint())
-        jumped = (spread.join(spread.select(F.col("node").alias("label"), F.col("label").alias("label2")),
-                              "label", "left")
-                  .select("node", F.least(F.col("label"), F.coalesce("label2", "label")).alias("label"), "old")
-                  .checkpoint())
-        labels = jumped.select("node", "label")
-        if jumped.where(F.col("label") != F.col("old")).limit(1).count() == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {MAX_ROUNDS} rounds")
+    labels = nodes.select("node", F.col("node").alias("label")).distinct()
+    live = _between(edges).checkpoint()
+    while not live.isEmpty():
+        both = live.unionByName(live.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        hooks = (both.groupBy("src").agg(F.min("dst").alias("up"))
+                 .select(F.col("src").alias("node"), F.least("src", "up").alias("root")).checkpoint())
+        roots = _roots(hooks)
+        labels = _follow(labels, "label", roots).checkpoint()
+        live = _between(_follow(_follow(live, "src", roots), "dst", roots)).checkpoint()
+    return labels
+
+
+def _between(edges: DataFrame) -> DataFrame:
+    """Distinct edges between different nodes, from the larger to the smaller."""
+    return (edges.where(F.col("src") != F.col("dst"))
+            .select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")).distinct())
+
+
+def _follow(df: DataFrame, column: str, roots: DataFrame) -> DataFrame:
+    """Replace the nodes of ``column`` by their roots where they have one."""
+    found = roots.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
+    return (df.join(found, F.col(column) == F.col("_node"), "left")
+            .withColumn(column, F.coalesce("_root", column)).select(*df.columns))
+
+
+def _roots(hooks: DataFrame) -> DataFrame:
+    """Jump each node's root to that root's own until every root is its own root."""
+    while True:
+        jumped = _follow(hooks.withColumn("before", F.col("root")), "root", hooks).checkpoint()
+        hooks = jumped.select("node", "root")
+        if jumped.where(F.col("root") != F.col("before")).isEmpty():
+            return hooks
 
 
 def chain_depth(nodes: DataFrame) -> DataFrame:
@@ -80,7 +89,7 @@ def chain_depth(nodes: DataFrame) -> DataFrame:
     def finished() -> DataFrame:
         return reduce(DataFrame.unionByName, finished_parts)
 
-    for _ in range(MAX_ROUNDS):
+    for _ in range(64):
         if active.limit(1).count() == 0:
             return finished().select("node", F.col("dist").alias("depth"))
         # Every node's current (pointer, distance): the walking ones and the finished ones.
@@ -92,4 +101,4 @@ def chain_depth(nodes: DataFrame) -> DataFrame:
                    .checkpoint())
         finished_parts.append(stepped.where(F.col("ptr").isNull()).select("node", "dist"))
         active = stepped.where(F.col("ptr").isNotNull())
-    raise RuntimeError(f"chain depth did not converge in {MAX_ROUNDS} rounds")
+    raise ValueError("the links form a cycle: no chain is long enough for so many rounds")

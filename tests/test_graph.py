@@ -1,8 +1,10 @@
 """Graph jobs against brute-force answers computed in plain Python."""
 
+import random
+
 import pytest
 
-from repolake.operators.graph import chain_depth
+from repolake.operators.graph import chain_depth, connected_components
 from repolake.plans import activity
 from repolake.sources.tables import Sources
 from tests.conftest import data_dir
@@ -68,3 +70,16 @@ def test_first_parent_depth_long_history(spark):
     depth = {r["commit"]: r["depth"] for r in activity.first_parent_depth(
         spark.createDataFrame(rows, schemas.REPO_COMMITS)).collect()}
     assert len(depth) == 300 and depth["k299"] == 299 and depth["k000"] == 0
+
+
+@pytest.mark.parametrize("order", ["zigzag", "shuffled"])
+def test_components_of_a_long_chain_in_an_unlucky_order(spark, order):
+    names = [f"r{i:03d}" for i in range(200)]
+    if order == "zigzag":
+        chain = names[:1] + [names[i] for i in range(199, 0, -1)]
+    else:
+        chain = random.Random(5).sample(names, 200)
+    edges = spark.createDataFrame(list(zip(chain, chain[1:])), "src string, dst string")
+    nodes = spark.createDataFrame([(n,) for n in [*names, "s1"]], "node string")
+    got = {r["node"]: r["label"] for r in connected_components(nodes, edges).collect()}
+    assert got == {**dict.fromkeys(names, "r000"), "s1": "s1"}

@@ -24,7 +24,7 @@ BANDS, ROWS = 10, 2
 # A null doc_id counts as one id that comes after all others.
 NO_ID = (1 << 63) - 1
 # Documents of a bucket that are compared with the rest of it in one round.
-HUBS = 16
+HUBS = 512
 
 
 def shingle_sets(hashes: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,21 +124,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                      .agg(F.min("doc").alias("rep"), F.min_by("keys", "doc").alias("keys")), "minhash-classes")
     nodes = classes.select(F.col("rep").alias("node")).distinct()
     keyed = classes.select("rep", "n_shingles", F.explode("keys").alias("key"))
-    shared = keyed.groupBy("key").agg(F.min("rep").alias("hub"), F.max("rep").alias("last")).where("hub < last")
-    members = stored(keyed.join(shared.select("key", "hub"), "key"), "minhash-buckets")
+    shared = (keyed.groupBy("key").agg(F.min(F.struct("rep", "n_shingles")).alias("first"), F.max("rep").alias("last"))
+              .select("key", F.col("first.rep").alias("hub"), F.col("first.n_shingles").alias("hub_n"), "last").where("hub < last"))
+    members = stored(keyed.join(shared.drop("last"), "key"), "minhash-buckets")
+    # Sets can only be similar enough if their sizes are.
+    sizes_fit = 100 * F.least("n_shingles", "hub_n") >= percent * F.greatest("n_shingles", "hub_n")
 
     def linked(pairs: DataFrame) -> DataFrame:
         return _confirm(pairs, texts, shingle_words, percent)
 
     # First every member is compared with the smallest of its bucket.
-    tested = members.where("hub < rep").select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
+    tested = members.where(sizes_fit & F.expr("hub < rep")).select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
     links = stored(linked(tested), "minhash-links")
     tested, tried = stored(tested, "minhash-tested"), members.select("key", F.col("hub").alias("rep")).distinct()
     groups = connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
     while True:
         # Then the members outside a bucket's largest group are compared with all
         # others, a few in each round, for as long as a bucket has several groups.
-        placed = members.select("key", "rep").join(groups.select(F.col("node").alias("rep"), "label"), "rep")
+        placed = members.select("key", "rep", "n_shingles").join(groups.select(F.col("node").alias("rep"), "label"), "rep")
         parts = placed.groupBy("key", "label").count()
         main = (parts.groupBy("key").agg(F.max_by("label", F.struct("count", "label")).alias("main"),
                                          F.count("*").alias("parts")).where("parts > 1"))
@@ -146,10 +149,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         turn = F.row_number().over(Window.partitionBy("key").orderBy("rep"))
         hubs = stored(open_members.where("label <> main").join(tried, ["key", "rep"], "left_anti")
                       .withColumn("turn", turn).where(F.col("turn") <= HUBS)
-                      .select("key", F.col("rep").alias("hub"), F.col("label").alias("hub_label")), "minhash-hubs")
+                      .select("key", F.col("rep").alias("hub"), F.col("label").alias("hub_label"),
+                              F.col("n_shingles").alias("hub_n")), "minhash-hubs")
         if hubs.isEmpty():
             break
-        pairs = stored(open_members.join(hubs, "key").where("label <> hub_label")
+        pairs = stored(open_members.join(hubs, "key").where(sizes_fit & F.expr("label <> hub_label"))
                        .select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct()
                        .join(tested, ["a", "b"], "left_anti"), "minhash-pairs")
         more = stored(linked(pairs), "minhash-links")

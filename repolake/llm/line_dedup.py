@@ -81,7 +81,8 @@ class LineIndex:
 
     def first_holders(self) -> DataFrame:
         """Hash and first document of every line, read from the files of the current runs."""
-        return self.spark.read.parquet(*(f"{self.root}/{run}" for run in self.runs()))
+        return self.spark.read.schema("h1 long, h2 long, doc long").parquet(
+            *(f"{self.root}/{run}" for run in self.runs()))
 
     def close(self) -> None:
         """Take the runs' names out of the catalog; their files stay."""

@@ -67,13 +67,11 @@ def daily_commit_activity(commits: DataFrame, repos: DataFrame, start_sec: int,
 
 def hidden_future_repos(commits: DataFrame, repos: DataFrame, as_of: _dt.date) -> DataFrame:
     """Python repositories listed by at least one commit dated after ``as_of``."""
-    rows = _commit_repo_rows(commits).join(repos, "repo_name", "left_semi")
-    future = C.epoch_day("time_sec") > F.lit(as_of)
-    per_repo = rows.groupBy("repo_name").agg(
-        F.max("time_sec").alias("max_time_sec"),
-        F.count_distinct(F.when(future | (F.col("time_sec").isNotNull() & C.epoch_day("time_sec").isNull()),
-                                F.col("commit"))).alias("n_future_commits"))
-    return per_repo.where(F.col("n_future_commits") > 0)
+    # A repository's newest time is itself a future one if it has any, so only those are read.
+    first_later = int(_dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=_dt.timezone.utc).timestamp()) + 86400
+    later = commits.where(F.col("committer.time_sec") >= first_later)
+    return (_commit_repo_rows(later).join(repos, "repo_name", "left_semi").groupBy("repo_name")
+            .agg(F.max("time_sec").alias("max_time_sec"), F.count_distinct("commit").alias("n_future_commits")))
 
 
 def python_repos_without_commits(commits: DataFrame, repos: DataFrame, dated: DataFrame) -> DataFrame:

@@ -426,7 +426,7 @@ def stream_package_counts(spark: SparkSession, root: str) -> DataFrame:
     version = lake_io.lake_table(spark, folder).current_path()
     work = scratch_dir(spark, "stream-packages")
     for _ in range(2):
-        stream = stream_files.read_lake_stream(spark, version, files_per_batch=4)
+        stream = stream_files.read_lake_stream(spark, version)
         stream_files.start_package_counts(stream, f"{work}/table", f"{work}/checkpoint").awaitTermination()
     return stream_files.read_package_counts(spark, f"{work}/table")
 

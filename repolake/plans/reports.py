@@ -171,8 +171,9 @@ def repo_top_package(lake: DataFrame) -> DataFrame:
     """Each repository's most imported package text (ties by name)."""
     lines = import_rows(lake, "repo_name").select("repo_name", C.package_name("line").alias("package_name"))
     counts = count_by(lines, ["repo_name", "package_name"])
-    best = top_k_per_group(counts, ["repo_name"], 1, _by_count_then("package_name"))
-    return best.select("repo_name", "package_name", "n")
+    # A grouped minimum combines before the shuffle, also for one huge repository.
+    best = counts.groupBy("repo_name").agg(F.min(F.struct((-F.col("n")).alias("less"), "package_name")).alias("best"))
+    return best.select("repo_name", "best.package_name", (-F.col("best.less")).alias("n"))
 
 
 def largest_python_files(lake: DataFrame, k: int = 20) -> DataFrame:

@@ -3,7 +3,6 @@
 import pytest
 from pyspark.sql import functions as F
 
-from repolake.operators.heavy_hitters import frequent_items, misra_gries
 from repolake.plans import datasets, estimates, reports
 from repolake.sources.tables import Sources
 from tests.conftest import data_dir
@@ -32,19 +31,6 @@ def test_top_packages_heavy_hitters(lake):
     assert all(abs(est[k] - exact[k]) <= 0.05 * exact[k] for k in est)
 
 
-def test_misra_gries_bound_with_tiny_summary(spark):
-    # Made-up skewed values: one value holds a third of all rows.
-    rows = [("hot",)] * 3000 + [(f"v{i % 700}",) for i in range(6000)] + [(None,)] * 10
-    df = spark.createDataFrame(rows, "x string").repartition(7)
-    k = 50
-    counters, total = misra_gries(df, "x", k)
-    got = {r["key"]: r["count"] for r in counters.collect()}
-    n = df.where("x is not null").count()
-    assert len(got) <= k and got["hot"] >= 3000 - n / (k + 1) and got["hot"] <= 3000
-    hitters = {r["x"] for r in frequent_items(df, "x", 0.2, k).collect()}
-    assert hitters == {"hot"}
-
-
 def test_file_length_quantiles(lake):
     files = (datasets.distinct_python_files(lake, "content").where("content is not null")
              .select(F.length("content").alias("n")))

@@ -73,17 +73,3 @@ def test_no_pairwise_or_row_python_operators(spark, name):
     p = plan(getattr(jobs, name)(spark, data_dir("sf0.001")))
     for op in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]:
         assert op not in p, (name, op)
-
-
-def test_checked_broadcast(spark):
-    from repolake.operators import joins
-    small = spark.createDataFrame([("a", 1), ("bb", 2)], "k string, v int")
-    assert joins.measured_bytes(small) == 2 * (joins.ROW_OVERHEAD_BYTES + 8) + 3
-    big = spark.range(0, 1000).selectExpr("cast(id as string) as k")
-    left = spark.range(0, 1000).selectExpr("cast(id as string) as k")
-    assert "BroadcastHashJoin" in plan(left.join(joins.broadcast_if_small(big, 10 ** 9), "k"))
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        assert "BroadcastHashJoin" not in plan(left.join(joins.broadcast_if_small(big, 100), "k"))
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

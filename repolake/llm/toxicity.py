@@ -24,7 +24,7 @@ WINDOW, STRIDE = 32, 16
 STATE, INPUTS = 8, 4
 GRAMS = (3, 4, 5, 6)
 # Labelled texts that a model is fitted on.
-MAX_ROWS = 6_000
+MAX_ROWS = 3_000
 # Distinct words that a task remembers before it starts anew, to bound its memory.
 MEMORY = 1_000_000
 _WORD = re.compile(r"[^\W\d_]+")

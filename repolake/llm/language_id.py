@@ -82,7 +82,7 @@ def train(labelled: DataFrame, max_rows: int = MAX_ROWS) -> Model:
            for kind, size in ((1, MAX_WORDS), (0, MAX_GRAMS))]
     languages = sorted({lang for r in top[0] for lang in r["by"]})
     for kept in top:
-        table = np.array([[r["by"].get(lang, 0) for lang in languages] for r in kept], np.float32).reshape(len(kept), -1)
+        table = np.array([[r["by"].get(lang, 0) for lang in languages] for r in kept], np.float32).reshape(len(kept), len(languages))
         rates = np.log((table + 0.1) / (table.sum(axis=0) + 0.1 * len(table) + 1))
         tables.append(dict(zip((r["gram"] for r in kept), rates.astype(np.float32), strict=True)))
     return Model(languages, *tables)

@@ -22,6 +22,8 @@ HTTP = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8" + END
 # Payloads from this size on are written once, and pages that repeat them refer to the first.
 MIN_REVISIT = 1000
 RECORDS_IN_FILE = 50_000
+# Tasks over which the revisits of one response are spread.
+SALTS = 32
 
 
 def write_archives(pages: DataFrame, folder: str, date: dt.datetime | None = None) -> None:
@@ -121,8 +123,14 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     found = (records.where("successor <= next").select("found.*").select(columns)
              .unionByName(whole.select(*(c.alias(n) for n, c in _parsed(text).items())).select(columns)))
     found = stored(found, "warc-found")
-    responses = (found.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"))
-                 .agg(F.max_by(F.struct("payload_bytes", "payload_digest"), "payload_bytes").alias("of")))
-    own = lambda name: F.when(F.col("record_type") == "revisit", F.col(f"of.{name}")).otherwise(F.col(name)).alias(name)
-    return (found.join(responses, "refers_to", "left")
-            .select("page_id", own("payload_bytes"), own("payload_digest"), "record_type", "refers_to"))
+    # Most pages may refer to one response, so its revisits are spread over several tasks.
+    revisit = F.col("record_type").eqNullSafe("revisit")
+    revisits = found.where(revisit).withColumn("salt", F.pmod(F.xxhash64("page_id"), F.lit(SALTS)))
+    wanted = revisits.select(F.col("refers_to").alias("page_id")).distinct()
+    responses = (found.where("record_type = 'response'").join(wanted, "page_id", "left_semi")
+                 .groupBy(F.col("page_id").alias("refers_to"))
+                 .agg(F.max_by(F.struct("payload_bytes", "payload_digest"), "payload_bytes").alias("of"))
+                 .withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1)))))
+    full = (revisits.drop("payload_bytes", "payload_digest").join(responses, ["refers_to", "salt"], "left")
+            .select("page_id", "of.payload_bytes", "of.payload_digest", "record_type", "refers_to"))
+    return found.where(~revisit).unionByName(full)

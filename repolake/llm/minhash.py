@@ -51,12 +51,18 @@ def _rows(batch: pa.RecordBatch, size: int) -> Iterator[tuple[pa.Array, np.ndarr
 
 def _distinct(shingles: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each row's distinct shingles in order, with offsets."""
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    order = np.lexsort((shingles, row))
+    row = np.repeat(np.arange(len(offsets) - 1, dtype=np.uint64), np.diff(offsets))
+    # One number holds the row and the high bits of the shingle, and sorts faster than two.
+    low = np.uint64(len(offsets).bit_length())
+    key = (row << (np.uint64(64) - low)) | (shingles >> low)
+    order = np.argsort(key)
+    if np.any((np.diff(key[order]) == 0) & (np.diff(shingles[order]) != 0)):
+        # Shingles that differ in their low bits alone.
+        order = np.lexsort((shingles, row))
     shingles, row = shingles[order], row[order]
     new = np.ones(len(row), bool)
     new[1:] = (shingles[1:] != shingles[:-1]) | (row[1:] != row[:-1])
-    return shingles[new], np.searchsorted(row[new], np.arange(len(offsets)))
+    return shingles[new], np.searchsorted(row[new], np.arange(len(offsets), dtype=np.uint64))
 
 
 def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -156,8 +162,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
         pairs = stored(open_members.join(hubs, "key").where(sizes_fit & F.expr("label <> hub_label"))
                        .select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct()
                        .join(tested, ["a", "b"], "left_anti"), "minhash-pairs")
-        more = stored(linked(pairs), "minhash-links")
-        tested, tried = tested.unionByName(pairs), tried.unionByName(hubs.select("key", F.col("hub").alias("rep")))
+        tried = tried.unionByName(hubs.select("key", F.col("hub").alias("rep")))
+        if pairs.isEmpty():
+            continue
+        more, tested = stored(linked(pairs), "minhash-links"), tested.unionByName(pairs)
         if not more.isEmpty():
             links = links.unionByName(more)
             groups = connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))

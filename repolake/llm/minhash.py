@@ -25,6 +25,8 @@ BANDS, ROWS = 10, 2
 NO_ID = (1 << 63) - 1
 # Documents of a bucket that are compared with the rest of it in one round.
 HUBS = 512
+# Documents of a bucket's largest group that all outside it are compared with first.
+PROBES = 16
 
 
 def shingle_sets(hashes: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -144,21 +146,24 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     links = stored(linked(tested), "minhash-links")
     tested, tried = stored(tested, "minhash-tested"), members.select("key", F.col("hub").alias("rep")).distinct()
     groups = connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
+    probing = True
     while True:
-        # Then the members outside a bucket's largest group are compared with all
-        # others, a few in each round, for as long as a bucket has several groups.
+        # Then the members outside a bucket's largest group are compared with a few of that
+        # group, which takes in nearly all near copies.  Those still outside are compared with
+        # all others, a few in each round, for as long as a bucket has several groups.
         placed = members.select("key", "rep", "n_shingles").join(groups.select(F.col("node").alias("rep"), "label"), "rep")
         parts = placed.groupBy("key", "label").count()
         main = (parts.groupBy("key").agg(F.max_by("label", F.struct("count", "label")).alias("main"),
                                          F.count("*").alias("parts")).where("parts > 1"))
         open_members = stored(placed.join(main.select("key", "main"), "key"), "minhash-open")
         turn = F.row_number().over(Window.partitionBy("key").orderBy("rep"))
-        hubs = stored(open_members.where("label <> main").join(tried, ["key", "rep"], "left_anti")
-                      .withColumn("turn", turn).where(F.col("turn") <= HUBS)
+        hubs = stored(open_members.where("label = main" if probing else "label <> main").join(tried, ["key", "rep"], "left_anti")
+                      .withColumn("turn", turn).where(F.col("turn") <= (PROBES if probing else HUBS))
                       .select("key", F.col("rep").alias("hub"), F.col("label").alias("hub_label"),
                               F.col("n_shingles").alias("hub_n")), "minhash-hubs")
-        if hubs.isEmpty():
+        if hubs.isEmpty() and not probing:
             break
+        probing = False
         pairs = stored(open_members.join(hubs, "key").where(sizes_fit & F.expr("label <> hub_label"))
                        .select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct()
                        .join(tested, ["a", "b"], "left_anti"), "minhash-pairs")

@@ -5,15 +5,21 @@ pair of one band from each collection gives the key of a table, so ``bands``
 squared tables need only twice ``bands`` bands.  Documents that share a key are
 candidates, and candidates are linked only if their full shingle sets are
 similar enough.  Documents with equal sets are treated as one throughout.
+
+Not all pairs of a key's documents are compared.  One of them, the hub, is compared
+with all others, and each gets a list of edits: the shingles that it or the hub
+has alone.  Two documents of which one is not linked with the hub can only be similar
+enough if they share edits, so only those that share one are compared next.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolake.llm.text import blocks, fold_ascii, mix, span_hashes, words
@@ -23,10 +29,12 @@ from repolake.session import checkpoint_root, stored
 BANDS, ROWS = 10, 2
 # A null doc_id counts as one id that comes after all others.
 NO_ID = (1 << 63) - 1
-# Documents of a bucket that are compared with the rest of it in one round.
-HUBS = 512
-# Documents of a bucket's largest group that all outside it are compared with first.
-PROBES = 16
+# Buckets of edits with up to so many documents compare them all; larger ones take a hub of their own.
+SMALL = 256
+# Edits under which a document is listed: for pairs of one document near the hub and one that is
+# not (mixed), and for pairs of two that are not.
+LISTED = """concat(transform(slice(edits, 1, width), e -> named_struct('mixed', near, 'edit', e)),
+                   transform(slice(edits, 1, if(near, 0, size(edits))), e -> named_struct('mixed', true, 'edit', e)))"""
 
 
 def shingle_sets(hashes: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -131,62 +139,80 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     classes = stored(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
                      .agg(F.min("doc").alias("rep"), F.min_by("keys", "doc").alias("keys")), "minhash-classes")
     nodes = classes.select(F.col("rep").alias("node")).distinct()
-    keyed = classes.select("rep", "n_shingles", F.explode("keys").alias("key"))
-    shared = (keyed.groupBy("key").agg(F.min(F.struct("rep", "n_shingles")).alias("first"), F.max("rep").alias("last"))
-              .select("key", F.col("first.rep").alias("hub"), F.col("first.n_shingles").alias("hub_n"), "last").where("hub < last"))
-    members = stored(keyed.join(shared.drop("last"), "key"), "minhash-buckets")
-    # Sets can only be similar enough if their sizes are.
-    sizes_fit = 100 * F.least("n_shingles", "hub_n") >= percent * F.greatest("n_shingles", "hub_n")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        return _confirm(pairs, texts, shingle_words, percent)
-
-    # First every member is compared with the smallest of its bucket.
-    tested = members.where(sizes_fit & F.expr("hub < rep")).select(F.col("hub").alias("a"), F.col("rep").alias("b")).distinct()
-    links = stored(linked(tested), "minhash-links")
-    tested, tried = stored(tested, "minhash-tested"), members.select("key", F.col("hub").alias("rep")).distinct()
-    groups = connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    probing = True
+    keyed = classes.select("rep", F.explode("keys").alias("key"))
+    members = stored(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("held")).where("held > 1"), "key"), "minhash-buckets")
+    # The text that the others were copied from shares the most keys with them, and makes the best hub.
+    weights = members.groupBy("rep").agg(F.sum("held").alias("weight"))
+    spokes = (_spokes(members.select("key", "rep").join(weights, "rep"))
+              .select(F.col("hub").alias("key"), "hub", "rep", "weight").distinct())
+    links, groups = [], nodes.withColumn("label", F.col("node"))
+
+    def grouped(found: DataFrame) -> DataFrame:
+        if found.isEmpty():
+            return groups
+        links.append(found)
+        return connected_components(nodes, reduce(DataFrame.unionByName, links))
+
     while True:
-        # Then the members outside a bucket's largest group are compared with a few of that
-        # group, which takes in nearly all near copies.  Those still outside are compared with
-        # all others, a few in each round, for as long as a bucket has several groups.
-        placed = members.select("key", "rep", "n_shingles").join(groups.select(F.col("node").alias("rep"), "label"), "rep")
-        parts = placed.groupBy("key", "label").count()
-        main = (parts.groupBy("key").agg(F.max_by("label", F.struct("count", "label")).alias("main"),
-                                         F.count("*").alias("parts")).where("parts > 1"))
-        open_members = stored(placed.join(main.select("key", "main"), "key"), "minhash-open")
-        turn = F.row_number().over(Window.partitionBy("key").orderBy("rep"))
-        hubs = stored(open_members.where("label = main" if probing else "label <> main").join(tried, ["key", "rep"], "left_anti")
-                      .withColumn("turn", turn).where(F.col("turn") <= (PROBES if probing else HUBS))
-                      .select("key", F.col("rep").alias("hub"), F.col("label").alias("hub_label"),
-                              F.col("n_shingles").alias("hub_n")), "minhash-hubs")
-        if hubs.isEmpty() and not probing:
-            break
-        probing = False
-        pairs = stored(open_members.join(hubs, "key").where(sizes_fit & F.expr("label <> hub_label"))
-                       .select(F.least("rep", "hub").alias("a"), F.greatest("rep", "hub").alias("b")).distinct()
-                       .join(tested, ["a", "b"], "left_anti"), "minhash-pairs")
-        tried = tried.unionByName(hubs.select("key", F.col("hub").alias("rep")))
-        if pairs.isEmpty():
-            continue
-        more, tested = stored(linked(pairs), "minhash-links"), tested.unionByName(pairs)
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = connected_components(nodes, links.select(F.col("a").alias("src"), F.col("b").alias("dst")))
-    return _answer(signed, classes, groups)
-
-
-def _confirm(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs whose full shingle sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc")).distinct()
-    sets = (texts.join(wanted, "doc", "left_semi").mapInArrow(_sets(shingle_words), "doc long, shingles array<long>"))
-    sets = stored(sets, "minhash-sets")
-    first = sets.select(F.col("doc").alias("a"), F.col("shingles").alias("of_a"))
-    second = sets.select(F.col("doc").alias("b"), F.col("shingles").alias("of_b"))
-    both = F.size(F.array_intersect("of_a", "of_b"))
-    return (pairs.join(first, "a").join(second, "b")
-            .where(100 * both >= percent * (F.size("of_a") + F.size("of_b") - both)).select("a", "b").distinct())
+        spokes = stored(spokes, "minhash-spokes")
+        compared = stored(_edits(spokes.select("hub", "rep").distinct(), texts, shingle_words, percent), "minhash-edits")
+        groups = grouped(compared.where("near").select(F.col("hub").alias("src"), F.col("rep").alias("dst")))
+        edits = (spokes.join(compared, ["hub", "rep"]).join(groups.withColumnRenamed("node", "rep"), "rep")
+                 .select("rep", "n", "weight", "label", "near", "key", "version", F.inline(F.expr(LISTED)))
+                 .withColumn("key", F.xxhash64("key", "version", "mixed", "edit")).drop("version", "edit"))
+        several = (edits.groupBy("key", "mixed")
+                   .agg(F.count("*").alias("held"), F.min("label").alias("low"), F.max("label").alias("high"),
+                        F.expr("some(near) AND NOT every(near)").alias("both"))
+                   .where("low < high AND (both OR NOT mixed)"))
+        shared = stored(edits.join(several.select("key", "held"), "key"), "minhash-shared")
+        few = shared.where(F.col("held") <= SMALL).select("key", "rep", "n", "label", "near", "mixed")
+        other = few.select("key", F.col("rep").alias("dst"), F.col("n").alias("m"), F.col("label").alias("other"),
+                           F.col("near").alias("other_near"))
+        # Sets can only be similar enough if their sizes are.
+        pairs = (few.withColumnRenamed("rep", "src").join(other, "key")
+                 .where(F.expr("src < dst AND label <> other AND (near <> other_near OR NOT mixed)") & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
+                 .select("src", "dst").distinct())
+        groups = grouped(stored(_edits(pairs.toDF("hub", "rep"), texts, shingle_words, percent).where("near")
+                                .select(F.col("hub").alias("src"), F.col("rep").alias("dst")), "minhash-links"))
+        rest = shared.where(F.col("held") > SMALL)
+        if rest.isEmpty():
+            return _answer(signed, classes, groups)
+        spokes = _spokes(rest.select("key", "rep", "weight"))
+
+
+def _spokes(members: DataFrame) -> DataFrame:
+    """Each bucket's documents with the bucket's hub, which is the one of the greatest weight."""
+    hubs = members.groupBy("key").agg(F.max_by("rep", F.struct("weight", -F.col("rep"))).alias("hub"))
+    return members.join(hubs, "key").where("hub <> rep")
+
+
+def _edits(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Compare the full shingle sets of each hub and document.
+
+    ``near`` tells whether they are similar enough.  ``edits`` holds the edits under
+    which any similar document is found.  With r = (100 - percent) / (100 + percent), similar
+    sets a and b differ in at most r * (|a| + |b|) shingles, and a set a that is not near
+    the hub h differs from it in more than r * (|a| + |h|).  So a shares with any similar b
+    more than half of (b's edits + r * (|h| - |b|)), and at least a's edits less
+    |a| * (100 - percent) / percent.  Two lists in one order that share c items already share one
+    when each leaves out its last c - 1.  By the first rule ``width`` edits are enough.
+    """
+    wanted = pairs.select(F.explode(F.array("hub", "rep")).alias("doc")).distinct()
+    sets = stored(texts.join(wanted, "doc", "left_semi")
+                  .mapInArrow(_sets(shingle_words), "doc long, shingles array<long>"), "minhash-sets")
+    first = sets.select(F.col("doc").alias("hub"), F.col("shingles").alias("of_hub"))
+    second = sets.select(F.col("doc").alias("rep"), F.col("shingles").alias("of_rep"))
+    compared = (pairs.join(first, "hub").join(second, "rep")
+                .select("hub", "rep", F.size("of_hub").cast("long").alias("h"), F.size("of_rep").cast("long").alias("n"),
+                        F.xxhash64("of_hub").alias("version"), F.array_except("of_rep", "of_hub").alias("added"),
+                        F.array_except("of_hub", "of_rep").alias("missing"))
+                .withColumns({"both": F.expr("n - size(added)"), "all": F.expr("size(added) + size(missing)")})
+                .withColumn("near", F.expr(f"100 * both >= {percent} * (n + h - both)")))
+    most = F.expr(f"n * {100 - percent} div {percent} + 1")
+    half = F.expr(f"(all * {100 + percent} + (h - n) * {100 - percent}) div {2 * (100 + percent)}")
+    ordered = F.concat(F.array_sort("added"), F.array_sort("missing"))
+    return compared.select("hub", "rep", "n", "version", "near", F.least(most, F.col("all") - half).cast("int").alias("width"),
+                           F.slice(ordered, F.lit(1), most.cast("int")).alias("edits"))
 
 
 def _answer(signed: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:

@@ -108,8 +108,8 @@ def test_packing_covers_every_token_once(docs, rows):
         assert [offset for offset, _ in sorted(parts)] == [0, *ends[:-1]] and ends[-1] <= 1024
 
 
-@pytest.mark.parametrize("size", [2, 5])
-def test_near_duplicates_match_all_pairs(docs, rows, size):
+def near_groups(rows, size):
+    """Shingle count, component and whether it stays for each document, from all pairs."""
     sets = {}
     for doc, text in rows:
         found = WORD.findall((text or "").translate(FOLD))
@@ -120,9 +120,30 @@ def test_near_duplicates_match_all_pairs(docs, rows, size):
             if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {doc: low if g == high else g for doc, g in group.items()}
+    return {doc: (len(sets[doc]), group[doc], group[doc] == doc) for doc in sets}
+
+
+@pytest.mark.parametrize("size", [2, 5])
+def test_near_duplicates_match_all_pairs(docs, rows, size):
     found = minhash.near_duplicates(docs, size).collect()
-    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == {
-        doc: (len(sets[doc]), group[doc], group[doc] == doc) for doc in sets}
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == near_groups(rows, size)
+
+
+@pytest.mark.parametrize("small", [60, 256])
+def test_near_duplicates_at_the_edge_of_similarity(spark, monkeypatch, small):
+    """Two texts and many copies of each, of which some are just similar enough to another one."""
+    monkeypatch.setattr(minhash, "SMALL", small)
+    rng, rows = random.Random(5), []
+    for base in ([f"{name}{i}" for i in range(80)] for name in "ab"):
+        for _ in range(90):
+            copy = list(base)
+            for at in rng.sample(range(80), rng.randint(2, 11)):
+                copy[at] = f"new{rng.randrange(12)}"
+            rows.append((len(rows), " ".join(copy[:rng.randint(74, 80)])))
+    found = minhash.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 2).collect()
+    expected = near_groups(rows, 2)
+    assert 10 < sum(kept for _, _, kept in expected.values()) < 170
+    assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == expected
 
 
 def test_archives_keep_pages_that_hold_record_headers(spark):

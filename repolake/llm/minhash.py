@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from repolake.llm.text import blocks, fold_ascii, mix, span_hashes, words
 from repolake.operators.graph import connected_components
-from repolake.session import checkpoint_root, stored
+from repolake.session import checkpoint_root, numbered, stored
 
 BANDS, ROWS = 10, 2
 # A null doc_id counts as one id that comes after all others.
@@ -101,7 +101,7 @@ def _signatures(size: int, bands: int, rows: int) -> Callable[[Iterator[pa.Recor
                     pa.array(_sums(shingles, offsets).view(np.int64)), pa.array(_sums(mix(shingles), offsets).view(np.int64)),
                     pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()),
                                              pa.array(keys.reshape(-1).view(np.int64)))],
-                    ["doc", "n_shingles", "set_a", "set_b", "keys"])
+                    ["id", "n_shingles", "set_a", "set_b", "keys"])
     return signed
 
 
@@ -112,7 +112,7 @@ def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordB
                 shingles, offsets = _distinct(shingles, offsets)
                 yield pa.RecordBatch.from_arrays([
                     ids, pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(shingles.view(np.int64)))],
-                    ["doc", "shingles"])
+                    ["row", "shingles"])
     return listed
 
 
@@ -126,19 +126,34 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     probability of 0.9999, a closer pair with more.
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the
-    smallest doc_id that links reach, itself included) and kept (doc_id equals
-    component_id).  Documents without words, or with a null text, have no
-    shingles and no links.  A null id comes after all others.  Rows that share an id
-    are placed by their own texts.  Other columns are ignored, and an empty table gives no rows.
+    smallest doc_id that links reach, itself included) and kept (true for one row of
+    each component, which has that id).  Documents without words, or with a null text, have no
+    shingles and no links.  A null id comes after all others.  Rows that share an id, or
+    have none, are documents of their own.  Other columns are ignored, and an empty table gives no rows.
     """
+    return _marked(numbered(docs.select("doc_id", "text")), shingle_words, percent, bands, rows).drop("row")
+
+
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` that ``near_duplicates`` keeps, with all their columns."""
+    every = numbered(docs)
+    gone = _marked(every, shingle_words, percent, BANDS, ROWS).where(~F.col("kept")).select("row")
+    return every.join(gone, "row", "left_anti").select("doc.*")
+
+
+def _marked(docs: DataFrame, shingle_words: int, percent: int, bands: int, rows: int) -> DataFrame:
+    """The result of ``near_duplicates`` for numbered documents, with their numbers in ``row``."""
     checkpoint_root(docs.sparkSession)
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"), "text")
-    signed = stored(texts.mapInArrow(_signatures(shingle_words, bands, rows),
-                                     "doc long, n_shingles long, set_a long, set_b long, keys array<long>"), "minhash")
-    # Equal sets form a class, and its smallest document stands for it.
+    texts = docs.select("row", "doc.text")
+    ids = F.struct(F.coalesce("doc.doc_id", F.lit(NO_ID)).alias("doc"), "row").alias("id")
+    signed = stored(docs.select(ids, "doc.text").mapInArrow(
+        _signatures(shingle_words, bands, rows),
+        "id struct<doc: long, row: long>, n_shingles long, set_a long, set_b long, keys array<long>"), "minhash")
+    # Equal sets form a class, and the row of its smallest document stands for it.
     classes = stored(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
-                     .agg(F.min("doc").alias("rep"), F.min_by("keys", "doc").alias("keys")), "minhash-classes")
-    nodes = classes.select(F.col("rep").alias("node")).distinct()
+                     .agg(F.min("id").alias("id"), F.min_by("keys", "id").alias("keys"))
+                     .withColumn("rep", F.col("id.row")), "minhash-classes")
+    nodes = classes.select(F.col("rep").alias("node"))
     keyed = classes.select("rep", F.explode("keys").alias("key"))
     members = stored(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("held")).where("held > 1"), "key"), "minhash-buckets")
     # The text that the others were copied from shares the most keys with them, and makes the best hub.
@@ -197,11 +212,11 @@ def _edits(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int)
     |a| * (100 - percent) / percent.  Two lists in one order that share c items already share one
     when each leaves out its last c - 1.  By the first rule ``width`` edits are enough.
     """
-    wanted = pairs.select(F.explode(F.array("hub", "rep")).alias("doc")).distinct()
-    sets = stored(texts.join(wanted, "doc", "left_semi")
-                  .mapInArrow(_sets(shingle_words), "doc long, shingles array<long>"), "minhash-sets")
-    first = sets.select(F.col("doc").alias("hub"), F.col("shingles").alias("of_hub"))
-    second = sets.select(F.col("doc").alias("rep"), F.col("shingles").alias("of_rep"))
+    wanted = pairs.select(F.explode(F.array("hub", "rep")).alias("row")).distinct()
+    sets = stored(texts.join(wanted, "row", "left_semi")
+                  .mapInArrow(_sets(shingle_words), "row long, shingles array<long>"), "minhash-sets")
+    first = sets.select(F.col("row").alias("hub"), F.col("shingles").alias("of_hub"))
+    second = sets.select(F.col("row").alias("rep"), F.col("shingles").alias("of_rep"))
     compared = (pairs.join(first, "hub").join(second, "rep")
                 .select("hub", "rep", F.size("of_hub").cast("long").alias("h"), F.size("of_rep").cast("long").alias("n"),
                         F.xxhash64("of_hub").alias("version"), F.array_except("of_rep", "of_hub").alias("added"),
@@ -216,10 +231,11 @@ def _edits(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int)
 
 
 def _answer(signed: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
-    labels = (classes.join(groups.select(F.col("node").alias("rep"), "label"), "rep")
-              .select("set_a", "set_b", "n_shingles", "label"))
-    found = (signed.drop("keys").join(labels, ["set_a", "set_b", "n_shingles"], "left")
-             .select("doc", "n_shingles", F.coalesce("label", "doc").alias("component")))
+    labelled = classes.join(groups.withColumnRenamed("node", "rep"), "rep")
+    firsts = labelled.groupBy("label").agg(F.min("id").alias("first"))
+    found = (signed.drop("keys").join(labelled.join(firsts, "label").select("set_a", "set_b", "n_shingles", "first"),
+                                      ["set_a", "set_b", "n_shingles"], "left")
+             .select("id", "n_shingles", F.coalesce("first", "id").alias("first")))
     real = lambda name: F.when(F.col(name) != NO_ID, F.col(name))
-    return found.select(real("doc").alias("doc_id"), "n_shingles", real("component").alias("component_id"),
-                        (F.col("doc") == F.col("component")).alias("kept"))
+    return found.select("id.row", real("id.doc").alias("doc_id"), "n_shingles", real("first.doc").alias("component_id"),
+                        (F.col("id.row") == F.col("first.row")).alias("kept"))

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # Settings every job relies on: UTC days, adaptive execution with skew
 # handling, static overwrite of partitioned writes, no web UI, and smaller
@@ -61,3 +62,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def numbered(df: DataFrame) -> DataFrame:
+    """The rows of ``df`` as a struct ``doc``, each with a number of its own in ``row``.
+
+    They are stored, so that a row keeps its number however often it is read.
+    """
+    return stored(df.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "rows")

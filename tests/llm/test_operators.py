@@ -146,6 +146,18 @@ def test_near_duplicates_at_the_edge_of_similarity(spark, monkeypatch, small):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == expected
 
 
+def test_near_duplicates_with_null_and_repeated_ids(spark):
+    text = lambda name: " ".join(f"{name}{i}" for i in range(60))
+    table = [(None, text("a")), (None, text("b")), (None, text("c")), (7, text("d")), (7, text("e")),
+             (None, text("a") + " more"), (7, text("d") + " more"), (7, text("d")), (9, text("b"))]
+    docs = spark.createDataFrame(table, "doc_id long, text string").withColumn("row", F.lit("x")).coalesce(1)
+    kept = [(r["doc_id"], r["text"][0], r["row"]) for r in minhash.drop_near_duplicates(docs).collect()]
+    assert Counter(kept) == Counter([(None, "a", "x"), (9, "b", "x"), (None, "c", "x"), (7, "d", "x"), (7, "e", "x")])
+    found = Counter((r["doc_id"], r["component_id"], r["kept"]) for r in minhash.near_duplicates(docs).collect())
+    assert found == {(None, None, True): 2, (None, None, False): 1, (None, 9, False): 1, (9, 9, True): 1,
+                     (7, 7, True): 2, (7, 7, False): 2}
+
+
 def test_archives_keep_pages_that_hold_record_headers(spark):
     record = "WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:{}>\r\nContent-Length: 9\r\n\r\nsome text\r\n\r\n"
     htmls = [None, "", "x" * 2000, "x" * 2000, record.format(3) * 2, "WARC/1.0\r\n\r\n" * 3, "é" * 999 + "WARC/1.0\r\n",

@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolake.session import scratch_dir, stored
+from repolake.session import numbered, scratch_dir, stored
 
 # The characters stripped from both ends of a line before it is compared.
 BLANKS = " \t\n\x0b\x0c\r"
@@ -30,17 +30,17 @@ def _lines(text: Column) -> Column:
 
 
 def line_keys(docs: DataFrame, min_chars: int = MIN_CHARS) -> DataFrame:
-    """One row per line that is long enough to be compared: doc, its position
-    and a 128-bit hash of the stripped, lower-cased line."""
-    lines = (docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc"),
-                         F.posexplode(_lines(F.translate("text", UPPER, LOWER))).alias("at", "line"))
-             .select("doc", "at", F.btrim("line", F.lit(BLANKS)).alias("line")))
+    """One row per line of numbered documents that is long enough to be compared: doc (its id),
+    row, its position and a 128-bit hash of the stripped, lower-cased line."""
+    lines = (docs.select(F.coalesce("doc.doc_id", F.lit(NO_ID)).alias("doc"), "row",
+                         F.posexplode(_lines(F.translate("doc.text", UPPER, LOWER))).alias("at", "line"))
+             .select("doc", "row", "at", F.btrim("line", F.lit(BLANKS)).alias("line")))
     return (lines.where(F.char_length("line") >= min_chars)
-            .select("doc", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")))
+            .select("doc", "row", "at", F.xxhash64("line").alias("h1"), F.xxhash64(F.lit(1), "line").alias("h2")))
 
 
 class LineIndex:
-    """Hashes of all lines added so far, each with the first document that held it.
+    """Hashes of all lines added so far, each with the row of the first document that held it.
 
     Batches must come in ascending order of doc_id.  Runs are bucketed tables, so that a batch
     is shuffled once and the runs are not shuffled at all.
@@ -67,7 +67,7 @@ class LineIndex:
 
     def add(self, keys: DataFrame) -> None:
         """Add those lines of a batch (see ``line_keys``) that no run holds, and compact where due."""
-        new = keys.groupBy(*HASH).agg(F.min("doc").alias("doc"))
+        new = keys.groupBy(*HASH).agg(F.min(F.struct("doc", "row")).alias("first")).select(*HASH, "first.row")
         for run in self.runs():
             new = new.join(self.table(run), HASH, "left_anti")
         self._write(new, 0)
@@ -80,8 +80,8 @@ class LineIndex:
             level += 1
 
     def first_holders(self) -> DataFrame:
-        """Hash and first document of every line, read from the files of the current runs."""
-        return self.spark.read.schema("h1 long, h2 long, doc long").parquet(
+        """Hash and first row of every line, read from the files of the current runs."""
+        return self.spark.read.schema("h1 long, h2 long, row long").parquet(
             *(f"{self.root}/{run}" for run in self.runs()))
 
     def close(self) -> None:
@@ -101,24 +101,25 @@ def dedup_lines(docs: DataFrame, batches: int = 5, min_chars: int = MIN_CHARS) -
     these names.
 
     A null or empty text is one empty line and gives an empty text.  Null ids
-    count as one document after all others, and rows that share an id as one
-    document.  An empty table gives no rows.
+    come after all others.  Rows that share an id, or have none, are documents of their
+    own.  An empty table gives no rows.
     """
-    keys = stored(line_keys(docs, min_chars), "line-keys")
+    every = numbered(docs)
+    keys = stored(line_keys(every, min_chars), "line-keys")
     index = LineIndex(docs.sparkSession)
     edges = keys.select(F.percentile_approx("doc", [i / batches for i in range(1, batches)])).first()[0]
-    bounds = [-(1 << 63) - 1, *sorted(set(edges or [])), NO_ID]
+    bounds = [-(1 << 63) - 1, *sorted(set(edges or []) - {NO_ID}), NO_ID]
     for low, high in zip(bounds, bounds[1:]):
         index.add(keys.where(F.col("doc").between(low + 1, high)))
     index.close()
     # A document may only keep the lines that it was the first to hold.
-    dropped = (keys.join(index.first_holders(), [*HASH, "doc"], "left_anti")
-               .groupBy("doc").agg(F.collect_set("at").alias("dropped")))
-    lines, gone = _lines(F.col("d.text")), F.col("x.dropped")
+    dropped = (keys.join(index.first_holders(), [*HASH, "row"], "left_anti")
+               .groupBy("row").agg(F.collect_set("at").alias("dropped")))
+    lines, gone = _lines(F.col("d.doc.text")), F.col("x.dropped")
     left = F.get(F.transform(F.array(lines), lambda all_lines: F.array_join(F.transform(
         F.array_except(F.sequence(F.lit(0), F.size(all_lines) - 1), gone), lambda i: F.get(all_lines, i)), "\n")), F.lit(0))
-    text = F.when(gone.isNull(), F.coalesce("d.text", F.lit(""))).otherwise(left).alias("text")
-    return (docs.alias("d").join(dropped.alias("x"), F.coalesce("d.doc_id", F.lit(NO_ID)) == F.col("x.doc"), "left")
-            .select(*(text if c == "text" else F.col(f"d.`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")),
+    text = F.when(gone.isNull(), F.coalesce("d.doc.text", F.lit(""))).otherwise(left).alias("text")
+    return (every.alias("d").join(dropped.alias("x"), F.col("d.row") == F.col("x.row"), "left")
+            .select(*(text if c == "text" else F.col(f"d.doc.`{c}`") for c in docs.columns if c not in ("n_lines", "n_dropped")),
                     F.size(lines).cast("long").alias("n_lines"),
                     F.coalesce(F.size(gone), F.lit(0)).cast("long").alias("n_dropped")))

@@ -79,6 +79,16 @@ def test_lines_stay_in_the_first_document(docs, rows):
         assert (r["n_lines"], r["n_dropped"], r["text"]) == (len(lines), len(lines) - len(kept), "\n".join(kept))
 
 
+def test_lines_with_null_and_repeated_ids(spark):
+    shared = "a line that many share"
+    table = [(1, shared), (None, f"{shared}\nonly in the first"), (None, "only in the second\nonly in the first"),
+             (None, "only in the third"), (5, f"{shared}\nfive has this"), (5, "five has that\nfive has this")]
+    found = line_dedup.dedup_lines(spark.createDataFrame(table, "doc_id long, text string").coalesce(1)).collect()
+    assert Counter((r["doc_id"], r["text"], r["n_dropped"]) for r in found) == Counter([
+        (1, shared, 0), (None, "only in the first", 1), (None, "only in the second", 1), (None, "only in the third", 0),
+        (5, "five has this", 1), (5, "five has that", 1)])
+
+
 def test_byte_bpe_matches_the_library_and_decodes(docs, rows):
     file = vocabulary("byte_bpe_multi_50k.tiktoken")
     encoding = tiktoken_encoding(load_ranks(file))

@@ -56,7 +56,7 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents")
     held_out = _id_class(4) == 2
     model = language_id.train(docs.where(~held_out))
-    return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text")
+    return language_id.identify(docs.select("doc_id", "text", held_out.alias("held_out")), model).drop("text", "familiar")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -228,6 +228,14 @@ def test_language_of_unseen_texts(spark):
     assert all(r["lang"] == r["lang_pred"] and 0 <= r["score"] <= 1 for r in found)
 
 
+def test_a_rare_language_is_learned_from_a_large_table(spark):
+    rng = random.Random(8)
+    table = [(made_up(rng, ["ka", "lo", "mi"], 12), "aa") for _ in range(20_000)] + [(made_up(rng, ["schu", "gen", "ber"], 40), "bb")] * 2
+    model = language_id.train(spark.createDataFrame(table, "text string, lang string"))
+    tests = spark.createDataFrame([(made_up(rng, ["schu", "gen", "ber"], 8),) for _ in range(20)], "text string")
+    assert {r["lang_pred"] for r in language_id.identify(tests, model).collect()} == {"bb"}
+
+
 def test_toxicity_of_held_out_texts_and_gradients(spark):
     rng = random.Random(6)
     marked = lambda toxic: made_up(rng, ["ka", "lo", "mi", "tu"], 40) + (" xubad kalo xuworse" if toxic else "") + made_up(rng, ["ka"], 9)

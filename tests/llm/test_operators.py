@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from repolake.llm import (byte_bpe, language_id, line_dedup, minhash, packing, quality, sharding, simhash, toxicity, warc)
 from repolake.llm.vocabulary import load_ranks, tiktoken_encoding
 from repolake.session import scratch_dir
@@ -228,6 +229,15 @@ def test_language_of_unseen_texts(spark):
     assert all(r["lang"] == r["lang_pred"] and 0 <= r["score"] <= 1 for r in found)
 
 
+def test_long_texts_in_unlearned_languages_are_rejected(spark):
+    rng = random.Random(7)
+    kinds = {"aa": ["ka", "lo", "mi"], "bb": ["schu", "gen", "ber"], None: ["ka", "pre", "tto", "gli"]}
+    table = [(made_up(rng, kinds[k], 200), k) for k in kinds for _ in range(30)]
+    docs = spark.createDataFrame(table, "text string, lang string")
+    kept = Counter(r["lang"] for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect())
+    assert kept == {"aa": 30, "bb": 30}
+
+
 def test_a_rare_language_is_learned_from_a_large_table(spark):
     rng = random.Random(8)
     table = [(made_up(rng, ["ka", "lo", "mi"], 12), "aa") for _ in range(20_000)] + [(made_up(rng, ["schu", "gen", "ber"], 40), "bb")] * 2

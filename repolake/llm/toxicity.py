@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repolake.llm.sampling import draw
 from repolake.llm.text import Lexicon, blocks, letter_runs, lower, span_hashes
 
 # Words in a window, and from the start of one window to the next.
@@ -201,16 +202,13 @@ class Model:
 def train(labelled: DataFrame, max_rows: int = MAX_ROWS, folds: int = 5) -> Model:
     """Fit a model on the columns ``text`` and ``toxic`` (0 or 1).
 
-    At most about ``max_rows`` rows are used, chosen by a hash of their text; the driver holds
+    At most ``max_rows`` different rows are used, chosen by their hash; the driver holds
     only these.  Rows with a null text or label are ignored.  The odds that
     describe a text while the network learns come from the other ``folds``,
     so it learns how far to trust them.  Of each text it learns the most suspicious window.
     """
     rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
-    share = max_rows / max(1, rows.count())
-    if share < 1:
-        rows = rows.where(F.xxhash64(F.lit(5), "text") / float(1 << 64) + 0.5 < share)
-    sample = rows.toPandas().sort_values("text")
+    sample = draw(rows, max_rows).orderBy(F.xxhash64("text", "toxic")).limit(max_rows).toPandas().sort_values(["text", "toxic"])
     labels = sample["toxic"].to_numpy(np.float32)
     texts = [_WORD.findall(t.lower()) for t in sample["text"]]
     if not any(texts):

@@ -268,6 +268,16 @@ def test_toxicity_of_held_out_texts_and_gradients(spark):
         assert abs((loss(name, 1e-4 * way) - loss(name, -1e-4 * way)) / 2e-4 - (gradient * way).sum()) < 1e-4
 
 
+def test_toxicity_learns_from_few_different_texts(spark, monkeypatch):
+    learned, sample = [], toxicity.Sample
+    monkeypatch.setattr(toxicity, "Sample", lambda texts, *others: learned.append(texts) or sample(texts, *others))
+    rng = random.Random(9)
+    texts = [made_up(rng, ["ka", "lo", "mi", "tu"], 20) for _ in range(400)]
+    for table, size in ((texts[:10] * 100, 500), (texts, 100)):
+        toxicity.train(spark.createDataFrame([(t, len(t) % 2) for t in table], "text string, toxic int"), size)
+    assert len(learned[0]) == 10 and 50 < len(learned[1]) <= 100
+
+
 def test_every_operator_takes_an_empty_table(spark, docs):
     none = docs.limit(0)
     model = toxicity.train(none.select("text", F.lit(1).alias("toxic")))

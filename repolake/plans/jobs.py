@@ -447,7 +447,7 @@ def top_import_aliases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def top_package_pairs(spark: SparkSession, root: str) -> DataFrame:
-    """Files importing both of a pair, for pairs among the 20 most widespread package texts."""
+    """Files importing both of a pair, for pairs found in at least 1% of the Python files."""
     return reports.top_package_pairs(_lake(spark, root))
 
 

@@ -311,16 +311,12 @@ SELECT CAST(row_number() OVER (ORDER BY count(*) DESC, module, alias) AS BIGINT)
 FROM a WHERE module <> '' GROUP BY module, alias ORDER BY rank LIMIT 10"""
 TOP_PACKAGE_PAIRS = PIPELINE + """
 , fp AS (SELECT DISTINCT file_id, repo_name, path, package_name FROM imports),
-widest AS (
-  SELECT package_name FROM fp GROUP BY package_name
-  ORDER BY count(*) DESC, package_name LIMIT 20),
-chosen AS (SELECT * FROM fp WHERE package_name IN (SELECT package_name FROM widest)),
 pairs AS (
   SELECT a.package_name AS package_a, b.package_name AS package_b, CAST(count(*) AS BIGINT) AS n_files
-  FROM chosen a JOIN chosen b
+  FROM fp a JOIN fp b
     ON a.file_id = b.file_id AND a.repo_name = b.repo_name AND a.path = b.path
    AND a.package_name < b.package_name
-  GROUP BY 1, 2)
+  GROUP BY 1, 2 HAVING 100 * count(*) >= (SELECT count(*) FROM py_files))
 SELECT CAST(row_number() OVER (ORDER BY n_files DESC, package_a, package_b) AS BIGINT) AS rank,
        package_a, package_b, n_files FROM pairs"""
 MONTHLY_COMMIT_ACTIVITY = PIPELINE + """

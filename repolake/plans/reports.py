@@ -262,26 +262,26 @@ def top_import_aliases(imports: DataFrame, k: int = 10) -> DataFrame:
     return top_k(counts, k, [F.col("n").desc(), F.col("module").asc(), F.col("alias").asc()])
 
 
-def top_package_pairs(lake: DataFrame, top_n: int = 20) -> DataFrame:
-    """How often the ``top_n`` most widespread package texts are imported
-    together: for each pair of them, the distinct Python files importing both.
+def top_package_pairs(lake: DataFrame, min_percent: int = 1) -> DataFrame:
+    """How often two package texts are imported together: for each pair found in
+    at least ``min_percent`` percent of the distinct Python files, the files importing both.
 
-    Pairs are formed only among those ``top_n`` names, so a file yields at
-    most top_n * (top_n - 1) / 2 pairs however many imports it has.  The
-    ``top_n`` names (a parameter-bounded list) are found first by a file count.
+    Both packages of such a pair are in as many files themselves, so pairs are
+    formed only among packages that are.  There are at most 100 / ``min_percent``
+    times as many of these as a file has packages on average.
     """
     # Each file's package set is built before the de-duplication, so no file
     # body is shuffled.
-    per_file = (python_files(lake).where(F.col("content").isNotNull())
+    per_file = (python_files(lake)
                 .select("file_id", "repo_name", "path",
                         F.array_distinct(F.transform(C.import_lines("content"),
                                                      lambda x: C.package_name(x))).alias("pkgs"))
                 .dropDuplicates(["file_id", "repo_name", "path"])
                 .checkpoint())
-    widest = (per_file.select(F.explode("pkgs").alias("package_name"))
-              .groupBy("package_name").agg(F.count(F.lit(1)).alias("n_files"))
-              .orderBy(F.col("n_files").desc(), F.col("package_name")).limit(top_n).collect())
-    names = sorted(r["package_name"] for r in widest)
+    often = F.lit(100) * F.col("n_files") >= F.lit(min_percent * per_file.count())
+    wide = (per_file.select(F.explode("pkgs").alias("package_name"))
+            .groupBy("package_name").agg(F.count(F.lit(1)).alias("n_files")).where(often).collect())
+    names = sorted(r["package_name"] for r in wide)
     if len(names) < 2:
         return lake.sparkSession.createDataFrame(
             [], "rank bigint, package_a string, package_b string, n_files bigint")
@@ -290,7 +290,7 @@ def top_package_pairs(lake: DataFrame, top_n: int = 20) -> DataFrame:
         F.transform(F.sequence(F.lit(0), F.size("t") - 2), lambda i: F.transform(
             F.slice("t", i + 2, F.size("t")), lambda b: F.struct(F.get("t", i).alias("package_a"),
                                                                 b.alias("package_b")))))).alias("p"))
-    counts = count_by(pairs.select("p.package_a", "p.package_b"), ["package_a", "package_b"], "n_files")
+    counts = count_by(pairs.select("p.package_a", "p.package_b"), ["package_a", "package_b"], "n_files").where(often)
     order = [F.col("n_files").desc(), F.col("package_a").asc(), F.col("package_b").asc()]
     from repolake.operators.ranking import global_rank
     return global_rank(counts, order, "rank")

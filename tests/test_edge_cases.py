@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from repolake import settings
-from repolake.plans import build, datasets, jobs
+from repolake.plans import build, datasets, jobs, reports
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import Sources
 from tests import fixture
@@ -149,3 +149,12 @@ def test_build_application_exit_codes(spark, raw, tmp_path):
     repeated = fixture.LANGUAGES + [("a/two", [("Python", 1)])]  # a repeated repository
     bad = fixture.write_tables(spark, str(tmp_path / "bad"), languages=repeated)
     assert build.main(["--sources", bad, "--root", str(tmp_path / "b"), "--as-of", "2023-06-01"]) == 1
+
+
+def test_package_pairs_beyond_the_most_widespread(spark):
+    """25 packages are in 8 of 200 files each; 'a' and 'b' are in 2 files together, 'a' and 'c' in one."""
+    bodies = [f"import wide{i % 25}\n" + {0: "import a\nimport b\n", 1: "import b\nimport a\n", 2: "import a\nimport c\n"}.get(i, "")
+              for i in range(200)]
+    lake = spark.createDataFrame([(str(i), "r", f"{i}.py", body) for i, body in enumerate(bodies)],
+                                 "file_id string, repo_name string, path string, content string")
+    assert [tuple(r) for r in reports.top_package_pairs(lake).collect()] == [(1, "a", "b", 2)]

@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from repolake.llm.streams import runs
+
 REROLE, DELETE, INSERT, TRUNCATED = 3, 4, 3, 3
 BLANKS = " \t\n\x0b\x0c\r"
 # What was written last: nothing, a system turn, a user turn or an assistant turn.
@@ -110,21 +112,6 @@ def cheapest_edits(turns: bytes) -> tuple[int, str]:
     return best, "".join(letters)
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, bool, pa.RecordBatch]]:
-    """Cut batches where the first column changes: its value, whether it is new, and the rows."""
-    last = ()
-    for batch in batches:
-        keys = batch.column(0)
-        value = keys.fill_null(0).to_numpy()
-        null = keys.is_null().to_numpy(zero_copy_only=False)
-        cuts = np.flatnonzero((value[1:] != value[:-1]) | (null[1:] != null[:-1])) + 1
-        for first, end in zip([0, *cuts.tolist()], [*cuts.tolist(), len(batch)], strict=True):
-            if end > first:
-                key = keys[first].as_py()
-                yield key, last != (key,), batch.slice(first, end - first)
-                last = (key,)
-
-
 def _examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row of ``REPORT`` for each conversation, from its turns in order."""
     def report(key: int | None, turns: np.ndarray, numbers: np.ndarray) -> tuple:
@@ -138,7 +125,7 @@ def _examine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> Iterator[tuple]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         owner = None
-        for key, new, run in _runs(batches):
+        for key, new, run in runs(batches):
             if new and held:
                 yield report(owner, *map(np.concatenate, zip(*held, strict=True)))
                 held = []
@@ -196,7 +183,7 @@ def _rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
     def rows() -> Iterator[tuple]:
         writer = None
-        for _, new, run in _runs(batches):
+        for _, new, run in runs(batches):
             turns = zip(run.column("role").to_pylist(), run.column("text").to_pylist(), strict=True)
             if new:
                 if writer:

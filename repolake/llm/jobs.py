@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repolake.llm import (byte_bpe, language_id, line_dedup, minhash, packing, quality, sharding, simhash, toxicity,
-                          warc)
+from repolake.llm import (byte_bpe, language_id, line_dedup, minhash, packing, quality, repeated_passages, sharding,
+                          simhash, toxicity, warc)
 from repolake.session import scratch_dir
 
 TOXIC_FROM = 0.7
@@ -95,3 +95,10 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.score(docs.withColumn("held_out", held_out), model)
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages of 200 bytes that stand anywhere else."""
+    cut = repeated_passages.remove_repeats(_table(spark, folder, "documents"))
+    return cut.select("doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+                      F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

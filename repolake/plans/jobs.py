@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from repolake import schemas, settings
 from repolake.operators import quality
-from repolake.plans import activity, build, datasets, reports
+from repolake.plans import activity, build, contributors, datasets, history, reports
 from repolake.session import checkpoint_root, scratch_dir
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import Sources
@@ -455,3 +455,44 @@ def monthly_commit_activity(spark: SparkSession, root: str) -> DataFrame:
     """Commits and active Python repositories per month, up to as_of."""
     src = _sources(spark, root)
     return activity.monthly_commit_activity(src.repo_commits, _repos(src), AS_OF)
+
+
+# Repository dates over time, contributors and modules --------------------------
+
+def _feed(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(schemas.COMMIT_FEED).parquet(f"{root.rstrip('/')}/commit_feed.parquet")
+
+
+def repo_date_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every date a repository had, with the loads between which it held."""
+    return history.repo_date_history(_feed(spark, root), _repos(_sources(spark, root)))
+
+
+def scheduled_load_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Repository dates that all incremental loads left behind, beside those of a full rebuild."""
+    return history.scheduled_load_drift(_feed(spark, root), _repos(_sources(spark, root)))
+
+
+def repo_bus_factor(spark: SparkSession, root: str) -> DataFrame:
+    """Commits, authors and the fewest authors who wrote half of each Python repository."""
+    src = _sources(spark, root)
+    return contributors.repo_bus_factor(src.repo_commits, _repos(src))
+
+
+def contributor_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Newcomers to Python repositories who still contribute in later months."""
+    src = _sources(spark, root)
+    return contributors.contributor_retention(src.repo_commits, _repos(src), AS_OF)
+
+
+def package_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """The fifty pairs of package texts that most Python files import together."""
+    return reports.package_cooccurrence(_lake(spark, root))
+
+
+def module_use_by_quarter(spark: SparkSession, root: str) -> DataFrame:
+    """Modules by the repositories that import them, last updated in Q1 2022 and in the quarter before."""
+    files = _file_contents(_sources(spark, root))
+    return reports.module_use_by_quarter(
+        datasets.sample_file_contents(files, _dt.date(2021, 10, 1), _dt.date(2021, 12, 31)),
+        datasets.sample_file_contents(files))

@@ -328,6 +328,96 @@ SELECT CAST(year(day) AS BIGINT) AS year, CAST(month(day) AS BIGINT) AS month,
        CAST(count(DISTINCT "commit") AS BIGINT) AS n_commits, CAST(count(DISTINCT repo_name) AS BIGINT) AS n_repos
 FROM dated_rows WHERE day <= DATE '2023-06-01' GROUP BY 1, 2"""
 
+# Every load of the commit feed replayed: dates as each load gives them.
+LOAD_DATES = PIPELINE.rstrip() + """,
+loads AS (
+  SELECT DISTINCT delivered_sec AS load, DATE '1970-01-01' + CAST(floor(delivered_sec / 86400) AS INTEGER) AS as_of FROM commit_feed
+),
+delivered AS (
+  SELECT delivered_sec, unnest(repo_name) AS repo_name, committer.time_sec AS time_sec FROM commit_feed
+),
+load_dates AS (
+  SELECT load, repo_name, DATE '1970-01-01' + CAST(floor(max(time_sec) / 86400) AS INTEGER) AS last_updated
+  FROM loads JOIN delivered ON delivered_sec <= load
+  WHERE repo_name IN (SELECT repo_name FROM python_repos) AND time_sec IS NOT NULL
+  GROUP BY load, repo_name, as_of
+  HAVING DATE '1970-01-01' + CAST(floor(max(time_sec) / 86400) AS INTEGER) <= as_of
+)
+"""
+
+REPO_DATE_HISTORY = LOAD_DATES.rstrip() + """,
+numbered AS (SELECT load, row_number() OVER (ORDER BY load) AS i, lead(load) OVER (ORDER BY load) AS next FROM loads),
+runs AS (
+  SELECT repo_name, last_updated, load, next,
+         i - row_number() OVER (PARTITION BY repo_name, last_updated ORDER BY load) AS run
+  FROM load_dates JOIN numbered USING (load)
+)
+SELECT repo_name, last_updated, min(load) AS valid_from,
+       CASE WHEN bool_or(next IS NULL) THEN NULL ELSE max(next) END AS valid_to
+FROM runs GROUP BY repo_name, last_updated, run
+"""
+
+REPO_BUS_FACTOR = PIPELINE.rstrip() + """,
+authored AS (
+  SELECT DISTINCT "commit", author.email AS email, unnest(repo_name) AS repo_name FROM repo_commits WHERE author.email IS NOT NULL
+),
+per_author AS (
+  SELECT repo_name, email, count(*) AS n FROM authored
+  WHERE repo_name IN (SELECT repo_name FROM python_repos) GROUP BY repo_name, email
+),
+ranked AS (
+  SELECT repo_name, n, row_number() OVER w AS place, sum(n) OVER w AS reached, sum(n) OVER (PARTITION BY repo_name) AS total
+  FROM per_author WINDOW w AS (PARTITION BY repo_name ORDER BY n DESC, email ROWS UNBOUNDED PRECEDING)
+)
+SELECT repo_name, CAST(max(total) AS BIGINT) AS n_commits, count(*) AS n_authors,
+       min(place) FILTER (2 * reached >= total) AS bus_factor, max(n) / max(total) AS top_share
+FROM ranked GROUP BY repo_name
+"""
+
+CONTRIBUTOR_RETENTION = PIPELINE.rstrip() + """,
+authored AS (
+  SELECT DISTINCT email, CAST(date_trunc('month', day) AS DATE) AS month FROM (
+    SELECT author.email AS email, DATE '1970-01-01' + CAST(floor(author.time_sec / 86400) AS INTEGER) AS day,
+           unnest(repo_name) AS repo_name
+    FROM repo_commits WHERE author.time_sec > 0 AND author.email IS NOT NULL)
+  WHERE day <= DATE '2023-06-01' AND repo_name IN (SELECT repo_name FROM python_repos)
+),
+joined AS (SELECT email, month, min(month) OVER (PARTITION BY email) AS cohort_month FROM authored),
+sizes AS (SELECT cohort_month, count(DISTINCT email) AS cohort_size FROM joined GROUP BY cohort_month)
+SELECT cohort_month, date_diff('month', cohort_month, month) AS months_later, cohort_size, count(*) AS n_active,
+       count(*) / cohort_size AS share
+FROM joined JOIN sizes USING (cohort_month) GROUP BY cohort_month, month, cohort_size
+"""
+
+PACKAGE_COOCCURRENCE = PIPELINE.rstrip() + """,
+sets AS (SELECT DISTINCT file_id, repo_name, path, package_name FROM imports),
+pairs AS (
+  SELECT a.package_name AS package_a, b.package_name AS package_b, count(*) AS n_files
+  FROM sets a JOIN sets b USING (file_id, repo_name, path) WHERE a.package_name < b.package_name GROUP BY 1, 2
+)
+SELECT row_number() OVER (ORDER BY n_files DESC, package_a, package_b) AS rank, package_a, package_b, n_files
+FROM pairs ORDER BY rank LIMIT 50
+"""
+
+MODULE_USE_BY_QUARTER = PIPELINE.rstrip() + """,
+files AS (
+  SELECT repo_name, content, last_updated >= DATE '2022-01-01' AS late FROM repo_file_contents
+  WHERE suffix(path, '.py') AND last_updated BETWEEN DATE '2021-10-01' AND DATE '2022-03-31'
+),
+modules AS (
+  SELECT DISTINCT late, repo_name,
+         regexp_extract(CASE WHEN starts_with(line, 'import ') THEN substr(line, 8) ELSE substr(line, 6) END,
+                        '^\\s*([A-Za-z0-9_]+)', 1) AS module
+  FROM (SELECT late, repo_name, unnest(string_split(content, chr(10))) AS line FROM files)
+  WHERE starts_with(line, 'import ') OR starts_with(line, 'from ')
+),
+sizes AS (SELECT count(DISTINCT repo_name) FILTER (NOT late) AS early, count(DISTINCT repo_name) FILTER (late) AS late FROM files)
+SELECT module, count(*) FILTER (NOT m.late) AS repos_before, count(*) FILTER (m.late) AS repos_after,
+       count(*) FILTER (NOT m.late) / nullif((SELECT early FROM sizes), 0) AS share_before,
+       count(*) FILTER (m.late) / nullif((SELECT late FROM sizes), 0) AS share_after
+FROM modules m WHERE module <> '' GROUP BY module
+"""
+
 BY_QUERY = {
     "python_repos": PYTHON_REPOS,
     "repo_last_updated": REPO_LAST_UPDATED,
@@ -386,4 +476,9 @@ BY_QUERY = {
     "top_import_aliases": TOP_IMPORT_ALIASES,
     "top_package_pairs": TOP_PACKAGE_PAIRS,
     "monthly_commit_activity": MONTHLY_COMMIT_ACTIVITY,
+    "repo_date_history": REPO_DATE_HISTORY,
+    "repo_bus_factor": REPO_BUS_FACTOR,
+    "contributor_retention": CONTRIBUTOR_RETENTION,
+    "package_cooccurrence": PACKAGE_COOCCURRENCE,
+    "module_use_by_quarter": MODULE_USE_BY_QUARTER,
 }

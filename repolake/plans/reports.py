@@ -294,3 +294,49 @@ def top_package_pairs(lake: DataFrame, min_percent: int = 1) -> DataFrame:
     order = [F.col("n_files").desc(), F.col("package_a").asc(), F.col("package_b").asc()]
     from repolake.operators.ranking import global_rank
     return global_rank(counts, order, "rank")
+
+
+def package_cooccurrence(lake: DataFrame, k: int = 50) -> DataFrame:
+    """The ``k`` pairs of package texts that most Python files import together.
+
+    A pair found in n files needs two packages in n files.  So pairs are formed only among packages in at
+    least ``floor`` files, and the floor is halved until ``k`` pairs reach it: all others are rarer.
+    """
+    per_file = (python_files(lake)
+                .select("file_id", "repo_name", "path",
+                        F.array_distinct(F.transform(C.import_lines("content"), lambda x: C.package_name(x))).alias("pkgs"))
+                .dropDuplicates(["file_id", "repo_name", "path"])
+                .select(F.monotonically_increasing_id().alias("file"), "pkgs")
+                .select("file", F.explode("pkgs").alias("package_name"))
+                .checkpoint())
+    reach = count_by(per_file, ["package_name"], "n_files").checkpoint()
+    # So many packages form k pairs.
+    least = next(n for n in range(2, k + 3) if n * (n - 1) // 2 >= k)
+    floor = min((r["n_files"] for r in reach.orderBy(F.desc("n_files")).limit(least).collect()), default=1)
+    while True:
+        common = per_file.join(reach.where(F.col("n_files") >= floor), "package_name", "left_semi")
+        packages = common.groupBy("file").agg(F.array_sort(F.collect_list("package_name")).alias("t"))
+        after = lambda a, i: F.transform(F.slice("t", i + 2, F.size("t")),
+                                         lambda b: F.struct(a.alias("package_a"), b.alias("package_b")))
+        counts = count_by(packages.select(F.inline(F.flatten(F.transform("t", after)))), ["package_a", "package_b"], "n_files")
+        found = counts.where(F.col("n_files") >= floor).checkpoint()
+        if floor == 1 or found.count() >= k:
+            return top_k(found, k, [F.col("n_files").desc(), F.col("package_a").asc(), F.col("package_b").asc()])
+        floor = max(floor // 2, 1)
+
+
+def module_use_by_quarter(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Repositories of two windows that import each root module, as numbers and shares.
+
+    ``before`` and ``after`` are file tables of different repositories.  A share is relative to the window's
+    repositories with Python files, with or without imports.
+    """
+    files = python_files(before.withColumn("late", F.lit(False)).unionByName(after.withColumn("late", F.lit(True))))
+    modules = F.array_distinct(F.transform(C.import_lines("content"), lambda x: C.root_module(C.package_name(x))))
+    used = files.select("repo_name", "late", F.explode_outer(modules).alias("module")).distinct().checkpoint()
+    everyone = lambda late: used.where(F.col("late") == late).agg(F.count_distinct("repo_name")).scalar()
+    counts = used.where("module <> ''").groupBy("module").agg(F.count_if(~F.col("late")).alias("repos_before"),
+                                                             F.count_if("late").alias("repos_after"))
+    share = lambda part, late: (F.col(part) / F.nullif(everyone(late), F.lit(0)))
+    return counts.select("module", "repos_before", "repos_after", share("repos_before", False).alias("share_before"),
+                         share("repos_after", True).alias("share_after"))

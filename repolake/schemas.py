@@ -48,6 +48,14 @@ BLOB_CONTENTS = T.StructType([
     T.StructField("binary", T.BooleanType()),
 ])
 
+# Commits as successive loads deliver them, for the history of repository dates.
+COMMIT_FEED = T.StructType([
+    T.StructField("commit", T.StringType()),
+    T.StructField("delivered_sec", T.LongType()),
+    T.StructField("committer", T.StructType([T.StructField("time_sec", T.LongType()), T.StructField("tz_offset", T.LongType())])),
+    T.StructField("repo_name", T.ArrayType(T.StringType())),
+])
+
 SOURCES = {
     "repo_languages": REPO_LANGUAGES,
     "repo_commits": REPO_COMMITS,

@@ -16,7 +16,9 @@ FLOAT_DIGITS = 6
 
 def duckdb_connection(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in schemas.SOURCES:
+    for name in [*schemas.SOURCES, "commit_feed"]:
+        if not os.path.exists(f"{os.path.join(folder, name)}.parquet"):
+            continue
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{os.path.join(folder, name)}.parquet')")
     return con
 

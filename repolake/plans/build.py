@@ -24,6 +24,7 @@ from __future__ import annotations
 import argparse
 import datetime as _dt
 import sys
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,7 +34,7 @@ from repolake.operators import incremental, quality
 from repolake.plans import datasets
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import SourcePaths, Sources
-from repolake.sources.versioned import VersionedTable
+from repolake.sources.versioned import ConflictError, VersionedTable
 
 
 @dataclass(frozen=True)
@@ -67,50 +68,64 @@ class BuildLayout:
 
 
 def dated_store(spark: SparkSession, layout: BuildLayout) -> VersionedTable:
-    return VersionedTable(spark, layout.repo_last_updated, schemas.REPO_LAST_UPDATED)
+    return VersionedTable(spark, layout.repo_last_updated, schemas.REPO_LAST_UPDATED, bucket_by="repo_name",
+                          buckets=settings.DATE_TABLE_BUCKETS)
 
 
 def files_store(spark: SparkSession, layout: BuildLayout) -> VersionedTable:
-    return VersionedTable(spark, layout.repo_file_contents, schemas.FILE_CONTENTS)
+    """The file table, in buckets of repositories: a load rewrites those whose repositories changed."""
+    return VersionedTable(spark, layout.repo_file_contents, schemas.FILE_CONTENTS, bucket_by="repo_name",
+                          buckets=settings.FILE_TABLE_BUCKETS)
 
 
 def sample_store(spark: SparkSession, layout: BuildLayout) -> VersionedTable:
     return VersionedTable(spark, layout.sample_file_contents, schemas.FILE_CONTENTS)
 
 
-def load_keyed(spark: SparkSession, store: VersionedTable, full: DataFrame, keys: list[str],
-               unique_keys: bool, distinct_delta: bool) -> DataFrame:
-    """Store ``full`` as the first version, or merge its part newer than the
-    stored mark into the current version.  Returns the current table.
+def load_keyed(store: VersionedTable, full: DataFrame, newer: Callable[[DataFrame], DataFrame],
+               keys: list[str], unique_keys: bool, attempts: int = 3) -> DataFrame:
+    """Store ``full`` as the first version, or merge what is newer than the stored version into it.
 
-    The delta is checkpointed to the shared checkpoint folder once, so
-    validating it and merging it do not compute it twice.
+    ``newer`` gives the rows to merge for the stored table.  They are checkpointed to the
+    shared checkpoint folder once, so that checking, routing and merging them do not compute them
+    again.  Only the buckets that they fall into are read and rewritten.  If another writer commits
+    meanwhile, the load starts again from that version.  Returns the current table.
     """
-    if not store.exists():
-        store.write(full)
-        return store.read()
-    target = store.read()
-    delta = incremental.newer_than_mark(full, target).select(*store.schema.fieldNames()).checkpoint()
-    incremental.check_delta_keys(delta, keys, unique=unique_keys)
-    if not delta.isEmpty():
-        store.write(incremental.upsert_by_key(target, delta, keys, distinct_delta=distinct_delta))
-    return store.read()
+    for attempt in range(1, attempts + 1):
+        base = store.current_version()
+        try:
+            if base is None:
+                store.write(full, base=0)
+            else:
+                delta = newer(store.read(base)).select(*store.schema.fieldNames()).checkpoint()
+                incremental.check_delta_keys(delta, keys, unique=unique_keys)
+                touched = store.buckets_of(delta)
+                store.write(incremental.upsert_by_key(store.read(base, touched), delta, keys), base=base, buckets=touched)
+            return store.read()
+        except ConflictError:
+            if attempt == attempts:
+                raise
+    raise ValueError("attempts must be at least 1")
 
 
 def load_repo_last_updated(spark: SparkSession, sources: Sources, repos: DataFrame,
                            as_of: _dt.date, layout: BuildLayout) -> DataFrame:
     """Load the dated table: full on the first run, incremental (mark and upsert by repo_name) after."""
     full = datasets.repo_last_updated(sources.repo_commits, repos, as_of)
-    return load_keyed(spark, dated_store(spark, layout), full, ["repo_name"],
-                      unique_keys=True, distinct_delta=False)
+    return load_keyed(dated_store(spark, layout), full, lambda stored: incremental.newer_than_mark(full, stored),
+                      ["repo_name"], unique_keys=True)
 
 
 def load_repo_file_contents(spark: SparkSession, sources: Sources, dated: DataFrame,
                             layout: BuildLayout) -> DataFrame:
-    """Load the file table against ``dated``: full first, then by mark and (file_id, repo_name, path) upsert."""
-    full = datasets.repo_file_contents(sources.repo_files, sources.blob_contents, dated)
-    return load_keyed(spark, files_store(spark, layout), full, ["file_id", "repo_name", "path"],
-                      unique_keys=False, distinct_delta=True)
+    """Load the file table against ``dated``: full first, then by mark and (file_id, repo_name, path) upsert.
+
+    Only files of repositories with a newer date are looked up, each once.
+    """
+    build = lambda dates, distinct: datasets.repo_file_contents(sources.repo_files, sources.blob_contents, dates, distinct=distinct)
+    return load_keyed(files_store(spark, layout), build(dated, False),
+                      lambda stored: build(incremental.newer_than_mark(dated, stored), True),
+                      ["file_id", "repo_name", "path"], unique_keys=False)
 
 
 @dataclass

@@ -68,16 +68,19 @@ def recent_repos(dated: DataFrame) -> DataFrame:
 
 
 def repo_file_contents(files: DataFrame, contents: DataFrame, dated: DataFrame,
-                       ref: str = settings.MASTER_REF) -> DataFrame:
+                       ref: str = settings.MASTER_REF, distinct: bool = False) -> DataFrame:
     """Every file on ``ref`` of the dated repositories, with content and the
     repository's date.
 
     Files are reduced first (branch filter, then the join with the dated
     repositories, which also acts as the semi-join); the wide blob table is
     joined last.  A file whose blob is missing is dropped; a blob with NULL
-    content or flag is kept.  Repeated file rows stay repeated.
+    content or flag is kept.  Repeated file rows stay repeated, unless ``distinct`` removes them,
+    which happens before any content is read.
     """
     branch = files.where(F.col("ref") == ref).select("repo_name", "path", "id")
+    if distinct:
+        branch = branch.distinct()
     stamped = branch.join(dated.select("repo_name", "last_updated"), "repo_name")
     with_blob = stamped.join(contents.select("id", "content", "binary"), "id")
     return with_blob.select(F.col("id").alias("file_id"), "repo_name", "last_updated",

@@ -46,3 +46,8 @@ STDLIB_MODULES = (
 
 # Name of the catalog table over the lake.
 LAKE_TABLE = "repo_lake"
+
+# Buckets of the stored tables.  A load rewrites whole buckets, so more of them save
+# work as tables grow; each should still fill a file of some hundred megabytes.
+FILE_TABLE_BUCKETS = 64
+DATE_TABLE_BUCKETS = 8

@@ -1,27 +1,37 @@
 """Versioned Parquet tables.
 
 Plain Parquet has no MERGE and cannot overwrite a folder that the writing plan
-also reads.  A versioned table therefore writes every new state to its own
-folder under its root and then appends one row (version, folder) to the
-table's commit log, ``<root>/_log``, itself a small Parquet table written by
-Spark.  The current version is the log's newest row.  Readers never see a
-half-written version: until its log row exists they keep reading the previous
-one, and a stopped write leaves only a folder that no log row names.  Folder
-names carry a random suffix, so a restarted write never collides with the
-leftovers of a stopped one.
+also reads.  A versioned table therefore writes every new state to a folder of its
+own and then commits it with one small Parquet table, ``<root>/_log/version=<n>``,
+that lists the folders in which the version's rows lie.  The current version is the
+newest one committed.  Readers never see a half-written version, and a stopped write
+leaves only a folder that no commit names.  Folder names carry a random suffix, so
+a restarted write never collides with the leftovers of a stopped one.
+
+A table can be divided into buckets by a key.  A load then rewrites only the buckets
+that it touches, and the new version shares the files of all others with the one before.
+
+Two writers may start from the same version.  Both would commit the same number, so the
+second one fails with ``ConflictError`` and has to start again from the new version.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 LOG = "_log"
-LOG_SCHEMA = "version bigint, folder string, committed_at timestamp"
+# One row for each bucket of a version; ``bucket`` is NULL for a version without buckets or rows.
+LOG_SCHEMA = "version bigint, folder string, bucket int, buckets int, n_rows bigint, committed_at timestamp"
+
+
+class ConflictError(RuntimeError):
+    """Another writer has committed since this one read the table."""
 
 
 def read_or_none(spark: SparkSession, schema, path: str) -> DataFrame | None:
@@ -38,61 +48,113 @@ def read_or_none(spark: SparkSession, schema, path: str) -> DataFrame | None:
 
 
 class VersionedTable:
-    """A Parquet table stored as immutable versions under one root."""
+    """A Parquet table stored as immutable versions under one root.
+
+    ``bucket_by`` names the key of its buckets.  Their number holds for whole
+    tables written from now on; a partial write keeps that of the stored table.
+    """
 
     def __init__(self, spark: SparkSession, root: str, schema: StructType,
-                 partition_by: tuple[str, ...] = ()):
+                 partition_by: tuple[str, ...] = (), bucket_by: str | None = None, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
         self.schema = schema
         self.partition_by = tuple(partition_by)
+        self.bucket_by = bucket_by
+        self.buckets = buckets
 
-    def _log(self) -> DataFrame | None:
-        return read_or_none(self.spark, LOG_SCHEMA, f"{self.root}/{LOG}")
+    def log(self) -> DataFrame:
+        """All commits, one row for each version and bucket."""
+        log = read_or_none(self.spark, LOG_SCHEMA, f"{self.root}/{LOG}")
+        return self.spark.createDataFrame([], LOG_SCHEMA) if log is None else log
 
-    def _newest(self):
-        log = self._log()
-        if log is None:
-            return None
-        return log.orderBy(F.col("version").desc()).limit(1).first()
+    def _entries(self, version: int | None = None) -> list:
+        """The log rows of one version, by default the newest; at most one per bucket."""
+        log = self.log()
+        wanted = log.agg(F.max("version")).scalar() if version is None else F.lit(version)
+        return log.where(F.col("version") == wanted).collect()
 
     def current_version(self) -> int | None:
         """Newest committed version, or None when the table does not exist."""
-        row = self._newest()
-        return None if row is None else row["version"]
+        return self.log().agg(F.max("version")).first()[0]
 
     def exists(self) -> bool:
         return self.current_version() is not None
 
     def current_path(self) -> str | None:
-        row = self._newest()
-        return None if row is None else f"{self.root}/{row['folder']}"
-
-    def read(self) -> DataFrame:
-        """The current version, read with the declared schema."""
-        path = self.current_path()
-        if path is None:
-            raise FileNotFoundError(f"no committed version under {self.root}")
+        """Folder of the current version of a table without buckets."""
+        entries = self._entries()
+        return f"{self.root}/{entries[0]['folder']}" if entries else None
+
+    def buckets_of(self, df: DataFrame) -> list[int]:
+        """Buckets of the current version into which rows of ``df`` fall."""
+        count = self._entries()[0]["buckets"]
+        return [r["bucket"] for r in df.select(self._bucket(count)).distinct().collect()]
+
+    def _bucket(self, count: int) -> Column:
+        return F.pmod(F.xxhash64(self.bucket_by), F.lit(count)).cast("int").alias("bucket")
+
+    def read(self, version: int | None = None, buckets: Sequence[int] | None = None) -> DataFrame:
+        """The current or an earlier version, or some of its buckets, with the declared schema."""
+        entries = self._entries(version)
+        if not entries:
+            raise FileNotFoundError(f"no committed version {version or ''} under {self.root}")
         reader = self.spark.read.schema(self.schema)
+        if self.bucket_by:
+            paths = [f"{self.root}/{e['folder']}/bucket={e['bucket']}" for e in entries
+                     if e["bucket"] is not None and (buckets is None or e["bucket"] in buckets)]
+            return reader.parquet(*paths) if paths else self.spark.createDataFrame([], self.schema)
+        path = f"{self.root}/{entries[0]['folder']}"
         if self.partition_by:
             reader = reader.option("basePath", path)
         return reader.parquet(path)
 
-    def write(self, df: DataFrame, files_per_partition: int | None = None) -> int:
-        """Write ``df`` as a new version, commit it, and return its number."""
-        number = (self.current_version() or 0) + 1
+    def write(self, df: DataFrame, files_per_partition: int | None = None, base: int | None = None,
+              buckets: Sequence[int] | None = None) -> int:
+        """Write ``df`` as the version after ``base``, commit it, and return its number.
+
+        ``base`` is the version that ``df`` was computed from, by default the current one.  With
+        ``buckets``, ``df`` replaces just these, and the version shares all others with ``base``.
+        """
+        base = self.current_version() if base is None else base
+        number = (base or 0) + 1
         folder = f"v={number}-{uuid.uuid4().hex[:8]}"
         path = f"{self.root}/{folder}"
-        out = df.select(*self.schema.fieldNames())
-        if self.partition_by:
-            if files_per_partition == 1:
-                out = out.repartition(*self.partition_by)
-            else:
-                out = out.hint("rebalance", *self.partition_by)
-            out.write.mode("errorifexists").partitionBy(*self.partition_by).parquet(path)
-        else:
-            out.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame([(number, folder)], "version bigint, folder string")
-        (entry.withColumn("committed_at", F.current_timestamp())
-         .coalesce(1).write.mode("append").parquet(f"{self.root}/{LOG}"))
+        out, layout = df.select(*self.schema.fieldNames()), self.partition_by
+        kept, count = [], None
+        if self.bucket_by:
+            kept = [] if buckets is None else [e for e in self._entries(base) if e["bucket"] not in (None, *buckets)]
+            count = self.buckets if buckets is None else self._entries(base)[0]["buckets"]
+            out, layout = out.withColumn("bucket", self._bucket(count)), ("bucket",)
+        if layout:
+            out = out.repartition(*layout) if files_per_partition == 1 else out.hint("rebalance", *layout)
+        out.write.mode("errorifexists").partitionBy(*layout).parquet(path)
+        # Only the files' footers are read to count the rows.
+        written = self.spark.read.schema("bucket int").parquet(path)
+        counts = [(r["bucket"], r["n"]) for r in written.groupBy("bucket").agg(F.count("*").alias("n")).collect()]
+        entries = [(folder, bucket, count, n) for bucket, n in counts or [(None, 0)]]
+        self._commit(number, entries + [(e["folder"], e["bucket"], count, e["n_rows"]) for e in kept])
         return number
+
+    def _commit(self, number: int, entries: list[tuple]) -> None:
+        log = self.spark.createDataFrame(entries, "folder string, bucket int, buckets int, n_rows bigint")
+        try:
+            (log.withColumn("committed_at", F.current_timestamp()).coalesce(1)
+             .write.mode("errorifexists").parquet(f"{self.root}/{LOG}/version={number}"))
+        except AnalysisException as error:
+            if "PATH_ALREADY_EXISTS" in str(error):
+                raise ConflictError(f"version {number} of {self.root} was committed by another writer") from error
+            raise
+
+    def superseded(self) -> DataFrame:
+        """Folders that only earlier versions use: version, folder (with its root) and n_rows of that version.
+
+        A folder stays as long as the current version shares a bucket of it.
+        """
+        log = self.log()
+        current = log.where(F.col("version") == log.agg(F.max("version")).scalar())
+        own = F.concat(F.lit("v="), F.col("version"), F.lit("-"))
+        folders = log.where(F.col("folder").startswith(own)).select("version", "folder").distinct()
+        sizes = log.groupBy("version").agg(F.sum("n_rows").alias("n_rows"))
+        return (folders.join(current.select("folder"), "folder", "left_anti").join(sizes, "version")
+                .select("version", F.concat(F.lit(f"{self.root}/"), "folder").alias("folder"), "n_rows"))

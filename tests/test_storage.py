@@ -12,7 +12,7 @@ from repolake.operators import incremental, quality
 from repolake.plans import build, datasets
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import Sources
-from repolake.sources.versioned import VersionedTable
+from repolake.sources.versioned import ConflictError, VersionedTable
 from tests import fixture
 
 AS_OF = dt.date(2023, 6, 1)
@@ -164,3 +164,58 @@ def test_each_declared_check_fires_alone(spark):
             out = {(r["model"], r["column_name"], r["rule"]): r["failures"]
                    for r in quality.run_checks(frames(model, rows)).collect()}
             assert {k for k, v in out.items() if v} == {(model, column, "unique")}
+
+
+def dates(spark, *rows):
+    return spark.createDataFrame([(name, dt.date(2022, 1, day)) for name, day in rows], schemas.REPO_LAST_UPDATED)
+
+
+def data_files(table, version=None):
+    return {r[0] for r in table.read(version).select("_metadata.file_path").distinct().collect()}
+
+
+def test_load_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), schemas.REPO_LAST_UPDATED, bucket_by="repo_name", buckets=16)
+    table.write(dates(spark, *((f"r{i}", 1) for i in range(200))))
+    full = dates(spark, ("r7", 5), ("new", 5))
+    build.load_keyed(table, full, lambda stored: incremental.newer_than_mark(full, stored), ["repo_name"], unique_keys=True)
+    assert {tuple(r) for r in table.read().collect()} == {(f"r{i}", dt.date(2022, 1, 5 if i == 7 else 1)) for i in range(200)} | {
+        ("new", dt.date(2022, 1, 5))}
+    touched = table.buckets_of(full)
+    before, after = data_files(table, 1), data_files(table, 2)
+    assert len(before) == len(after) == 16 and len(before - after) == len(touched) <= 2
+    assert table.read(1).where("last_updated > '2022-01-01'").isEmpty()
+    assert table.superseded().isEmpty()  # the current version still shares most of the first folder
+    table.write(full)
+    assert sorted((r["version"], r["n_rows"]) for r in table.superseded().collect()) == [(1, 200), (2, 201)]
+
+
+def test_second_of_two_writers_fails_and_can_retry(spark, tmp_path):
+    one, two = (VersionedTable(spark, str(tmp_path / "t"), schemas.REPO_LAST_UPDATED, bucket_by="repo_name", buckets=4)
+                for _ in range(2))
+    one.write(dates(spark, ("a", 1)))
+    base = two.current_version()
+    one.write(dates(spark, ("a", 2)))
+    with pytest.raises(ConflictError):
+        two.write(dates(spark, ("a", 3)), base=base)
+    assert one.read().first()["last_updated"].day == 2
+    tries = []
+
+    def newer(stored):
+        tries.append(stored.count())
+        if len(tries) == 1:  # another load commits while this one computes its rows
+            one.write(dates(spark, ("a", 2), ("b", 4)))
+        return incremental.newer_than_mark(dates(spark, ("c", 9)), stored)
+
+    table = build.load_keyed(two, dates(spark, ("c", 9)), newer, ["repo_name"], unique_keys=True)
+    assert sorted((r[0], r[1].day) for r in table.collect()) == [("a", 2), ("b", 4), ("c", 9)] and tries == [1, 2]
+
+
+def test_empty_delta_keeps_all_rows(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path / "t"), schemas.REPO_LAST_UPDATED, bucket_by="repo_name")
+    table.write(dates(spark))
+    assert table.read().isEmpty()
+    full = dates(spark, ("a", 1))
+    for _ in range(2):
+        build.load_keyed(table, full, lambda stored: incremental.newer_than_mark(full, stored), ["repo_name"], unique_keys=True)
+    assert table.current_version() == 3 and table.read().count() == 1

@@ -77,6 +77,25 @@ def run_checks(tables: Mapping[str, DataFrame],
     return reduce(DataFrame.unionByName, parts)
 
 
+def set_aside(df: DataFrame, model: str, checks: Mapping[str, TableChecks] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split a table into the rows that pass all checks of ``model`` and those that break one.
+
+    A NULL breaks a not-null check, and every row of a repeated value breaks a uniqueness check.  A broken
+    row comes once for each check, as (model, column_name, rule, row) with the row as JSON.
+    """
+    spec = (STANDARD_CHECKS if checks is None else checks)[model]
+    broken = [(column, "not_null", df.where(F.col(column).isNull())) for column in spec.not_null]
+    kept = df.dropna(subset=list(spec.not_null)) if spec.not_null else df
+    for column in spec.unique:
+        repeated = repeated_values(df, column).select(column)
+        broken.append((column, "unique", df.join(repeated, column, "left_semi")))
+        kept = kept.join(repeated, column, "left_anti")
+    as_json = F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row")
+    parts = [rows.select(F.lit(model).alias("model"), F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), as_json)
+             for column, rule, rows in broken]
+    return kept.select(df.columns), reduce(DataFrame.unionByName, parts)
+
+
 def enforce(results: DataFrame) -> list:
     """Collect the (few) check rows and raise if any check failed."""
     rows = results.collect()

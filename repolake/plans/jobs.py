@@ -3,14 +3,16 @@ tables and returns the job's result as a DataFrame.
 
 Jobs over the lake compute the lake's rows from the raw tables in the same
 plan (exactly what the published lake holds), so a report needs no prior
-write; jobs that publish or read back storage write under the shared folder
-named by ``spark.checkpoint.dir``.  All jobs use the standard build
+write.  Jobs that store a table, an export or the lake keep it under the shared folder
+named by ``spark.checkpoint.dir``, in a place of its own for each folder of raw tables.  The next
+run finds it there and replaces it.  All jobs use the standard build
 parameters: as_of 2023-06-01 and the first quarter of 2022.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +23,6 @@ from repolake.plans import activity, build, contributors, datasets, history, rep
 from repolake.session import checkpoint_root, scratch_dir
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import Sources
-from repolake.sources.versioned import VersionedTable
 
 AS_OF = settings.STANDARD_AS_OF
 # Unix seconds of the first instant of 2022-01-01 and of 2022-04-01 (UTC).
@@ -62,9 +63,15 @@ def _filenames(spark: SparkSession, root: str) -> DataFrame:
     return datasets.python_filenames(_lake(spark, root))
 
 
+def stored_tables(spark: SparkSession, root: str) -> build.BuildLayout:
+    """Where the jobs keep what they store for this folder of raw tables."""
+    place = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    return build.BuildLayout(f"{checkpoint_root(spark)}/repolake/stored/{place}")
+
+
 def _written_lake(spark: SparkSession, root: str) -> str:
-    """Write the standard lake under a new shared folder; return that folder."""
-    folder = scratch_dir(spark, "lake")
+    """Write the standard lake in place of the one before it; return its folder."""
+    folder = stored_tables(spark, root).lake
     lake_io.write_lake(spark, _sample(_sources(spark, root)), folder)
     return folder
 
@@ -79,22 +86,22 @@ def python_repos(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repo_last_updated(spark: SparkSession, root: str) -> DataFrame:
-    """Newest commit day per Python repository, stored as a keyed table."""
-    store = VersionedTable(spark, scratch_dir(spark, "repo_last_updated"), schemas.REPO_LAST_UPDATED)
+    """Newest commit day per Python repository, stored for later loads."""
+    store = build.dated_store(spark, stored_tables(spark, root))
     store.write(_dated(_sources(spark, root)))
     return store.read()
 
 
 def repo_file_contents(spark: SparkSession, root: str) -> DataFrame:
     """Master-branch files of the dated repositories, stored for later loads."""
-    store = VersionedTable(spark, scratch_dir(spark, "repo_file_contents"), schemas.FILE_CONTENTS)
+    store = build.files_store(spark, stored_tables(spark, root))
     store.write(_file_contents(_sources(spark, root)))
     return store.read()
 
 
 def sample_file_contents(spark: SparkSession, root: str) -> DataFrame:
     """Files of repositories last updated in the first quarter of 2022."""
-    store = VersionedTable(spark, scratch_dir(spark, "sample"), schemas.FILE_CONTENTS)
+    store = build.sample_store(spark, stored_tables(spark, root))
     store.write(_sample(_sources(spark, root)))
     return store.read()
 
@@ -105,8 +112,8 @@ def sample_file_contents_test_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def export_sample_parquet(spark: SparkSession, root: str) -> DataFrame:
-    """Export the sample as flat Parquet, replacing the folder, and read it back."""
-    return lake_io.export_parquet(spark, _sample(_sources(spark, root)), scratch_dir(spark, "export"))
+    """Export the sample as flat Parquet in place of the export before it, and read it back."""
+    return lake_io.export_parquet(spark, _sample(_sources(spark, root)), stored_tables(spark, root).export)
 
 
 def date_partitioned_lake(spark: SparkSession, root: str) -> DataFrame:

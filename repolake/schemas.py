@@ -101,3 +101,11 @@ CHECK_RESULTS = T.StructType([
     T.StructField("rule", T.StringType()),
     T.StructField("failures", T.LongType()),
 ])
+
+# Rows that broke a check, as JSON.
+QUARANTINE = T.StructType([
+    T.StructField("model", T.StringType()),
+    T.StructField("column_name", T.StringType()),
+    T.StructField("rule", T.StringType()),
+    T.StructField("row", T.StringType()),
+])

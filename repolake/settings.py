@@ -44,6 +44,9 @@ STDLIB_MODULES = (
     "struct", "tempfile", "glob", "pickle", "io", "enum", "uuid",
 )
 
+# Catalog tables that hold the raw tables, where a build reads them by name.
+CATALOG_TABLES = {"repo_languages": "languages", "repo_commits": "commits", "repo_files": "files", "blob_contents": "contents"}
+
 # Name of the catalog table over the lake.
 LAKE_TABLE = "repo_lake"
 

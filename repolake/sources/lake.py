@@ -92,8 +92,9 @@ def register_lake_table(spark: SparkSession, root: str, name: str = settings.LAK
     return spark.table(name)
 
 
-def export_parquet(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` as one flat Parquet folder, replacing what it held, and
-    read it back with the file table's schema."""
-    df.select(*schemas.FILE_CONTENTS.fieldNames()).write.mode("overwrite").parquet(path)
-    return spark.read.schema(schemas.FILE_CONTENTS).parquet(path)
+def export_parquet(spark: SparkSession, df: DataFrame, root: str) -> DataFrame:
+    """Export ``df`` as one flat Parquet folder under ``root``, which replaces the export
+    before it for all readers, and read it back with the file table's schema."""
+    table = VersionedTable(spark, root, schemas.FILE_CONTENTS)
+    table.write(df)
+    return table.read()

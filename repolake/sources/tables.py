@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repolake import schemas
+from repolake import schemas, settings
 
 
 @dataclass(frozen=True)
@@ -47,9 +47,9 @@ class Sources:
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, tables: dict[str, str] | None = None) -> "Sources":
-        """The four tables from the catalog, by logical name or a given table
-        name, projected to the declared columns."""
-        tables = tables or {}
+        """The four tables from the catalog, by their usual or given table
+        names, projected to the declared columns."""
+        tables = settings.CATALOG_TABLES if tables is None else tables
         out = {}
         for name, schema in schemas.SOURCES.items():
             df = spark.table(tables.get(name, name))

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -158,3 +159,15 @@ class VersionedTable:
         sizes = log.groupBy("version").agg(F.sum("n_rows").alias("n_rows"))
         return (folders.join(current.select("folder"), "folder", "left_anti").join(sizes, "version")
                 .select("version", F.concat(F.lit(f"{self.root}/"), "folder").alias("folder"), "n_rows"))
+
+
+def obsolete_versions(tables: dict[str, VersionedTable]) -> DataFrame:
+    """Folders of old versions that no reader needs any more, for operations to remove.
+
+    One row for each table (by the given name) and superseded version: dataset, run (the version), folder and
+    n_rows (the rows which that version holds).  Without these folders all tables still read the same.  Readers
+    that opened a table before its last commit should have finished first.
+    """
+    return reduce(DataFrame.unionByName, [
+        table.superseded().select(F.lit(name).alias("dataset"), F.col("version").alias("run"), "folder", "n_rows")
+        for name, table in tables.items()])

@@ -3,16 +3,17 @@ layout, compaction, export and catalog registration."""
 
 import datetime as dt
 import os
+import shutil
 
 import pytest
 from pyspark.sql import functions as F
 
 from repolake import schemas, settings
 from repolake.operators import incremental, quality
-from repolake.plans import build, datasets
+from repolake.plans import build, datasets, jobs, publish
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import Sources
-from repolake.sources.versioned import ConflictError, VersionedTable
+from repolake.sources.versioned import ConflictError, VersionedTable, obsolete_versions
 from tests import fixture
 
 AS_OF = dt.date(2023, 6, 1)
@@ -148,6 +149,9 @@ def test_each_declared_check_fires_alone(spark):
         return {m: spark.createDataFrame(bad_rows if m == bad_model else rows, shapes[m])
                 for m, rows in good.items()}
 
+    for model, df in frames().items():
+        kept, broken = quality.set_aside(df, model)
+        assert kept.count() == len(good[model]) and broken.isEmpty()
     clean = {(r["model"], r["column_name"], r["rule"]): r["failures"]
              for r in quality.run_checks(frames()).collect()}
     assert len(clean) == 14 and not any(clean.values())
@@ -159,11 +163,15 @@ def test_each_declared_check_fires_alone(spark):
             out = {(r["model"], r["column_name"], r["rule"]): r["failures"]
                    for r in quality.run_checks(frames(model, rows)).collect()}
             assert {k for k, v in out.items() if v} == {(model, column, "not_null")}
+            kept, broken = quality.set_aside(frames(model, rows)[model], model)
+            assert [tuple(r)[:3] for r in broken.collect()] == [(model, column, "not_null")] and kept.count() == len(rows) - 1
         for column in spec.unique:
             rows = good[model] + [good[model][0]]
             out = {(r["model"], r["column_name"], r["rule"]): r["failures"]
                    for r in quality.run_checks(frames(model, rows)).collect()}
             assert {k for k, v in out.items() if v} == {(model, column, "unique")}
+            kept, broken = quality.set_aside(frames(model, rows)[model], model)
+            assert [tuple(r)[:3] for r in broken.collect()] == [(model, column, "unique")] * 2 and kept.count() == len(rows) - 2
 
 
 def dates(spark, *rows):
@@ -178,7 +186,7 @@ def test_load_rewrites_only_the_buckets_it_touches(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path / "t"), schemas.REPO_LAST_UPDATED, bucket_by="repo_name", buckets=16)
     table.write(dates(spark, *((f"r{i}", 1) for i in range(200))))
     full = dates(spark, ("r7", 5), ("new", 5))
-    build.load_keyed(table, full, lambda stored: incremental.newer_than_mark(full, stored), ["repo_name"], unique_keys=True)
+    build.load_keyed(table, lambda stored: incremental.newer_than_mark(full, stored), ["repo_name"], unique_keys=True)
     assert {tuple(r) for r in table.read().collect()} == {(f"r{i}", dt.date(2022, 1, 5 if i == 7 else 1)) for i in range(200)} | {
         ("new", dt.date(2022, 1, 5))}
     touched = table.buckets_of(full)
@@ -207,7 +215,7 @@ def test_second_of_two_writers_fails_and_can_retry(spark, tmp_path):
             one.write(dates(spark, ("a", 2), ("b", 4)))
         return incremental.newer_than_mark(dates(spark, ("c", 9)), stored)
 
-    table = build.load_keyed(two, dates(spark, ("c", 9)), newer, ["repo_name"], unique_keys=True)
+    table = build.load_keyed(two, newer, ["repo_name"], unique_keys=True)
     assert sorted((r[0], r[1].day) for r in table.collect()) == [("a", 2), ("b", 4), ("c", 9)] and tries == [1, 2]
 
 
@@ -217,5 +225,66 @@ def test_empty_delta_keeps_all_rows(spark, tmp_path):
     assert table.read().isEmpty()
     full = dates(spark, ("a", 1))
     for _ in range(2):
-        build.load_keyed(table, full, lambda stored: incremental.newer_than_mark(full, stored), ["repo_name"], unique_keys=True)
+        build.load_keyed(table, lambda stored: incremental.newer_than_mark(full, stored), ["repo_name"], unique_keys=True)
     assert table.current_version() == 3 and table.read().count() == 1
+
+
+def test_build_from_the_catalog_sets_rows_aside(spark, tmp_path):
+    """A repeated repository, and a file without a binary flag: both end in quarantine, and the build goes on."""
+    languages = fixture.LANGUAGES + [("a/two", [("Python", 1)])]
+    contents = [(i, text, None if i == fixture.H["2"] else flag) for i, text, flag in fixture.CONTENTS]
+    raw = Sources.read(spark, fixture.write_tables(spark, str(tmp_path / "raw"), languages=languages, contents=contents))
+    for name, table in settings.CATALOG_TABLES.items():
+        getattr(raw, name).createOrReplaceTempView(table)
+    root = str(tmp_path / "b")
+    args = ["--catalog", "--root", root, "--as-of", "2023-06-01", "--start", "2022-01-01", "--end", "2022-12-31", "--table", "clean_lake"]
+    assert build.main(args) == 1
+    root = args[2] = str(tmp_path / "c")
+    assert build.main([*args, "--set-aside"]) == 0
+    assert sorted((r["repo_name"], r["path"]) for r in spark.table("clean_lake").collect()) == [
+        ("a/late", "late.py"), ("a/one", "logo.png"), ("a/one", "setup.py")]
+    broken = VersionedTable(spark, build.BuildLayout(root).quarantine, schemas.QUARANTINE).read().collect()
+    assert sorted(tuple(r)[:3] for r in broken) == [("python_repos", "repo_name", "unique")] * 2 + [
+        ("repo_file_contents", "binary", "not_null")]
+    assert '"path":"pkg/__init__.py"' in broken[-1]["row"] or '"path":"pkg/__init__.py"' in "".join(r["row"] for r in broken)
+
+
+def test_lake_application_shows_only_the_last_export(spark, tmp_path):
+    rows = [("f1", "a/one", dt.date(2022, 3, 1), "x.py", None, None), ("f1", "a/one", dt.date(2022, 3, 1), "x.py", None, None),
+            ("f2", "a/two", dt.date(2021, 12, 31), "y.py", "import os", False)]
+    lake = str(tmp_path / "lake")
+    for name, part in (("first", rows), ("second", rows[:2])):
+        spark.createDataFrame(part, schemas.FILE_CONTENTS).write.parquet(str(tmp_path / name))
+        assert publish.main(["--input", str(tmp_path / name), "--output", lake]) == 0
+        found = sorted(tuple(r) for r in lake_io.read_lake(spark, lake).select("file_id", "content", "year", "month", "date").collect())
+        assert found == [("f1", None, 2022, 3, 1)] * 2 + [("f2", "import os", 2021, 12, 31)] * (len(part) - 2)
+    assert [name for name in os.listdir(lake_io.lake_table(spark, lake).current_path()) if "=" in name] == ["year=2022"]
+    assert spark.read.parquet(str(tmp_path / "first")).count() == 3
+
+
+def test_obsolete_folders_can_go(spark, tmp_path):
+    """Tables copied without the listed folders read the same."""
+    tables = {name: VersionedTable(spark, str(tmp_path / "all" / name), schemas.REPO_LAST_UPDATED, bucket_by="repo_name", buckets=4)
+              for name in ("one", "two")}
+    for table in tables.values():
+        table.write(dates(spark, ("a", 1), ("b", 1), ("c", 1), ("d", 1)))
+        table.write(dates(spark, ("e", 2)), buckets=table.buckets_of(dates(spark, ("e", 2))))
+    assert obsolete_versions(tables).isEmpty()
+    tables["two"].write(dates(spark, ("f", 3)))
+    listed = obsolete_versions(tables).collect()
+    assert sorted((r["dataset"], r["run"]) for r in listed) == [("two", 1), ("two", 2)]
+    gone = {os.path.basename(r["folder"]) for r in listed}
+    shutil.copytree(tmp_path / "all", tmp_path / "copy", ignore=lambda folder, names: gone & set(names))
+    for name, table in tables.items():
+        copy = VersionedTable(spark, str(tmp_path / "copy" / name), schemas.REPO_LAST_UPDATED, bucket_by="repo_name")
+        assert sorted(copy.read().collect()) == sorted(table.read().collect())
+
+
+def test_stored_jobs_replace_what_they_stored(spark, raw):
+    for _ in range(2):
+        assert jobs.repo_last_updated(spark, raw).count() == 3
+        assert jobs.export_sample_parquet(spark, raw).count() == jobs.date_partitioned_lake(spark, raw).count() == 6
+    stored = jobs.stored_tables(spark, raw)
+    store = build.dated_store(spark, stored)
+    assert store.current_version() == 2 and store.read().count() == 3
+    assert lake_io.read_lake(spark, stored.lake).count() == 6

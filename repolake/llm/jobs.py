@@ -91,7 +91,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     held_out = _id_class(3) == 1
     labels = _table(spark, folder, "labels").where(~held_out).select("doc_id", "toxic")
-    model = toxicity.train(docs.join(labels, "doc_id"))
+    model = toxicity.train(docs, labels)
     scored = toxicity.score(docs.withColumn("held_out", held_out), model)
     return scored.select("doc_id", "held_out", F.col("toxicity").alias("score"),
                          (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted"))

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,6 +33,17 @@ SPARE = 4
 MEMORY = 1_000_000
 
 
+class Table:
+    """Rows of one matrix by name."""
+
+    def __init__(self, names: list[str], rows: np.ndarray):
+        self.place, self.rows = {name: i for i, name in enumerate(names)}, rows
+
+    def get(self, name: str) -> np.ndarray | None:
+        place = self.place.get(name)
+        return None if place is None else self.rows[place]
+
+
 @dataclass
 class Model:
     """Logarithmic frequency in each language of known words and of n-grams.
@@ -40,8 +52,8 @@ class Model:
     a language's words that its other texts hold too.
     """
     languages: list[str]
-    words: dict[str, np.ndarray]
-    grams: dict[str, np.ndarray]
+    words: "Table"
+    grams: "Table"
     unseen: np.ndarray
     usual: np.ndarray
 
@@ -56,9 +68,9 @@ class Model:
             return known
         marked = f"<{word}>"
         for n in range(LONGEST, 0, -1):
-            found = [self.grams[g] for i in range(len(marked) - n + 1) if (g := marked[i:i + n]) in self.grams]
+            found = [p for i in range(len(marked) - n + 1) if (p := self.grams.place.get(marked[i:i + n])) is not None]
             if found:
-                return sum(found) / len(found)
+                return self.grams.rows[found].mean(axis=0)
         return np.zeros(len(self.languages), np.float32)
 
 
@@ -97,18 +109,19 @@ def train(labelled: DataFrame, max_rows: int = MAX_ROWS) -> Model:
                     .groupBy("kind", "gram", "lang").agg(F.sum("n").alias("n"), F.sum("held").alias("held")), "language-counts")
     sizes = {(r["kind"], r["lang"]): r["n"] for r in counts.where("kind > 0").groupBy("kind", "lang").agg(F.sum("n").alias("n")).collect()}
     languages = sorted(lang for kind, lang in sizes if kind == 1)
-    tables: list[dict[str, np.ndarray]] = []
+    tables: list[Table] = []
     unseen, usual = (np.zeros(len(languages)) for _ in range(2))
     place = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "gram"))
     for kind, size in ((1, MAX_WORDS), (0, MAX_GRAMS)):
         these = counts.where(F.col("kind") == kind)
         top = these.withColumn("place", place).where(F.col("place") <= max(1, size // max(1, len(languages)))).select("gram").distinct()
-        kept = (these.join(top, "gram", "left_semi").groupBy("gram")
-                .agg(F.map_from_entries(F.collect_list(F.struct("lang", F.struct("n", "held")))).alias("by")).orderBy("gram").collect())
-        table, held = (np.array([[r["by"][lang][i] if lang in r["by"] else 0 for lang in languages] for r in kept], np.float32)
-                       .reshape(len(kept), len(languages)) for i in range(2))
+        kept = these.join(top, "gram", "left_semi").select("gram", "lang", "n", "held").toArrow()
+        names = pc.unique(kept["gram"]).sort()
+        at = (pc.index_in(kept["gram"], names).to_numpy(), pc.index_in(kept["lang"], pa.array(languages, pa.string())).to_numpy())
+        table, held = (np.zeros((len(names), len(languages)), np.float32) for _ in range(2))
+        table[at], held[at] = kept["n"].to_numpy(), kept["held"].to_numpy()
         total = table.sum(axis=0) + 0.1 * len(table) + 1
-        tables.append(dict(zip((r["gram"] for r in kept), np.log((table + 0.1) / total).astype(np.float32), strict=True)))
+        tables.append(Table(names.to_pylist(), np.log((table + 0.1) / total).astype(np.float32)))
         if kind == 1:
             unseen = np.log(0.1 / total)
             usual = (table * (held > 1)).sum(axis=0) / np.array([sizes[1, lang] for lang in languages])

@@ -199,16 +199,20 @@ class Model:
     weights: dict[str, np.ndarray]
 
 
-def train(labelled: DataFrame, max_rows: int = MAX_ROWS, folds: int = 5) -> Model:
-    """Fit a model on the columns ``text`` and ``toxic`` (0 or 1).
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS, folds: int = 5) -> Model:
+    """Fit a model on the texts of ``docs`` whose doc_id has a label ``toxic`` (0 or 1) in ``labels``.
 
-    At most ``max_rows`` different rows are used, chosen by their hash; the driver holds
-    only these.  Rows with a null text or label are ignored.  The odds that
+    At most ``max_rows`` different texts are used, chosen by their hash before any text is moved; the
+    driver holds only these.  Null texts, labels and ids are ignored.  The odds that
     describe a text while the network learns come from the other ``folds``,
     so it learns how far to trust them.  Of each text it learns the most suspicious window.
     """
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna()
-    sample = draw(rows, max_rows).orderBy(F.xxhash64("text", "toxic")).limit(max_rows).toPandas().sort_values(["text", "toxic"])
+    marked = docs.where("text IS NOT NULL").select("doc_id", "text", F.xxhash64("text").alias("mark"))
+    known = marked.select("doc_id", "mark").join(labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna(), "doc_id")
+    chosen = draw(known.select("mark", "toxic"), max_rows).orderBy(F.xxhash64("mark", "toxic")).limit(max_rows).toPandas()
+    marks = docs.sparkSession.createDataFrame([(m,) for m in set(chosen["mark"].tolist())], "mark long")
+    texts = marked.select("mark", "text").join(F.broadcast(marks), "mark").dropDuplicates(["mark"]).toPandas()
+    sample = chosen.merge(texts, on="mark").sort_values(["text", "toxic"])
     labels = sample["toxic"].to_numpy(np.float32)
     texts = [_WORD.findall(t.lower()) for t in sample["text"]]
     if not any(texts):

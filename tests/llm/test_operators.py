@@ -246,11 +246,17 @@ def test_a_rare_language_is_learned_from_a_large_table(spark):
     assert {r["lang_pred"] for r in language_id.identify(tests, model).collect()} == {"bb"}
 
 
+def learn(spark, table, *size):
+    """A model of labelled texts, whose labels come as a table of their own."""
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(table)], "doc_id long, text string, toxic int")
+    return toxicity.train(rows.select("doc_id", "text"), rows.select("doc_id", "toxic"), *size)
+
+
 def test_toxicity_of_held_out_texts_and_gradients(spark):
     rng = random.Random(6)
     marked = lambda toxic: made_up(rng, ["ka", "lo", "mi", "tu"], 40) + (" xubad kalo xuworse" if toxic else "") + made_up(rng, ["ka"], 9)
     table = [(marked(i % 4 == 0), int(i % 4 == 0)) for i in range(400)]
-    model = toxicity.train(spark.createDataFrame(table[:250] + [(None, 1)], "text string, toxic int"))
+    model = learn(spark, table[:250] + [(None, 1), (table[0][0], None)])
     found = toxicity.score(spark.createDataFrame([*table[250:], (None, 0), ("", 0)], "text string, toxic int"), model).collect()
     assert sum((r["toxicity"] >= 0.7) == r["toxic"] for r in found) >= 0.95 * len(found)
 
@@ -274,13 +280,13 @@ def test_toxicity_learns_from_few_different_texts(spark, monkeypatch):
     rng = random.Random(9)
     texts = [made_up(rng, ["ka", "lo", "mi", "tu"], 20) for _ in range(400)]
     for table, size in ((texts[:10] * 100, 500), (texts, 100)):
-        toxicity.train(spark.createDataFrame([(t, len(t) % 2) for t in table], "text string, toxic int"), size)
+        learn(spark, [(t, len(t) % 2) for t in table], size)
     assert len(learned[0]) == 10 and 50 < len(learned[1]) <= 100
 
 
 def test_every_operator_takes_an_empty_table(spark, docs):
     none = docs.limit(0)
-    model = toxicity.train(none.select("text", F.lit(1).alias("toxic")))
+    model = toxicity.train(none, none.select("doc_id", F.lit(1).alias("toxic")))
     results = [sharding.shard_by_size(none), line_dedup.dedup_lines(none), minhash.near_duplicates(none),
                byte_bpe.encode(none, vocabulary("byte_bpe_multi_50k.tiktoken")), simhash.fingerprint_documents(none),
                packing.pack_documents(none, vocabulary("byte_bpe_50k.tiktoken")), toxicity.score(none, model),

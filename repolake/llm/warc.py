@@ -62,7 +62,7 @@ def _parsed(text: Column) -> dict[str, Column]:
     value = lambda name: F.nullif(F.regexp_extract(head, rf"(?im)^{name}:[ \t]*([^\r\n]*)", 1), F.lit(""))
     page = lambda name: F.regexp_extract(value(name), r"^<urn:page:(-?\d+)>$", 1).try_cast("long")
     length = value("Content-Length").try_cast("long")
-    http = F.when(length > 0, F.octet_length(F.substring_index(F.substring(text, F.length(head) + 5, 1 << 16), END, 1)) + 4)
+    http = F.when(length > 0, F.octet_length(F.substring_index(F.substr(text, F.length(head) + 5), END, 1)) + 4)
     skip = F.octet_length(head) + 4 + F.coalesce(http, F.lit(0))
     payload = F.substring(text.cast("binary"), skip + 1, (length - F.coalesce(http, F.lit(0))).cast("int"))
     return {"page_id": page("WARC-Record-ID"), "record_type": value("WARC-Type"), "refers_to": page("WARC-Refers-To"),
@@ -71,7 +71,7 @@ def _parsed(text: Column) -> dict[str, Column]:
 
 
 def _linked_runs(candidates: DataFrame) -> DataFrame:
-    """Which candidates the chain from the start of each file reaches.
+    """Add ``reached``: whether the chain from the start of the file reaches a candidate.
 
     Candidates that each name the next one as successor form a run.  A file has one run unless a
     payload holds MAGIC.  Between runs the pointers are doubled in every round.
@@ -90,38 +90,44 @@ def _linked_runs(candidates: DataFrame) -> DataFrame:
         second = hops.select("file", F.col("run").alias("to"), F.col("to").alias("end"), F.col("from").alias("last"))
         hops = stored(hops.join(second, ["file", "to"]).select("file", "run", F.col("end").alias("to"),
                                                                F.col("last").alias("from")), "warc-hops")
-    return runs.join(reached, ["file", "run"]).where(F.col("offset") >= F.col("from")).drop("run", "from")
+    return (runs.join(reached, ["file", "run"], "left")
+            .withColumn("reached", F.coalesce(F.col("offset") >= F.col("from"), F.lit(False))).drop("run", "from"))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """Read all records of the archives in ``folder``.
+    """Read all records of the archives in ``folder``, which are not compressed.
 
     Returns page_id, payload_bytes, payload_digest (hexadecimal SHA-1), record_type
-    and refers_to.  A revisit has the payload of the page that it refers to.
+    and refers_to.  A revisit has the payload of the page that it refers to.  What is no
+    record is left out, and archives without records give no rows.
     """
-    text = F.col("value")
-    pieces = stored(spark.read.option("lineSep", MAGIC).text(folder)
-                    .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("part"),
-                            F.monotonically_increasing_id().alias("nth"), text,
-                            F.octet_length(text).alias("bytes"), F.struct(*(c.alias(n) for n, c in _parsed(text).items()))
-                            .alias("found")), "warc-pieces")
+    text, file = F.col("value"), F.col("_metadata.file_path").alias("file")
+    scan = spark.read.option("lineSep", MAGIC).text(folder)
+    # Texts stay in the archives; each piece is known by its hash.
+    pieces = scan.select(file, F.col("_metadata.file_block_start").alias("part"), F.monotonically_increasing_id().alias("nth"),
+                         F.octet_length(text).alias("bytes"), F.xxhash64(text).alias("mark"),
+                         F.struct(*(c.alias(n) for n, c in _parsed(text).items())).alias("found"))
     in_file = Window.partitionBy("file").orderBy("part", "nth")
     # Each piece but the first of a file follows MAGIC, which is where its record would start.
     start = F.sum(F.col("bytes") + len(MAGIC)).over(in_file) - F.col("bytes") - 2 * len(MAGIC)
-    placed = (pieces.select("file", "part", "nth", "bytes", "found", start.alias("offset")).where("offset >= 0")
+    placed = (stored(pieces, "warc-pieces").select("file", "mark", "bytes", "found", start.alias("offset")).where("offset >= 0")
               .withColumn("successor", F.col("offset") + F.col("found.size"))
               .withColumn("next", F.col("offset") + F.col("bytes") + len(MAGIC)))
-    candidates = stored(placed, "warc-candidates")
-    records = stored(_linked_runs(candidates), "warc-records")
-    # A record that reaches beyond its piece holds MAGIC itself: put its pieces together.
-    long = records.where("successor > next").select("file", F.col("offset").alias("record"), F.col("successor").alias("end"))
-    parts = candidates.join(long, "file").where("offset >= record and offset < end").select("file", "part", "nth", "record")
-    whole = (pieces.select("file", "part", "nth", "value").join(parts, ["file", "part", "nth"])
-             .groupBy("file", "record").agg(F.array_sort(F.collect_list(F.struct("part", "nth", "value"))).alias("all"))
-             .select(F.array_join(F.col("all.value"), MAGIC).alias("value")))
+    # A record that reaches beyond its piece holds MAGIC itself.  Its pieces are all up to the next record.
+    before = Window.partitionBy("file").orderBy("offset")
+    record = F.last(F.when(F.col("reached"), F.struct("offset", "successor", "next")), ignorenulls=True).over(before)
+    linked = stored(_linked_runs(placed).withColumn("record", record), "warc-records")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
-    found = (records.where("successor <= next").select("found.*").select(columns)
-             .unionByName(whole.select(*(c.alias(n) for n, c in _parsed(text).items())).select(columns)))
+    found = linked.where("reached and successor <= next").select("found.*").select(columns)
+    parts = linked.where("record.successor > record.next and offset < record.successor").select("file", "mark", "offset", "record")
+    if not parts.isEmpty():
+        # Read their texts again and put them together.  Equal pieces are interchangeable.
+        texts = (scan.select(file, F.xxhash64(text).alias("mark"), text)
+                 .join(parts.select("file", "mark").distinct(), ["file", "mark"], "left_semi").dropDuplicates(["file", "mark"]))
+        whole = (parts.join(texts, ["file", "mark"]).groupBy("file", "record.offset")
+                 .agg(F.array_sort(F.collect_list(F.struct("offset", "value"))).alias("all"))
+                 .select(F.array_join(F.col("all.value"), MAGIC).alias("value")))
+        found = found.unionByName(whole.select(*(c.alias(n) for n, c in _parsed(text).items())).select(columns))
     found = stored(found, "warc-found")
     # Most pages may refer to one response, so its revisits are spread over several tasks.
     revisit = F.col("record_type").eqNullSafe("revisit")

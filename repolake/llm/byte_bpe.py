@@ -25,6 +25,8 @@ from repolake.llm.vocabulary import load_ranks
 MAX_PIECES = 1_000_000
 # Slots of the literal rank map, and how far a token id shifts within a key.
 SLOTS, ID_BITS = 262_147, 17
+# Stands for the rank of two tokens that don't merge.
+NONE = (1 << ID_BITS) - 1
 
 
 def _homes(a: int, b: int) -> tuple[int, int]:
@@ -37,7 +39,7 @@ def rank_map(ranks: dict[bytes, int]) -> str:
 
     Spark searches a map literal from its start, so this one is a flat array
     with two possible slots for each pair (cuckoo hashing).  An entry holds the pair
-    and the rank in ID_BITS bits each.
+    and the rank in ID_BITS bits each.  Free slots hold a number that no entry reaches.
     """
     table = [-1] * SLOTS
     for token, rank in ranks.items():
@@ -54,20 +56,21 @@ def rank_map(ranks: dict[bytes, int]) -> str:
                 slot = sum(_homes(pair >> ID_BITS, pair % (1 << ID_BITS))) - slot
             else:
                 raise ValueError("the rank map is too full")
-    return _literal(table, "long")
+    return _literal([(1 << 62) if entry < 0 else entry for entry in table], "long")
 
 
 def _literal(values: list[int], kind: str) -> str:
     return f"from_json('{json.dumps(values, separators=(',', ':'))}', 'array<{kind}>')"
 
 
-def _merge_rank(a: str, b: str) -> str:
-    """SQL for the rank of the token that ``a`` and ``b`` merge to, null if they don't."""
-    first, second = (f"get(rank_map, cast((cast({a} as long) * {x} + cast({b} as long) * {y}) % {SLOTS} as int))"
+def _entry(a: str, b: str) -> str:
+    """SQL for token ``a`` as the fold holds it: above its id stands the rank of its merge with ``b``, or NONE.
+
+    An entry of the map differs from its pair in the rank's bits alone, and any other entry in higher ones.
+    """
+    first, second = (f"get(rank_map, cast(({a} * {x}L + {b} * {y}L) % {SLOTS} as int)) ^ (({a} * {1 << ID_BITS} + {b}) * {1 << ID_BITS})"
                      for x, y in ((31, 65537), (40503, 7)))
-    pair = f"(cast({a} as long) * {1 << ID_BITS} + {b})"
-    return (f"cast(case when shiftright({first}, {ID_BITS}) = {pair} then {first} % {1 << ID_BITS} "
-            f"when shiftright({second}, {ID_BITS}) = {pair} then {second} % {1 << ID_BITS} end as int)")
+    return f"(least({first}, {second}, {NONE}L) * {1 << ID_BITS} + {a})"
 
 
 def _let(name: str, value: str, body: str) -> str:
@@ -75,18 +78,16 @@ def _let(name: str, value: str, body: str) -> str:
     return f"get(transform(array({value}), {name} -> {body}), 0)"
 
 
-# The fold keeps the tokens so far and the rank of each neighbouring pair (null
-# where they don't merge), and merges the first pair of least rank until none is left.
-_MERGE = _let("p", "cast(array_position(s.ranks, least) as int)", f"""named_struct(
-    'ids', concat(slice(s.ids, 1, p - 1), array(least), slice(s.ids, p + 2, size(s.ids))),
-    'ranks', concat(slice(s.ranks, 1, greatest(p - 2, 0)),
-        if(p > 1, array({_merge_rank("get(s.ids, p - 2)", "least")}), cast(array() as array<int>)),
-        if(p < size(s.ranks), array({_merge_rank("least", "get(s.ids, p + 1)")}), cast(array() as array<int>)),
-        slice(s.ranks, p + 2, size(s.ranks))))""")
-_START = _let("t", "transform(word, b -> get(byte_ids, b))", f"""named_struct('ids', t,
-    'ranks', zip_with(slice(t, 1, size(t) - 1), slice(t, 2, size(t)), (a, b) -> {_merge_rank("a", "b")}))""")
-FOLD = f"""aggregate(word, {_START},
-    (s, _) -> {_let("least", "array_min(s.ranks)", f"if(least is null, s, {_MERGE})")}, s -> s.ids)"""
+# The fold keeps one number for each token: its id, and above it the rank of its merge with the next
+# one.  The least number is the next merge, and its rank is the id of the merged token.
+_ID = f"% {1 << ID_BITS}"
+_NEW = _entry("new", f"(get(s, p + 1) {_ID})")
+_MERGE = _let("p", "cast(array_position(s, least) as int)", _let("new", f"shiftright(least, {ID_BITS})", f"""if(p > 1,
+    concat(slice(s, 1, p - 2), array({_entry(f"(get(s, p - 2) {_ID})", "new")}, {_NEW}), slice(s, p + 2, size(s))),
+    concat(array({_NEW}), slice(s, 3, size(s))))"""))
+_START = _let("t", "transform(word, b -> get(byte_ids, b))", f"zip_with(t, slice(t, 2, size(t)), (a, b) -> {_entry('a', 'b')})")
+FOLD = f"""aggregate(word, {_START}, (s, _) -> {_let("least", "array_min(s)", f"if(least >= {NONE << ID_BITS}, s, {_MERGE})")},
+    s -> transform(s, x -> cast(x {_ID} as int)))"""
 
 
 def encode_words(ranks: dict[bytes, int], column: str) -> Column:
@@ -94,7 +95,7 @@ def encode_words(ranks: dict[bytes, int], column: str) -> Column:
 
     The literals are bound to names, so that the plan holds each of them once.
     """
-    byte_ids = _literal([ranks[bytes([b])] for b in range(256)], "int")
+    byte_ids = _literal([ranks[bytes([b])] for b in range(256)], "long")
     each = _let("byte_ids", byte_ids, f"transform({column}, word -> {FOLD})")
     return F.expr(_let("rank_map", rank_map(ranks), each))
 

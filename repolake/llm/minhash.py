@@ -7,34 +7,30 @@ candidates, and candidates are linked only if their full shingle sets are
 similar enough.  Documents with equal sets are treated as one throughout.
 
 Not all pairs of a key's documents are compared.  One of them, the hub, is compared
-with all others, and each gets a list of edits: the shingles that it or the hub
-has alone.  Two documents of which one is not linked with the hub can only be similar
-enough if they share edits, so only those that share one are compared next.
+with all others, which already joins most groups.  Where documents of one key still belong to
+different groups, their signatures (a byte of each MinHash) are compared inside
+the task, and only pairs whose signatures are close go on to be confirmed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repolake.llm.streams import runs
 from repolake.llm.text import blocks, fold_ascii, mix, span_hashes, words
 from repolake.operators.graph import connected_components
 from repolake.session import checkpoint_root, numbered, stored
 
-BANDS, ROWS = 10, 2
-# A null doc_id counts as one id that comes after all others.
-NO_ID = (1 << 63) - 1
-# Buckets of edits with up to so many documents compare them all; larger ones take a hub of their own.
+BANDS, ROWS = 12, 3
+# Signatures are compared with those of at least so many documents that follow in the order of a key.
 SMALL = 256
-# Edits under which a document is listed: for pairs of one document near the hub and one that is
-# not (mixed), and for pairs of two that are not.
-LISTED = """concat(transform(slice(edits, 1, width), e -> named_struct('mixed', near, 'edit', e)),
-                   transform(slice(edits, 1, if(near, 0, size(edits))), e -> named_struct('mixed', true, 'edit', e)))"""
+# Standard deviations that the signatures of a similar pair may fall short of its similarity.
+SLACK = 3.5
 
 
 def shingle_sets(hashes: np.ndarray, firsts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,30 +77,59 @@ def _sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def _signatures(size: int, bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Bands of both collections, and the signature, of each document."""
     def signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         odd = mix(np.arange(1, 2 * bands * rows + 1, dtype=np.uint64)) | np.uint64(1)
         for batch in batches:
             for ids, shingles, offsets in _rows(batch, size):
                 shingles, offsets = _distinct(shingles, offsets)
                 full = np.flatnonzero(np.diff(offsets))
-                band = np.zeros((len(full), 2 * bands), np.uint64)
+                band = np.tile(np.arange(2 * bands, dtype=np.uint64), (len(full), 1))
+                signature = np.zeros((len(ids), len(odd)), np.uint8)
                 for i, factor in enumerate(odd if len(full) else ()):
                     # The high half of a product depends on all bits below it.
                     least = np.minimum.reduceat((shingles * factor) ^ (shingles >> np.uint64(32)), offsets[:-1][full])
                     band[:, i // rows] = mix(band[:, i // rows] + least)
-                keys = mix(band[:, :bands, None] * np.uint64(3) + band[:, None, bands:]
-                           + np.arange(bands * bands, dtype=np.uint64).reshape(1, bands, bands))
+                    signature[full, i] = mix(least).astype(np.uint8)
                 sizes = np.zeros(len(ids), np.int64)
-                sizes[full] = bands * bands
+                sizes[full] = bands
+                lists = [pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()),
+                                                  pa.array(np.ascontiguousarray(part).reshape(-1).view(np.int64)))
+                         for part in (band[:, :bands], band[:, bands:])]
                 yield pa.RecordBatch.from_arrays([
-                    ids, pa.array(np.diff(offsets)),
-                    pa.array(_sums(shingles, offsets).view(np.int64)), pa.array(_sums(mix(shingles), offsets).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32()),
-                                             pa.array(keys.reshape(-1).view(np.int64)))],
-                    ["id", "n_shingles", "set_a", "set_b", "keys"])
+                    ids, pa.array(np.diff(offsets)), pa.array(_sums(shingles, offsets).view(np.int64)),
+                    pa.array(_sums(mix(shingles), offsets).view(np.int64)), *lists,
+                    pa.array([row.tobytes() for row in signature], pa.binary())],
+                    ["id", "n_shingles", "set_a", "set_b", "first", "second", "signature"])
     return signed
 
 
+def _close(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Pairs of different groups whose signatures agree in ``least`` places, from rows sorted by key."""
+    def pairs(one: tuple, two: tuple) -> Iterator[pa.RecordBatch]:
+        (reps, labels, signs), (others, other_labels, other_signs) = one, two
+        apart = labels[:, None] != other_labels
+        if apart.any():
+            alike = (signs[:, None] == other_signs).sum(axis=2, dtype=np.int32)
+            src, dst = np.nonzero(apart & (alike >= least))
+            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(reps[src], others[dst])),
+                                              pa.array(np.maximum(reps[src], others[dst]))], ["hub", "rep"])
+
+    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for _, new, run in runs(batches):
+            before = None if new else before
+            for at in range(0, len(run), SMALL):
+                part = run.slice(at, SMALL)
+                signs = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(len(part), -1)
+                these = part.column("rep").to_numpy(), part.column("label").to_numpy(), signs
+                yield from pairs(these, these)
+                if before:
+                    yield from pairs(before, these)
+                before = these
+    return close
+
+
 def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -123,7 +148,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Words are runs of other characters than white space, with A-Z lower-cased.
     Two documents are linked if 100 * shared shingles >= ``percent`` * all their
     shingles.  A pair at exactly 80 percent shares a key of the tables with a
-    probability of 0.9999, a closer pair with more.
+    probability of 0.9996, a closer pair with more.
 
     Returns one row per row of ``docs``: doc_id, n_shingles, component_id (the
     smallest doc_id that links reach, itself included) and kept (true for one row of
@@ -144,98 +169,76 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int =
 def _marked(docs: DataFrame, shingle_words: int, percent: int, bands: int, rows: int) -> DataFrame:
     """The result of ``near_duplicates`` for numbered documents, with their numbers in ``row``."""
     checkpoint_root(docs.sparkSession)
-    texts = docs.select("row", "doc.text")
-    ids = F.struct(F.coalesce("doc.doc_id", F.lit(NO_ID)).alias("doc"), "row").alias("id")
+    # Null ids come last.
+    ids = F.struct(F.col("doc.doc_id").isNull().alias("none"), "doc.doc_id", "row").alias("id")
     signed = stored(docs.select(ids, "doc.text").mapInArrow(
-        _signatures(shingle_words, bands, rows),
-        "id struct<doc: long, row: long>, n_shingles long, set_a long, set_b long, keys array<long>"), "minhash")
+        _signatures(shingle_words, bands, rows), "id struct<none: boolean, doc_id: long, row: long>, n_shingles long, set_a long, "
+        "set_b long, first array<long>, second array<long>, signature binary"), "minhash")
     # Equal sets form a class, and the row of its smallest document stands for it.
     classes = stored(signed.where("n_shingles > 0").groupBy("set_a", "set_b", "n_shingles")
-                     .agg(F.min("id").alias("id"), F.min_by("keys", "id").alias("keys"))
-                     .withColumn("rep", F.col("id.row")), "minhash-classes")
+                     .agg(F.min("id").alias("id"), F.min_by(F.struct("first", "second", "signature"), "id").alias("of"))
+                     .select("set_a", "set_b", "n_shingles", "id", F.col("id.row").alias("rep"), "of.*"), "minhash-classes")
+    members = stored(_members(classes), "minhash-tables")
+    # Only the full sets of documents that share a key are ever needed.
+    wanted = stored(members.select(F.col("rep").alias("row")).distinct(), "minhash-wanted")
+    sets = stored(docs.select("row", "doc.text").join(wanted, "row", "left_semi")
+                  .mapInArrow(_sets(shingle_words), "row long, shingles array<long>"), "minhash-sets")
+
     nodes = classes.select(F.col("rep").alias("node"))
-    keyed = classes.select("rep", F.explode("keys").alias("key"))
-    members = stored(keyed.join(keyed.groupBy("key").agg(F.count("*").alias("held")).where("held > 1"), "key"), "minhash-buckets")
-    # The text that the others were copied from shares the most keys with them, and makes the best hub.
-    weights = members.groupBy("rep").agg(F.sum("held").alias("weight"))
-    spokes = (_spokes(members.select("key", "rep").join(weights, "rep"))
-              .select(F.col("hub").alias("key"), "hub", "rep", "weight").distinct())
-    links, groups = [], nodes.withColumn("label", F.col("node"))
-
-    def grouped(found: DataFrame) -> DataFrame:
-        if found.isEmpty():
-            return groups
-        links.append(found)
-        return connected_components(nodes, reduce(DataFrame.unionByName, links))
-
-    while True:
-        spokes = stored(spokes, "minhash-spokes")
-        compared = stored(_edits(spokes.select("hub", "rep").distinct(), texts, shingle_words, percent), "minhash-edits")
-        groups = grouped(compared.where("near").select(F.col("hub").alias("src"), F.col("rep").alias("dst")))
-        edits = (spokes.join(compared, ["hub", "rep"]).join(groups.withColumnRenamed("node", "rep"), "rep")
-                 .select("rep", "n", "weight", "label", "near", "key", "version", F.inline(F.expr(LISTED)))
-                 .withColumn("key", F.xxhash64("key", "version", "mixed", "edit")).drop("version", "edit"))
-        several = (edits.groupBy("key", "mixed")
-                   .agg(F.count("*").alias("held"), F.min("label").alias("low"), F.max("label").alias("high"),
-                        F.expr("some(near) AND NOT every(near)").alias("both"))
-                   .where("low < high AND (both OR NOT mixed)"))
-        shared = stored(edits.join(several.select("key", "held"), "key"), "minhash-shared")
-        few = shared.where(F.col("held") <= SMALL).select("key", "rep", "n", "label", "near", "mixed")
-        other = few.select("key", F.col("rep").alias("dst"), F.col("n").alias("m"), F.col("label").alias("other"),
-                           F.col("near").alias("other_near"))
-        # Sets can only be similar enough if their sizes are.
-        pairs = (few.withColumnRenamed("rep", "src").join(other, "key")
-                 .where(F.expr("src < dst AND label <> other AND (near <> other_near OR NOT mixed)") & (100 * F.least("n", "m") >= percent * F.greatest("n", "m")))
-                 .select("src", "dst").distinct())
-        groups = grouped(stored(_edits(pairs.toDF("hub", "rep"), texts, shingle_words, percent).where("near")
-                                .select(F.col("hub").alias("src"), F.col("rep").alias("dst")), "minhash-links"))
-        rest = shared.where(F.col("held") > SMALL)
-        if rest.isEmpty():
-            return _answer(signed, classes, groups)
-        spokes = _spokes(rest.select("key", "rep", "weight"))
-
-
-def _spokes(members: DataFrame) -> DataFrame:
-    """Each bucket's documents with the bucket's hub, which is the one of the greatest weight."""
-    hubs = members.groupBy("key").agg(F.max_by("rep", F.struct("weight", -F.col("rep"))).alias("hub"))
-    return members.join(hubs, "key").where("hub <> rep")
-
-
-def _edits(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """Compare the full shingle sets of each hub and document.
-
-    ``near`` tells whether they are similar enough.  ``edits`` holds the edits under
-    which any similar document is found.  With r = (100 - percent) / (100 + percent), similar
-    sets a and b differ in at most r * (|a| + |b|) shingles, and a set a that is not near
-    the hub h differs from it in more than r * (|a| + |h|).  So a shares with any similar b
-    more than half of (b's edits + r * (|h| - |b|)), and at least a's edits less
-    |a| * (100 - percent) / percent.  Two lists in one order that share c items already share one
-    when each leaves out its last c - 1.  By the first rule ``width`` edits are enough.
+    links = stored(_confirmed(members.where("hub <> rep").select("hub", "rep").distinct(), sets, percent), "minhash-links")
+    groups = connected_components(nodes, links)
+    # Keys whose documents are not all in the hub's group.
+    label = lambda name: groups.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label"))
+    open_keys = (members.join(label("rep"), "rep").join(label("hub"), "hub").where("rep_label <> hub_label").select("key").distinct())
+    hashes = 2 * bands * rows
+    share = percent / 100
+    least = hashes * share - SLACK * (hashes * share * (1 - share)) ** 0.5
+    # Each key sorts its documents by another part of their signatures.
+    order = F.expr(f"substring(signature, cast(pmod(key, {hashes}) as int) + 1, 8)")
+    close = (members.select("key", "rep").join(open_keys, "key", "left_semi").join(label("rep"), "rep")
+             .join(classes.select("rep", "signature"), "rep")
+             .select("key", "rep", F.col("rep_label").alias("label"), "signature", order.alias("order"))
+             .repartition("key").sortWithinPartitions("key", "order").select("key", "rep", "label", "signature")
+             .mapInArrow(_close(least), "hub long, rep long").distinct())
+    more = stored(_confirmed(close, sets, percent), "minhash-links")
+    if not more.isEmpty():
+        groups = connected_components(nodes, links.unionByName(more))
+    return _answer(signed, classes, groups)
+
+
+def _members(classes: DataFrame) -> DataFrame:
+    """Documents of each table key that several share, with the key's hub: key, rep and hub.
+
+    A key joins a band of the first collection with one of the second.  It is only formed for bands of the first
+    that several documents share.  The text that others were copied from shares the
+    most bands with them, and makes the best hub.
     """
-    wanted = pairs.select(F.explode(F.array("hub", "rep")).alias("row")).distinct()
-    sets = stored(texts.join(wanted, "row", "left_semi")
-                  .mapInArrow(_sets(shingle_words), "row long, shingles array<long>"), "minhash-sets")
+    banded = classes.select("rep", F.explode("first").alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("held")).where("held > 1")
+    met = banded.join(shared, "band").groupBy("rep").agg(F.collect_list("band").alias("bands"), F.sum("held").alias("weight"))
+    keyed = (classes.select("rep", "second").join(met, "rep").select("rep", "weight", "second", F.explode("bands").alias("band"))
+             .select("rep", "weight", F.explode(F.transform("second", lambda other: F.xxhash64("band", other))).alias("key")))
+    hubs = (keyed.groupBy("key").agg(F.count("*").alias("held"), F.max(F.struct("weight", -F.col("rep"))).alias("most"))
+            .where("held > 1").select("key", (-F.col("most.col2")).alias("hub")))
+    return keyed.select("key", "rep").join(hubs, "key")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (hub, rep) whose full shingle sets are similar enough, as (src, dst)."""
     first = sets.select(F.col("row").alias("hub"), F.col("shingles").alias("of_hub"))
     second = sets.select(F.col("row").alias("rep"), F.col("shingles").alias("of_rep"))
-    compared = (pairs.join(first, "hub").join(second, "rep")
-                .select("hub", "rep", F.size("of_hub").cast("long").alias("h"), F.size("of_rep").cast("long").alias("n"),
-                        F.xxhash64("of_hub").alias("version"), F.array_except("of_rep", "of_hub").alias("added"),
-                        F.array_except("of_hub", "of_rep").alias("missing"))
-                .withColumns({"both": F.expr("n - size(added)"), "all": F.expr("size(added) + size(missing)")})
-                .withColumn("near", F.expr(f"100 * both >= {percent} * (n + h - both)")))
-    most = F.expr(f"n * {100 - percent} div {percent} + 1")
-    half = F.expr(f"(all * {100 + percent} + (h - n) * {100 - percent}) div {2 * (100 + percent)}")
-    ordered = F.concat(F.array_sort("added"), F.array_sort("missing"))
-    return compared.select("hub", "rep", "n", "version", "near", F.least(most, F.col("all") - half).cast("int").alias("width"),
-                           F.slice(ordered, F.lit(1), most.cast("int")).alias("edits"))
+    both = F.size(F.array_intersect("of_hub", "of_rep"))
+    return (pairs.join(first, "hub").join(second, "rep")
+            .where(100 * both >= percent * (F.size("of_hub") + F.size("of_rep") - both))
+            .select(F.col("hub").alias("src"), F.col("rep").alias("dst")))
 
 
 def _answer(signed: DataFrame, classes: DataFrame, groups: DataFrame) -> DataFrame:
-    labelled = classes.join(groups.withColumnRenamed("node", "rep"), "rep")
+    labelled = classes.select("set_a", "set_b", "n_shingles", "id", "rep").join(groups.withColumnRenamed("node", "rep"), "rep")
     firsts = labelled.groupBy("label").agg(F.min("id").alias("first"))
-    found = (signed.drop("keys").join(labelled.join(firsts, "label").select("set_a", "set_b", "n_shingles", "first"),
-                                      ["set_a", "set_b", "n_shingles"], "left")
+    found = (signed.select("id", "set_a", "set_b", "n_shingles")
+             .join(labelled.join(firsts, "label").select("set_a", "set_b", "n_shingles", "first"),
+                   ["set_a", "set_b", "n_shingles"], "left")
              .select("id", "n_shingles", F.coalesce("first", "id").alias("first")))
-    real = lambda name: F.when(F.col(name) != NO_ID, F.col(name))
-    return found.select("id.row", real("id.doc").alias("doc_id"), "n_shingles", real("first.doc").alias("component_id"),
+    return found.select("id.row", "id.doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"),
                         (F.col("id.row") == F.col("first.row")).alias("kept"))

@@ -8,8 +8,8 @@ similar enough.  Documents with equal sets are treated as one throughout.
 
 Not all pairs of a key's documents are compared.  One of them, the hub, is compared
 with all others, which already joins most groups.  Where documents of one key still belong to
-different groups, their signatures (a byte of each MinHash) are compared inside
-the task, and only pairs whose signatures are close go on to be confirmed.
+different groups, one task compares them: first their signatures (a byte of each
+MinHash), and where these are close, their full sets.  Only links leave the task.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from repolake.operators.graph import connected_components
 from repolake.session import checkpoint_root, numbered, stored
 
 BANDS, ROWS = 12, 3
-# Signatures are compared with those of at least so many documents that follow in the order of a key.
+# Documents are compared with at least so many that follow in the order of a band.
 SMALL = 256
 # Standard deviations that the signatures of a similar pair may fall short of its similarity.
 SLACK = 3.5
@@ -104,30 +104,56 @@ def _signatures(size: int, bands: int, rows: int) -> Callable[[Iterator[pa.Recor
     return signed
 
 
-def _close(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Pairs of different groups whose signatures agree in ``least`` places, from rows sorted by key."""
-    def pairs(one: tuple, two: tuple) -> Iterator[pa.RecordBatch]:
-        (reps, labels, signs), (others, other_labels, other_signs) = one, two
+class _Groups:
+    """Groups of documents inside one task, which links join."""
+
+    def __init__(self) -> None:
+        self.up: dict[int, int] = {}
+
+    def root(self, label: int) -> int:
+        while (above := self.up.get(label, label)) != label:
+            label = above
+        return label
+
+
+def _links(least: float, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Links between different groups, from documents sorted by band.
+
+    The full sets of two documents are compared if their signatures agree in ``least`` places and no
+    link found before has joined their groups.  So a band gives fewer links than it has documents.
+    """
+    def compare(one: tuple, two: tuple, groups: _Groups) -> Iterator[tuple[int, int]]:
+        (reps, labels, signs, sets), (others, other_labels, other_signs, other_sets) = one, two
         apart = labels[:, None] != other_labels
-        if apart.any():
-            alike = (signs[:, None] == other_signs).sum(axis=2, dtype=np.int32)
-            src, dst = np.nonzero(apart & (alike >= least))
-            yield pa.RecordBatch.from_arrays([pa.array(np.minimum(reps[src], others[dst])),
-                                              pa.array(np.maximum(reps[src], others[dst]))], ["hub", "rep"])
-
-    def close(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before = None
+        if not apart.any():
+            return
+        alike = (signs[:, None] == other_signs).sum(axis=2, dtype=np.int32)
+        src, dst = np.nonzero(apart & (alike >= least))
+        for i in np.argsort(-alike[src, dst], kind="stable").tolist():
+            a, b = src[i], dst[i]
+            low, high = sorted((groups.root(int(labels[a])), groups.root(int(other_labels[b]))))
+            size = len(sets[a]) + len(other_sets[b])
+            if low != high and 100 * (both := len(np.intersect1d(sets[a], other_sets[b], assume_unique=True))) >= percent * (size - both):
+                groups.up[high] = low
+                yield int(reps[a]), int(others[b])
+
+    def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before, groups = None, _Groups()
         for _, new, run in runs(batches):
-            before = None if new else before
+            if new:
+                before, groups = None, _Groups()
             for at in range(0, len(run), SMALL):
                 part = run.slice(at, SMALL)
                 signs = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(len(part), -1)
-                these = part.column("rep").to_numpy(), part.column("label").to_numpy(), signs
-                yield from pairs(these, these)
-                if before:
-                    yield from pairs(before, these)
+                sets = part.column("shingles")
+                offsets, flat = sets.offsets.to_numpy(), sets.values.to_numpy()
+                these = (part.column("rep").to_numpy(), part.column("label").to_numpy(), signs,
+                         [flat[a:b] for a, b in zip(offsets[:-1], offsets[1:])])
+                found = [link for other in (these, before) if other for link in compare(other, these, groups)]
+                if found:
+                    yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["src", "dst"])
                 before = these
-    return close
+    return linked
 
 
 def _sets(size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -190,24 +216,22 @@ def _marked(docs: DataFrame, shingle_words: int, percent: int, bands: int, rows:
     # Keys whose documents are not all in the hub's group.
     label = lambda name: groups.select(F.col("node").alias(name), F.col("label").alias(f"{name}_label"))
     open_keys = (members.join(label("rep"), "rep").join(label("hub"), "hub").where("rep_label <> hub_label").select("key").distinct())
-    hashes = 2 * bands * rows
-    share = percent / 100
+    hashes, share = 2 * bands * rows, percent / 100
     least = hashes * share - SLACK * (hashes * share * (1 - share)) ** 0.5
-    # Each key sorts its documents by another part of their signatures.
-    order = F.expr(f"substring(signature, cast(pmod(key, {hashes}) as int) + 1, 8)")
-    close = (members.select("key", "rep").join(open_keys, "key", "left_semi").join(label("rep"), "rep")
-             .join(classes.select("rep", "signature"), "rep")
-             .select("key", "rep", F.col("rep_label").alias("label"), "signature", order.alias("order"))
-             .repartition("key").sortWithinPartitions("key", "order").select("key", "rep", "label", "signature")
-             .mapInArrow(_close(least), "hub long, rep long").distinct())
-    more = stored(_confirmed(close, sets, percent), "minhash-links")
+    # Each band sorts its documents by another part of their signatures.
+    order = F.expr(f"substring(signature, cast(pmod(band, {hashes}) as int) + 1, 8)")
+    more = stored(members.join(open_keys, "key", "left_semi").select("band", "rep").distinct().join(label("rep"), "rep")
+                  .join(classes.select("rep", "signature"), "rep").join(sets.withColumnRenamed("row", "rep"), "rep")
+                  .select("band", "rep", F.col("rep_label").alias("label"), "signature", "shingles", order.alias("order"))
+                  .repartition("band").sortWithinPartitions("band", "order").select("band", "rep", "label", "signature", "shingles")
+                  .mapInArrow(_links(least, percent), "src long, dst long").distinct(), "minhash-links")
     if not more.isEmpty():
         groups = connected_components(nodes, links.unionByName(more))
     return _answer(signed, classes, groups)
 
 
 def _members(classes: DataFrame) -> DataFrame:
-    """Documents of each table key that several share, with the key's hub: key, rep and hub.
+    """Documents of each table key that several share, with the key's hub: key, its first band, rep and hub.
 
     A key joins a band of the first collection with one of the second.  It is only formed for bands of the first
     that several documents share.  The text that others were copied from shares the
@@ -217,10 +241,10 @@ def _members(classes: DataFrame) -> DataFrame:
     shared = banded.groupBy("band").agg(F.count("*").alias("held")).where("held > 1")
     met = banded.join(shared, "band").groupBy("rep").agg(F.collect_list("band").alias("bands"), F.sum("held").alias("weight"))
     keyed = (classes.select("rep", "second").join(met, "rep").select("rep", "weight", "second", F.explode("bands").alias("band"))
-             .select("rep", "weight", F.explode(F.transform("second", lambda other: F.xxhash64("band", other))).alias("key")))
+             .select("rep", "weight", "band", F.explode(F.transform("second", lambda other: F.xxhash64("band", other))).alias("key")))
     hubs = (keyed.groupBy("key").agg(F.count("*").alias("held"), F.max(F.struct("weight", -F.col("rep"))).alias("most"))
             .where("held > 1").select("key", (-F.col("most.col2")).alias("hub")))
-    return keyed.select("key", "rep").join(hubs, "key")
+    return keyed.select("key", "band", "rep").join(hubs, "key")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

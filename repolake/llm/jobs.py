@@ -83,7 +83,9 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Counts, vocabulary figures and verdict for each document."""
-    return quality.apply_rules(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
+    judged = quality.apply_rules(_table(spark, folder, "documents"), _vocabulary("piece_bpe_32k.model"))
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
+    return judged.select(*first, *(c for c in judged.columns if c not in first))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

@@ -105,10 +105,12 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     (hexadecimal), near_edited and near_next (share of equal bits).
 
     A null text reads as an empty one.  Null ids come first, and rows that share
-    an id follow each other.  Other columns are ignored.
+    an id follow each other in the order of a hash of their texts.  Other columns are ignored.
     """
-    ranged = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange("doc_id", "text")
-    done = stored(ranged.sortWithinPartitions("doc_id", "text")
+    # Spark samples what it ranges by into the driver, so that must not be whole texts.
+    whole = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    ranged = whole.withColumn("mark", F.xxhash64("text")).repartitionByRange("doc_id", "mark")
+    done = stored(ranged.sortWithinPartitions("doc_id", "mark").select("doc_id", "text")
                   .mapInArrow(_sorted_range, RESULT + ", part int, edge string, text string"), "fingerprints")
     # The ends of neighbouring ranges meet here: two rows for each task.
     order = Window.orderBy("part")

@@ -36,8 +36,10 @@ def write_archives(pages: DataFrame, folder: str, date: dt.datetime | None = Non
     html = F.coalesce("html", F.lit(""))
     sized = pages.select("page_id", "url", html.alias("html"), F.octet_length(html).alias("bytes"),
                          F.sha1(html.cast("binary")).alias("digest"))
-    repeated = (sized.where(F.col("bytes") >= MIN_REVISIT).groupBy("digest")
-                .agg(F.max("page_id").alias("response"), F.count("*").alias("n")).where("n > 1 and response is not null"))
+    # Stored first, so that Spark knows its size and leaves the pages where they are if it is small.
+    repeated = stored(sized.where(F.col("bytes") >= MIN_REVISIT).groupBy("digest")
+                      .agg(F.max("page_id").alias("response"), F.count("*").alias("n"))
+                      .where("n > 1 and response is not null"), "warc-repeated")
     revisit = F.col("response").isNotNull() & ~F.col("page_id").eqNullSafe(F.col("response"))
     block = F.when(revisit, F.lit("")).otherwise(F.concat(F.lit(HTTP), "html"))
     stamp = (date or dt.datetime.now(dt.timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")

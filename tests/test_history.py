@@ -6,7 +6,10 @@ import random
 import pytest
 
 from repolake import schemas
-from repolake.plans import contributors, history
+from repolake.plans import contributors, datasets, history, repair
+from repolake.sources.tables import Sources
+from repolake.sources.versioned import VersionedTable
+from tests import fixture
 from tests.conftest import data_dir
 
 DAY = 86400
@@ -98,3 +101,23 @@ def test_bus_factor_with_ties_and_one_huge_repository(spark):
             needed = next(k for k in range(1, len(sizes) + 1) if 2 * sum(sizes[:k]) >= sum(sizes))
             expected.add((repo, sum(sizes), len(sizes), needed, sizes[0] / sum(sizes)))
     assert {tuple(r) for r in found.collect()} == expected
+
+
+def test_repair_corrects_dates_and_rewrites_only_their_buckets(spark, tmp_path):
+    tables = fixture.write_tables(spark, str(tmp_path / "raw"))
+    src = Sources.read(spark, tables)
+    day = lambda number: dt.date(2022, 5, number)
+    frame = lambda rows: spark.createDataFrame(rows, schemas.REPO_LAST_UPDATED)
+    right = [("a/one", day(1)), ("a/two", day(2)), *((f"r{i}", day(3)) for i in range(40))]
+    stored = frame([("a/one", day(9)), ("a/late", day(2)), *right[2:]])
+    dates, files = (VersionedTable(spark, str(tmp_path / name), schema, bucket_by="repo_name", buckets=32)
+                    for name, schema in (("dates", schemas.REPO_LAST_UPDATED), ("files", schemas.FILE_CONTENTS)))
+    dates.write(stored)
+    files.write(datasets.repo_file_contents(src.repo_files, src.blob_contents, stored))
+    for _ in range(2):
+        repair.repair_drifted_tables(dates, files, frame(right), src.repo_files, src.blob_contents)
+        assert sorted(map(tuple, dates.read().collect())) == sorted(right)
+        expected = datasets.repo_file_contents(src.repo_files, src.blob_contents, frame(right), distinct=True)
+        assert sorted(map(str, files.read().collect())) == sorted(map(str, expected.collect()))
+    unchanged = {r["folder"] for r in dates.log().where("version = 2").collect()} & {r["folder"] for r in dates.log().where("version = 1").collect()}
+    assert unchanged

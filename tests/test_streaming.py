@@ -9,6 +9,7 @@ import pytest
 from repolake import schemas
 from repolake.plans import datasets
 from repolake.sources.tables import Sources
+from repolake.sources.versioned import VersionedTable
 from repolake.streaming import commits as sc
 from repolake.streaming import files as sf
 from tests import fixture
@@ -54,7 +55,6 @@ def test_stream_dates_match_batch(spark, setup, tmp_path):
     table, ckpt = str(tmp_path / "t"), str(tmp_path / "c")
     run_twice(arrive, lambda: sc.start_repo_last_updated(
         sc.read_commit_stream(spark, incoming, files_per_batch=1), repos, table, ckpt))
-    from repolake.sources.versioned import VersionedTable
     from repolake.streaming.sinks import KeyedTableSink
     sink = KeyedTableSink(spark, table, sc.NEWEST_TIMES, ["repo_name"])
     compacted = VersionedTable(spark, str(tmp_path / "snap"), sc.NEWEST_TIMES)
@@ -82,12 +82,34 @@ def test_stream_file_table_drops_hidden_repository(spark, setup, tmp_path):
                                        repos, AS_OF)
     expected = datasets.repo_file_contents(src.repo_files, src.blob_contents, dated).distinct()
     assert sorted(map(tuple, updater.read().collect())) == sorted(map(tuple, expected.collect()))
-    from repolake.sources.versioned import VersionedTable
     compacted = VersionedTable(spark, str(tmp_path / "snap"), schemas.FILE_CONTENTS)
     updater.snapshot(compacted)
     assert sorted(map(tuple, compacted.read().collect())) == sorted(map(tuple, expected.collect()))
 
 
+def test_batch_that_only_changes_dates_writes_no_body(spark, setup, tmp_path):
+    src, _, _, _ = setup
+    updater = sf.FileTableUpdater(spark, str(tmp_path / "t"), src.repo_files, src.blob_contents, AS_OF)
+    batch = lambda *rows: spark.createDataFrame(rows, "repo_name string, time_sec long")
+    day = lambda number: 1640995200 + 86400 * number  # days after 2022-01-01
+    bodies = lambda: spark.read.parquet(f"{updater.root}/bodies").count()
+    updater(batch(("a/one", day(0)), ("a/two", day(0)), ("a/late", day(0))), 0)
+    written = bodies()
+    snap = VersionedTable(spark, str(tmp_path / "snap"), schemas.FILE_CONTENTS, bucket_by="repo_name", buckets=4)
+    updater.snapshot(snap)
+    updater(batch(("a/one", day(3)), ("a/two", day(99999))), 1)
+    assert bodies() == written > 0
+    updater(batch(("a/one", day(3)), ("a/two", day(99999))), 1)  # the batch is tried again
+    updater(batch(("a/future", day(4))), 2)
+    assert bodies() > written
+    dates = {(r["repo_name"], r["last_updated"].day) for r in updater.read().collect()}
+    assert dates == {("a/one", 4), ("a/late", 1), ("a/future", 5)}
+    for _ in range(2):
+        assert sorted(map(str, updater.read(snap).collect())) == sorted(map(str, updater.read().collect()))
+        updater.snapshot(snap)
+    assert sorted(map(str, snap.read().collect())) == sorted(map(str, updater.read().collect()))
+
+
 def test_stream_counts_dedup_and_late_rows(spark, setup, tmp_path):
     src, repos, incoming, arrive = setup
     run_twice(arrive, lambda: sc.start_commit_day_counts(

@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repolake import schemas, settings
+from repolake.functions import columns
 from repolake.operators import quality
-from repolake.plans import activity, build, contributors, datasets, history, reports
+from repolake.plans import activity, build, contributors, datasets, history, reports, search
 from repolake.session import checkpoint_root, scratch_dir
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import Sources
@@ -503,3 +504,15 @@ def module_use_by_quarter(spark: SparkSession, root: str) -> DataFrame:
     return reports.module_use_by_quarter(
         datasets.sample_file_contents(files, _dt.date(2021, 10, 1), _dt.date(2021, 12, 31)),
         datasets.sample_file_contents(files))
+
+
+def code_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """Words of the lake's Python files with their positions, stored so that a lookup reads a small part."""
+    src = _sources(spark, root)
+    window = datasets.sample_file_contents(_dated(src))
+    named = src.repo_files.where((F.col("ref") == settings.MASTER_REF) & columns.is_python_path("path"))
+    wanted = named.join(window, "repo_name", "left_semi").select("id").distinct()
+    bodies = src.blob_contents.join(wanted, "id", "left_semi").select(F.col("id").alias("file_id"), "content")
+    table = search.index_table(spark, f"{stored_tables(spark, root).root}/search_index")
+    table.write(search.term_positions(bodies))
+    return table.read()

@@ -418,6 +418,12 @@ SELECT module, count(*) FILTER (NOT m.late) AS repos_before, count(*) FILTER (m.
 FROM modules m WHERE module <> '' GROUP BY module
 """
 
+CODE_SEARCH_INDEX = PIPELINE.rstrip() + """,
+bodies AS (SELECT DISTINCT ON (file_id) file_id, regexp_extract_all(content, '[A-Za-z0-9_]+') AS terms FROM py WHERE content IS NOT NULL),
+placed AS (SELECT file_id, unnest(terms) AS term, unnest(range(len(terms))) AS place FROM bodies)
+SELECT term, file_id, list(place ORDER BY place) AS positions FROM placed GROUP BY term, file_id
+"""
+
 BY_QUERY = {
     "python_repos": PYTHON_REPOS,
     "repo_last_updated": REPO_LAST_UPDATED,
@@ -481,4 +487,5 @@ BY_QUERY = {
     "contributor_retention": CONTRIBUTOR_RETENTION,
     "package_cooccurrence": PACKAGE_COOCCURRENCE,
     "module_use_by_quarter": MODULE_USE_BY_QUARTER,
+    "code_search_index": CODE_SEARCH_INDEX,
 }

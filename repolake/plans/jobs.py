@@ -142,7 +142,8 @@ def run_quality_checks(spark: SparkSession, root: str) -> DataFrame:
     src = _sources(spark, root)
     repos = _repos(src)
     dated = repo_last_updated(spark, root)
-    files = datasets.repo_file_contents(src.repo_files, src.blob_contents, dated)
+    # No check looks at contents, and both file tables are checked on one join.
+    files = datasets.repo_file_contents(src.repo_files, src.blob_contents, dated).drop("content").checkpoint()
     return quality.run_checks({"python_repos": repos, "repo_last_updated": dated,
                                "repo_file_contents": files,
                                "sample_file_contents": datasets.sample_file_contents(files)})

@@ -197,25 +197,18 @@ def python_lines_per_repo(lake: DataFrame) -> DataFrame:
 def lake_roundtrip_check(sample: DataFrame, lake: DataFrame) -> DataFrame:
     """Compare the sample (with date parts) and the lake as multisets.
 
-    Both sides are counted per distinct row and joined on all eight columns
-    with NULL-safe equality, so no row is compared with every other.
+    Rows of both sides are counted together per distinct row, NULLs included.  Contents travel as their
+    hashes, so no file body is shuffled.
     """
     from repolake.sources.lake import lake_rows
-    cols = lake.columns
-    left = lake_rows(sample).groupBy(*cols).agg(F.count(F.lit(1)).alias("_ns"))
-    right = lake.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_nl"))
-    cond = [left[c].eqNullSafe(right[c]) for c in cols]
-    joined = left.join(right, cond, "full_outer")
-    ns = F.coalesce(F.col("_ns"), F.lit(0))
-    nl = F.coalesce(F.col("_nl"), F.lit(0))
-    return joined.agg(
-        F.sum(ns).cast("bigint").alias("n_sample"), F.sum(nl).cast("bigint").alias("n_lake"),
-        F.sum(F.greatest(ns - nl, F.lit(0))).cast("bigint").alias("n_missing"),
-        F.sum(F.greatest(nl - ns, F.lit(0))).cast("bigint").alias("n_extra")).select(
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
-          for c in ("n_sample", "n_lake", "n_missing", "n_extra")])
-
-
+    hashed = lambda df, side: df.withColumn("content", F.sha2("content", 256)).withColumn("side", F.lit(side))
+    counts = (hashed(lake_rows(sample), "sample").unionByName(hashed(lake, "lake")).groupBy(*lake.columns)
+              .agg(F.count_if(F.col("side") == "sample").alias("ns"), F.count_if(F.col("side") == "lake").alias("nl")))
+    total = lambda column: F.coalesce(F.sum(column), F.lit(0)).cast("bigint")
+    zero = F.lit(0)
+    return counts.agg(total("ns").alias("n_sample"), total("nl").alias("n_lake"),
+                      total(F.greatest(F.col("ns") - F.col("nl"), zero)).alias("n_missing"),
+                      total(F.greatest(F.col("nl") - F.col("ns"), zero)).alias("n_extra"))
 
 
 def monthly_lake_summary(lake: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from repolake import settings
+from repolake import schemas, settings
 from repolake.plans import build, datasets, jobs, reports
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import Sources
@@ -158,3 +158,25 @@ def test_package_pairs_beyond_the_most_widespread(spark):
     lake = spark.createDataFrame([(str(i), "r", f"{i}.py", body) for i, body in enumerate(bodies)],
                                  "file_id string, repo_name string, path string, content string")
     assert [tuple(r) for r in reports.top_package_pairs(lake).collect()] == [(1, "a", "b", 2)]
+
+
+def test_raw_table_reports(spark, raw):
+    """Expected rows read off the made-up tables by hand."""
+    assert rows(jobs.commits_per_repo(spark, raw), "repo_name", "n_commits") == [
+        ("a/future", 2), ("a/idle", 1), ("a/late", 1), ("a/one", 2), ("a/two", 2), ("b/second", 1)]
+    assert [r["repo_name"] for r in jobs.hidden_future_repos(spark, raw).collect()] == ["a/future"]
+    missing = {r["repo_name"] for r in jobs.python_repos_without_commits(spark, raw).collect()}
+    assert missing == {"a/future", "a/idle"}
+    assert {r["path"] for r in jobs.dangling_file_ids(spark, raw).collect()} == {"gone.py"}
+    first = {r["package_name"]: r["first_month"] for r in jobs.package_first_month(spark, raw).collect()}
+    assert first["os"] == first["numpy as np"] == 1 and len(first) == 5
+    assert jobs.branch_mix(spark, raw).count() == 2
+    assert tuple(jobs.lake_roundtrip_check(spark, raw).first()) == (6, 6, 0, 0)
+
+
+def test_roundtrip_check_finds_lost_and_added_rows(spark):
+    row = ("f", "r", D(2022, 3, 1), "p.py", None, None)
+    frame = lambda *table: spark.createDataFrame(table, schemas.FILE_CONTENTS)
+    from repolake.sources.lake import lake_rows
+    changed = frame(row, (*row[:4], "x", None), (*row[:4], "x", None))
+    assert tuple(reports.lake_roundtrip_check(frame(row, row, (*row[:4], "x", None)), lake_rows(changed)).first()) == (3, 3, 1, 1)

@@ -82,7 +82,7 @@ def main(argv: list[str] | None = None) -> int:
         lake = lake.where(F.col("date") == args.day)
     result = run_report(lake, args.report)
     if args.out:
-        result.write.mode("overwrite").parquet(args.out)
+        result.write.parquet(args.out)
     else:
         result.show(50, truncate=False)
     return 0

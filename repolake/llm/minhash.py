@@ -8,8 +8,9 @@ similar enough.  Documents with equal sets are treated as one throughout.
 
 Not all pairs of a key's documents are compared.  One of them, the hub, is compared
 with all others, which already joins most groups.  Where documents of one key still belong to
-different groups, one task compares them: first their signatures (a byte of each
-MinHash), and where these are close, their full sets.  Only links leave the task.
+different groups, every two of them are compared: first their signatures (a byte of each
+MinHash), and where these are close, their full sets.  Many such documents are dealt out in
+parts, and each pair of parts meets in a task of its own.  Only links leave the tasks.
 """
 
 from __future__ import annotations
@@ -27,8 +28,12 @@ from repolake.operators.graph import connected_components
 from repolake.session import checkpoint_root, numbered, stored
 
 BANDS, ROWS = 12, 3
-# Documents are compared with at least so many that follow in the order of a band.
+# So many documents are compared with as many others at a time.
 SMALL = 256
+# Documents and shingles that a part of a band holds on average, at most.
+PART, PART_SHINGLES = 4096, 4_000_000
+# Whom a document meets in its cell: the other part, or its own.
+LOW, HIGH, OWN = 0, 1, 2
 # Standard deviations that the signatures of a similar pair may fall short of its similarity.
 SLACK = 3.5
 
@@ -117,17 +122,21 @@ class _Groups:
 
 
 def _links(least: float, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Links between different groups, from documents sorted by band.
+    """Links between different groups, from documents sorted by cell.
 
     The full sets of two documents are compared if their signatures agree in ``least`` places and no
-    link found before has joined their groups.  So a band gives fewer links than it has documents.
+    link found before has joined their groups.  So a cell gives fewer links than it has documents.
     """
     def compare(one: tuple, two: tuple, groups: _Groups) -> Iterator[tuple[int, int]]:
-        (reps, labels, signs, sets), (others, other_labels, other_signs, other_sets) = one, two
-        apart = labels[:, None] != other_labels
+        (sides, reps, labels, signs, sets), (other_sides, others, other_labels, other_signs, other_sets) = one, two
+        apart = (labels[:, None] != other_labels) & ((sides[:, None] != other_sides) | (other_sides == OWN))
+        if one is two:
+            apart = np.triu(apart)
         if not apart.any():
             return
-        alike = (signs[:, None] == other_signs).sum(axis=2, dtype=np.int32)
+        alike = np.zeros(apart.shape, np.int16)
+        for sign, other in zip(signs.T, other_signs.T):
+            alike += sign[:, None] == other
         src, dst = np.nonzero(apart & (alike >= least))
         for i in np.argsort(-alike[src, dst], kind="stable").tolist():
             a, b = src[i], dst[i]
@@ -138,21 +147,21 @@ def _links(least: float, percent: int) -> Callable[[Iterator[pa.RecordBatch]], I
                 yield int(reps[a]), int(others[b])
 
     def linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        before, groups = None, _Groups()
+        before, groups = [], _Groups()
         for _, new, run in runs(batches):
             if new:
-                before, groups = None, _Groups()
+                before, groups = [], _Groups()
             for at in range(0, len(run), SMALL):
                 part = run.slice(at, SMALL)
                 signs = np.frombuffer(b"".join(part.column("signature").to_pylist()), np.uint8).reshape(len(part), -1)
                 sets = part.column("shingles")
                 offsets, flat = sets.offsets.to_numpy(), sets.values.to_numpy()
-                these = (part.column("rep").to_numpy(), part.column("label").to_numpy(), signs,
+                these = (*(part.column(name).to_numpy() for name in ("side", "rep", "label")), signs,
                          [flat[a:b] for a, b in zip(offsets[:-1], offsets[1:])])
-                found = [link for other in (these, before) if other for link in compare(other, these, groups)]
+                before.append(these)
+                found = [link for other in reversed(before) for link in compare(other, these, groups)]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], ["src", "dst"])
-                before = these
     return linked
 
 
@@ -218,12 +227,11 @@ def _marked(docs: DataFrame, shingle_words: int, percent: int, bands: int, rows:
     open_keys = (members.join(label("rep"), "rep").join(label("hub"), "hub").where("rep_label <> hub_label").select("key").distinct())
     hashes, share = 2 * bands * rows, percent / 100
     least = hashes * share - SLACK * (hashes * share * (1 - share)) ** 0.5
-    # Each band sorts its documents by another part of their signatures.
-    order = F.expr(f"substring(signature, cast(pmod(band, {hashes}) as int) + 1, 8)")
-    more = stored(members.join(open_keys, "key", "left_semi").select("band", "rep").distinct().join(label("rep"), "rep")
-                  .join(classes.select("rep", "signature"), "rep").join(sets.withColumnRenamed("row", "rep"), "rep")
-                  .select("band", "rep", F.col("rep_label").alias("label"), "signature", "shingles", order.alias("order"))
-                  .repartition("band").sortWithinPartitions("band", "order").select("band", "rep", "label", "signature", "shingles")
+    open_docs = (members.join(open_keys, "key", "left_semi").select("band", "rep").distinct().join(label("rep"), "rep")
+                 .withColumnRenamed("rep_label", "label").join(classes.select("rep", "signature", "n_shingles"), "rep"))
+    more = stored(_cells(open_docs).join(sets.withColumnRenamed("row", "rep"), "rep")
+                  .repartition("cell").sortWithinPartitions("cell", "side", "label", "rep")
+                  .select("cell", "side", "rep", "label", "signature", "shingles")
                   .mapInArrow(_links(least, percent), "src long, dst long").distinct(), "minhash-links")
     if not more.isEmpty():
         groups = connected_components(nodes, links.unionByName(more))
@@ -247,6 +255,20 @@ def _members(classes: DataFrame) -> DataFrame:
     return keyed.select("key", "band", "rep").join(hubs, "key")
 
 
+def _cells(docs: DataFrame) -> DataFrame:
+    """Deal the documents of each band out to cells, so that every two of them meet in one.
+
+    A band is split into parts of bounded size, and any two parts share a cell.  Nearly all bands are one part.
+    """
+    parts = docs.groupBy("band").agg(F.ceil(F.greatest(F.count("*") / PART, F.sum("n_shingles") / PART_SHINGLES)).alias("parts"))
+    own, other = F.col("own"), F.col("other")
+    return (docs.join(parts, "band").withColumn("own", F.pmod(F.xxhash64("rep"), "parts"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+            .withColumn("cell", F.xxhash64("band", F.least(own, other), F.greatest(own, other)))
+            .withColumn("side", F.when(own < other, LOW).when(own > other, HIGH).otherwise(OWN))
+            .select("cell", "side", "rep", "label", "signature"))
+
+
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (hub, rep) whose full shingle sets are similar enough, as (src, dst)."""
     first = sets.select(F.col("row").alias("hub"), F.col("shingles").alias("of_hub"))

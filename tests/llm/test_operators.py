@@ -157,6 +157,24 @@ def test_near_duplicates_at_the_edge_of_similarity(spark, monkeypatch, small):
     assert {r["doc_id"]: (r["n_shingles"], r["component_id"], r["kept"]) for r in found} == expected
 
 
+@pytest.mark.parametrize("part", [50, 4096])
+def test_near_duplicates_compare_all_documents_of_a_band(spark, monkeypatch, part):
+    """Hundreds of different texts share a band, and two similar ones stand anywhere among them."""
+    monkeypatch.setattr(minhash, "SMALL", 16)
+    monkeypatch.setattr(minhash, "PART", part)
+    draw = random.Random(8)
+    signature = lambda: bytes(draw.randrange(256) for _ in range(72))
+    rows = [(1, i, i, signature(), 3, [3 * i, 3 * i + 1, 3 * i + 2]) for i in range(400)]
+    pairs = {(i, 399 - i) for i in range(0, 200, 20)}
+    for a, b in pairs:
+        rows[b] = (1, b, b, *rows[a][3:])
+    docs = spark.createDataFrame(rows, "band long, rep long, label long, signature binary, n_shingles long, shingles array<long>")
+    cells = minhash._cells(docs).join(docs.select("rep", "shingles"), "rep").repartition("cell")
+    found = (cells.sortWithinPartitions("cell", "side", "label").select("cell", "side", "rep", "label", "signature", "shingles")
+             .mapInArrow(minhash._links(46, 80), "src long, dst long").collect())
+    assert {tuple(sorted(link)) for link in found} == pairs
+
+
 def test_near_duplicates_with_null_and_repeated_ids(spark):
     text = lambda name: " ".join(f"{name}{i}" for i in range(60))
     table = [(None, text("a")), (None, text("b")), (None, text("c")), (7, text("d")), (7, text("e")),

@@ -2,8 +2,10 @@
 layout, compaction, export and catalog registration."""
 
 import datetime as dt
+import glob
 import os
 import shutil
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from repolake import schemas, settings
 from repolake.operators import incremental, quality
 from repolake.plans import build, datasets, jobs, publish
 from repolake.sources import lake as lake_io
+from repolake.sources import versioned
 from repolake.sources.tables import Sources
 from repolake.sources.versioned import ConflictError, VersionedTable, obsolete_versions
 from tests import fixture
@@ -288,3 +291,22 @@ def test_stored_jobs_replace_what_they_stored(spark, raw):
     store = build.dated_store(spark, stored)
     assert store.current_version() == 2 and store.read().count() == 3
     assert lake_io.read_lake(spark, stored.lake).count() == 6
+
+
+def test_long_contents_are_stored_once_for_many_files(spark, scratch):
+    """Thirty made-up contents of 70,000 characters, each shared by ten files, beside short and missing ones."""
+    text = F.expr("concat_ws('', transform(sequence(1, 1100), i -> sha2(concat(id % 30, '-', i), 256)))")
+    files = spark.range(330).select(
+        F.concat(F.lit("f"), F.col("id") % 30).alias("file_id"), F.concat(F.lit("r"), F.col("id") % 7).alias("repo_name"),
+        F.lit(dt.date(2022, 1, 5)).alias("last_updated"), F.concat(F.lit("p"), F.col("id") % 310).alias("path"),
+        F.when(F.col("id") < 300, text).when(F.col("id") < 315, F.lit("short")).alias("content"), F.lit(False).alias("binary"))
+    files = files.unionByName(files.where("path = 'p5'")).checkpoint()
+    short = lambda df: Counter(map(tuple, df.withColumn("content", F.md5("content")).collect()))
+    store = versioned.VersionedTable(spark, scratch, schemas.FILE_CONTENTS, bucket_by="repo_name", buckets=1)
+    store.write(files)
+    assert short(store.read()) == short(files)
+    assert sum(os.path.getsize(p) for p in glob.glob(f"{scratch}/v=*/**/*.parquet", recursive=True)) < 5_000_000
+    assert versioned.packed(files, "repo_name").count() < files.select("repo_name", "file_id").distinct().count() + 40
+    assert short(versioned.distinct_files(files)) == short(files.distinct())
+    gone = files.where("repo_name = 'r3' OR path IN ('p5', 'p7')")
+    assert short(versioned.without(files, gone, ["repo_name", "path"])) == short(files.join(gone, ["repo_name", "path"], "left_anti").select(files.columns))

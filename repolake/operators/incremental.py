@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repolake.sources.versioned import without
+
 
 class DeltaKeyError(ValueError):
     """A delta has NULL or repeated keys and must not be merged."""
@@ -59,5 +61,5 @@ def upsert_by_key(target: DataFrame, delta: DataFrame, keys: Sequence[str],
     """
     keys = list(keys)
     incoming = delta.distinct() if distinct_delta else delta
-    kept = target.join(delta.select(*keys), keys, "left_anti")
+    kept = without(target, delta, keys)
     return kept.unionByName(incoming.select(*target.columns))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repolake.plans.datasets import repo_file_contents
-from repolake.sources.versioned import ConflictError, VersionedTable
+from repolake.sources.versioned import ConflictError, VersionedTable, without
 
 
 def _wrong(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
@@ -25,7 +25,7 @@ def _replace(table: VersionedTable, base: int, wrong: DataFrame, rows: DataFrame
     """Commit the version after ``base``, in which the rows of wrong repositories are replaced."""
     touched = table.buckets_of(wrong)
     if touched:
-        kept = table.read(base, touched).join(wrong, "repo_name", "left_anti")
+        kept = without(table.read(base, touched), wrong, ["repo_name"])
         table.write(kept.unionByName(rows.select(kept.columns)), base=base, buckets=touched)
 
 

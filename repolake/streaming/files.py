@@ -58,7 +58,8 @@ class FileTableUpdater:
         fresh = visible if shown is None else visible.join(shown.where("last_updated IS NOT NULL"), "repo_name", "left_anti")
         attempt = uuid.uuid4().hex
         bodies = repo_file_contents(self.files, self.contents, fresh, distinct=True).drop("last_updated")
-        bodies.write.parquet(f"{self.root}/bodies/attempt={attempt}")
+        # The join leaves equal contents side by side, which this codec stores once for many rows.
+        bodies.write.option("compression", "zstd").parquet(f"{self.root}/bodies/attempt={attempt}")
         written = fresh.select("repo_name", F.lit(attempt).alias("attempt"))
         (changed.join(written, "repo_name", "left").coalesce(1)
          .write.parquet(f"{self.root}/dates/batch_id={batch_id}/try={attempt}"))

@@ -130,7 +130,7 @@ def load_keyed(store: VersionedTable, rows: Callable[[DataFrame | None], DataFra
                 delta = rows(store.read(base)).select(*store.schema.fieldNames()).checkpoint()
                 incremental.check_delta_keys(delta, keys, unique=unique_keys)
                 touched = store.buckets_of(delta)
-                store.write(incremental.upsert_by_key(store.read(base, touched), delta, keys), base=base, buckets=touched)
+                store.write(incremental.upsert_by_key(store.read(base, touched, packed=True), delta, keys), base=base, buckets=touched)
             return store.read()
         except ConflictError:
             if attempt == attempts:
@@ -156,7 +156,8 @@ def load_repo_file_contents(spark: SparkSession, sources: Sources, dated: DataFr
     def rows(stored: DataFrame | None) -> DataFrame:
         dates = incremental.newer_than_mark(dated, stored)
         return screen(datasets.repo_file_contents(sources.repo_files, sources.blob_contents, dates,
-                                                  distinct=stored is not None), "repo_file_contents")
+                                                  distinct=stored is not None,
+                                                  packed=stored is None and screen is unscreened), "repo_file_contents")
     return load_keyed(files_store(spark, layout), rows, ["file_id", "repo_name", "path"], unique_keys=False)
 
 

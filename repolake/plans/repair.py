@@ -25,7 +25,7 @@ def _replace(table: VersionedTable, base: int, wrong: DataFrame, rows: DataFrame
     """Commit the version after ``base``, in which the rows of wrong repositories are replaced."""
     touched = table.buckets_of(wrong)
     if touched:
-        kept = without(table.read(base, touched), wrong, ["repo_name"])
+        kept = without(table.read(base, touched, packed=True), wrong, ["repo_name"])
         table.write(kept.unionByName(rows.select(kept.columns)), base=base, buckets=touched)
 
 
@@ -44,7 +44,7 @@ def repair_drifted_tables(dates: VersionedTable, file_table: VersionedTable, reb
             _replace(dates, bases[0], wrong, wrong.where("last_updated IS NOT NULL"))
             wrong = _wrong(file_table.read(bases[1]), rebuilt)
             dated = wrong.where("last_updated IS NOT NULL")
-            _replace(file_table, bases[1], wrong, repo_file_contents(files, contents, dated, distinct=True))
+            _replace(file_table, bases[1], wrong, repo_file_contents(files, contents, dated, distinct=True, packed=True))
             return
         except ConflictError:
             if attempt == attempts:

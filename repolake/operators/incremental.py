@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from repolake.sources.versioned import is_packed, pack_paths, without
+from repolake.sources.versioned import is_packed, pack_paths, unpack_paths, without
 
 
 class DeltaKeyError(ValueError):
@@ -57,11 +57,11 @@ def upsert_by_key(target: DataFrame, delta: DataFrame, keys: Sequence[str],
     """Replace every target row whose key occurs in the delta, insert the
     delta rows, and keep all other target rows (repeats included).
 
-    ``distinct_delta`` inserts one copy of each distinct delta row.  A file table in packed form stays so.
+    ``distinct_delta`` inserts one copy of each distinct delta row.  A file table in packed form stays so;
+    the delta may have either form.
     """
     keys = list(keys)
-    incoming = delta.distinct() if distinct_delta else delta
-    if is_packed(target):
-        incoming = pack_paths(incoming)
+    incoming = unpack_paths(delta).distinct() if distinct_delta else delta
+    incoming = pack_paths(incoming) if is_packed(target) else unpack_paths(incoming)
     kept = without(target, delta, keys)
     return kept.unionByName(incoming.select(*target.columns))

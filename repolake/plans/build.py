@@ -39,7 +39,7 @@ from repolake.operators import incremental, quality
 from repolake.plans import datasets
 from repolake.sources import lake as lake_io
 from repolake.sources.tables import SourcePaths, Sources
-from repolake.sources.versioned import ConflictError, VersionedTable
+from repolake.sources.versioned import ConflictError, VersionedTable, unpack_paths
 
 
 @dataclass(frozen=True)
@@ -128,9 +128,10 @@ def load_keyed(store: VersionedTable, rows: Callable[[DataFrame | None], DataFra
                 store.write(rows(None), base=0)
             else:
                 delta = rows(store.read(base)).select(*store.schema.fieldNames()).checkpoint()
-                incremental.check_delta_keys(delta, keys, unique=unique_keys)
+                incremental.check_delta_keys(unpack_paths(delta), keys, unique=unique_keys)
                 touched = store.buckets_of(delta)
-                store.write(incremental.upsert_by_key(store.read(base, touched, packed=True), delta, keys), base=base, buckets=touched)
+                stored, stay = store.read_for_update(base, touched, delta, keys)
+                store.write(incremental.upsert_by_key(stored, delta, keys), base=base, buckets=touched, stay=stay)
             return store.read()
         except ConflictError:
             if attempt == attempts:
@@ -157,7 +158,7 @@ def load_repo_file_contents(spark: SparkSession, sources: Sources, dated: DataFr
         dates = incremental.newer_than_mark(dated, stored)
         return screen(datasets.repo_file_contents(sources.repo_files, sources.blob_contents, dates,
                                                   distinct=stored is not None,
-                                                  packed=stored is None and screen is unscreened), "repo_file_contents")
+                                                  packed=screen is unscreened), "repo_file_contents")
     return load_keyed(files_store(spark, layout), rows, ["file_id", "repo_name", "path"], unique_keys=False)
 
 

@@ -25,8 +25,9 @@ def _replace(table: VersionedTable, base: int, wrong: DataFrame, rows: DataFrame
     """Commit the version after ``base``, in which the rows of wrong repositories are replaced."""
     touched = table.buckets_of(wrong)
     if touched:
-        kept = without(table.read(base, touched, packed=True), wrong, ["repo_name"])
-        table.write(kept.unionByName(rows.select(kept.columns)), base=base, buckets=touched)
+        stored, stay = table.read_for_update(base, touched, wrong, ["repo_name"])
+        kept = without(stored, wrong, ["repo_name"])
+        table.write(kept.unionByName(rows.select(kept.columns)), base=base, buckets=touched, stay=stay)
 
 
 def repair_drifted_tables(dates: VersionedTable, file_table: VersionedTable, rebuilt: DataFrame, files: DataFrame,

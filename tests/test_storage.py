@@ -18,6 +18,7 @@ from repolake.sources import versioned
 from repolake.sources.tables import Sources
 from repolake.sources.versioned import ConflictError, VersionedTable, obsolete_versions
 from tests import fixture
+from tests.test_lookup import shuffled_rows
 
 AS_OF = dt.date(2023, 6, 1)
 
@@ -310,3 +311,23 @@ def test_long_contents_are_stored_once_for_many_files(spark, scratch):
     assert short(versioned.distinct_files(files)) == short(files.distinct())
     gone = files.where("repo_name = 'r3' OR path IN ('p5', 'p7')")
     assert short(versioned.without(files, gone, ["repo_name", "path"])) == short(files.join(gone, ["repo_name", "path"], "left_anti").select(files.columns))
+
+
+def test_load_leaves_files_of_other_repositories_where_they_lie(spark, tmp_path):
+    """Files share contents, one row is repeated, and paths and contents may be NULL."""
+    keys = ["file_id", "repo_name", "path"]
+    table = VersionedTable(spark, str(tmp_path / "t"), schemas.FILE_CONTENTS, bucket_by="repo_name", buckets=2)
+    rows = spark.range(8000).selectExpr(
+        "concat('f', id div 4 % 50) AS file_id", "concat('r', id div 20) AS repo_name", "DATE'2022-01-01' AS last_updated",
+        "if(id % 100 = 3, NULL, concat('p', id)) AS path", "if(id div 4 % 50 = 9, NULL, repeat(concat('x', id div 4 % 50), 600)) AS content",
+        "false AS binary")
+    first = rows.unionByName(rows.where("path = 'p500'"))
+    newer = rows.where("repo_name IN ('r7', 'r8') AND path != 'p141'").withColumn("last_updated", F.lit(dt.date(2022, 1, 5)))
+    table.write(first)
+    build.load_keyed(table, lambda stored: incremental.newer_than_mark(newer, stored), keys, unique_keys=False)
+    short = lambda df: Counter(tuple(r) for r in df.withColumn("content", F.md5("content")).collect())
+    assert short(table.read()) == short(first.join(newer, keys, "left_anti").select(first.columns).unionByName(newer))
+    assert [r["n"] for r in table.log().groupBy("version").agg(F.sum("n_rows").alias("n")).orderBy("version").collect()] == [8001, 8001]
+    near, stay = table.read_for_update(1, [0, 1], newer, keys)
+    assert near.count() < 20 and near.count() + stay.count() == table.read(1, packed=True).count() > 1900
+    assert shuffled_rows(stay) < 100

@@ -1,7 +1,7 @@
 """Vectorised text helpers for use inside Spark tasks.
 
-A task receives Arrow batches.  ``blocks`` cuts a text column into blocks of
-about a million characters, so that memory stays bounded whatever the batch
+A task receives Arrow batches.  ``blocks`` cuts a text column into blocks of about a
+quarter of a million characters, so that memory stays small whatever the batch
 holds; one longer text forms a block of its own.  Inside a block all texts lie
 in one array of code points, and words are (start, end) positions in it.
 """
@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 
 # Odd multiplier of the rolling hash, and the constants of the 64-bit finaliser.
 _BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -101,7 +101,8 @@ OTHER, LETTER, NUMBER, SPACE = range(4)
 @lru_cache(1)
 def character_classes() -> np.ndarray:
     """Class of every code point: letter, number, white space or other."""
-    every = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x110000)]))
+    valid = np.r_[:0xD800, 0xE000:0x110000].astype("<u4")
+    every = valid.tobytes().decode("utf-32-le")
     table = np.zeros(0x110000, np.uint8)
     for name, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\p{White_Space}+", SPACE)):
         for run in regex.finditer(name, every):

@@ -7,15 +7,18 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from repolake.llm import (byte_bpe, language_id, line_dedup, minhash, packing, quality, sharding, simhash, toxicity, warc)
+from repolake.llm.text import character_classes
 from repolake.llm.vocabulary import load_ranks, tiktoken_encoding
 from repolake.session import scratch_dir
 
@@ -212,6 +215,23 @@ def test_fingerprints_compare_with_the_next_document(docs, rows):
     assert found[0]["fingerprint"] == found[190]["fingerprint"]
 
 
+def test_tasks_hold_little_memory_beside_a_large_batch():
+    texts = pa.array([" ".join(f"w{i * j % 997}" for j in range(400)) for i in range(2000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), texts], ["id", "text"])
+
+    def peak_mb(work):
+        tracemalloc.start()
+        try:
+            work()
+            return tracemalloc.get_traced_memory()[1] / 1e6
+        finally:
+            tracemalloc.stop()
+
+    assert peak_mb(lambda: [None for _ in minhash._signatures(5, 12, 3)(iter([batch]))]) < 30
+    assert peak_mb(lambda: [None for _ in minhash._sets(5)(iter([batch]))]) < 30
+    assert peak_mb(character_classes.__wrapped__) < 40
+
+
 def test_block_tables_find_all_near_fingerprints(spark):
     rng = random.Random(4)
     base = [rng.getrandbits(128) for _ in range(30)]
